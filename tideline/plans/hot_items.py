@@ -165,3 +165,17 @@ def consecutive_window_top(spark: SparkSession, base_dir: str) -> DataFrame:
         "window_end_ms",
         F.col("view_count").cast("long").alias("view_count"),
     )
+
+
+# Plain SQL statement of the flagship over the raw table, used to check the
+# pane roll-up: every window holding a view is enumerated directly.
+HOT_ITEMS_SQL = """
+WITH v AS (SELECT item_id, ts_s FROM behavior_log WHERE behavior = 'pv' AND ts_s IS NOT NULL),
+w AS (SELECT item_id, (CAST(floor(ts_s / 300) AS BIGINT) + i) * 300 AS end_s
+      FROM v, range(1, 13) t(i)),
+c AS (SELECT end_s, item_id, count(*) AS view_count FROM w GROUP BY end_s, item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC, item_id) AS rnk
+      FROM c)
+SELECT end_s * 1000 AS window_end_ms, item_id, view_count, CAST(rnk AS INTEGER) AS rnk
+FROM r WHERE rnk <= 3
+"""
