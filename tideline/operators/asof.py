@@ -32,8 +32,10 @@ def latest_versions(
     versions: DataFrame, *, entity: list[str], time_col: str, tie: str, payload: list[str]
 ) -> DataFrame:
     """One row per entity and time: the version with the highest ``tie``."""
+    if not payload:
+        return versions.select(*entity, time_col).distinct()
     best = versions.groupBy(*entity, time_col).agg(
-        F.max(F.struct(tie, *payload)).alias("_v")
+        F.max_by(F.struct(*payload), F.col(tie)).alias("_v")
     )
     return best.select(*entity, time_col, *[F.col(f"_v.{p}").alias(p) for p in payload])
 
