@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.modular import mod_inverse, mod_pow
 from tideline.functions.time import HOUR_MS
 from tideline.operators.asof import asof_lookup
+from tideline.operators.iterate import iterate
 from tideline.operators.ranking import top_n
 from tideline.operators.scan import Measure, running, seq_bucket
 from tideline.sources.tables import read_table
@@ -335,3 +336,15 @@ def window_attr_fold(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max(F.struct("seq", "acc")).alias("_last")
     )
     return last.select(*WINDOW_KEYS, "rows", F.col("_last.acc").alias("acc"))
+
+
+def iterate_until_settled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subtract 1 from each attr until the result is at or below 0.
+
+    Each value takes at least one step; results above 0 loop back.
+    """
+    df = _logs(spark, base_dir).where(F.col("attr").isNotNull()).select("seq", "attr")
+    settled = iterate(df, "attr", lambda v: v - F.lit(1), lambda v: v > F.lit(0))
+    return settled.select(
+        "seq", F.col("attr").cast("int").alias("final_value"), F.col("rounds").cast("int")
+    )
