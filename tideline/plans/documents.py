@@ -27,7 +27,9 @@ from tideline.sources.tables import read_table
 
 DOC_KEY = ["index_name", "doc_type", "doc_id"]
 OPS = ["index", "update", "upsert", "delete"]
-EMPTY_BODY = F.create_map().cast("map<string,string>")
+def empty_body() -> Column:
+    return F.create_map().cast("map<string,string>")
+
 
 # A valid index name: non-empty; lower-case letters, digits, '-', '_' and '.';
 # not starting with '-', '_' or '.'.
@@ -54,7 +56,7 @@ def last_write(actions: DataFrame) -> DataFrame:
     g = idx.groupBy(*DOC_KEY).agg(
         F.max_by("body", "seq").alias("body"), F.max("seq").alias("last_seq")
     )
-    return g.select(*DOC_KEY, F.coalesce("body", EMPTY_BODY).alias("body"), "last_seq")
+    return g.select(*DOC_KEY, F.coalesce("body", empty_body()).alias("body"), "last_seq")
 
 
 def doc_last_write(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def field_upsert(actions: DataFrame) -> DataFrame:
     docs = ups.groupBy(*DOC_KEY).agg(F.max("seq").alias("last_seq"))
     bodies = _fields_to_body(_given_fields(ups))
     joined = join_on_doc(docs, bodies, "left")
-    return joined.select(*DOC_KEY, F.coalesce("body", EMPTY_BODY).alias("body"), "last_seq")
+    return joined.select(*DOC_KEY, F.coalesce("body", empty_body()).alias("body"), "last_seq")
 
 
 def doc_field_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def replay_actions(actions: DataFrame) -> DataFrame:
     overlay = _given_fields(later.select(*DOC_KEY, "seq", "body"))
     bodies = _fields_to_body(base.unionByName(overlay))
     joined = join_on_doc(alive.select(*DOC_KEY, "last_seq"), bodies, "left")
-    return joined.select(*DOC_KEY, F.coalesce("body", EMPTY_BODY).alias("body"), "last_seq")
+    return joined.select(*DOC_KEY, F.coalesce("body", empty_body()).alias("body"), "last_seq")
 
 
 def rejected_actions(actions: DataFrame) -> DataFrame:
