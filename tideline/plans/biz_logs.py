@@ -348,3 +348,102 @@ def iterate_until_settled(spark: SparkSession, base_dir: str) -> DataFrame:
     return settled.select(
         "seq", F.col("attr").cast("int").alias("final_value"), F.col("rounds").cast("int")
     )
+
+
+# DuckDB statements of the same results with ordinary window functions over
+# whole keys, used to check the bucketed scans.
+_KEYED = "PARTITION BY biz_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+ROLLING_REDUCE_ATTR_CHECK_SQL = f"""
+SELECT seq, biz_id, CAST(sum(attr) OVER ({_KEYED}) AS BIGINT) AS reduced FROM biz_logs
+"""
+
+ROLLING_MIN_MAX_CHECK_SQL = f"""
+SELECT seq, biz_id, min(attr) OVER ({_KEYED}) AS running_min,
+       max(attr) OVER ({_KEYED}) AS running_max FROM biz_logs
+"""
+
+ROLLING_MAX_ROW_CHECK_SQL = f"""
+SELECT seq, m.s AS max_seq, m.a AS max_attr, m.t AS max_ts_ms
+FROM (SELECT seq, arg_max({{'s': seq, 'a': attr, 't': ts_ms}},
+                              CASE WHEN attr IS NOT NULL THEN [attr, -seq] END) OVER ({_KEYED}) AS m
+      FROM biz_logs)
+"""
+
+PRIOR_RUNNING_TOTAL_CHECK_SQL = """
+SELECT seq, biz_id, CAST(coalesce(sum(coalesce(attr, 0)) OVER (PARTITION BY biz_id ORDER BY seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS prior_total
+FROM biz_logs
+"""
+
+PAIRWISE_AVERAGE_CHECK_SQL = """
+WITH r AS (SELECT biz_id, seq, attr, row_number() OVER w AS k, lag(attr) OVER w AS prev
+           FROM biz_logs WHERE attr IS NOT NULL WINDOW w AS (PARTITION BY biz_id ORDER BY seq))
+SELECT biz_id, CAST(k // 2 AS BIGINT) AS pair_no, seq AS last_seq,
+       CAST(trunc((attr + prev) / 2) AS BIGINT) AS avg_attr
+FROM r WHERE k % 2 = 0
+"""
+
+PARITY_RUNNING_SUM_CHECK_SQL = """
+SELECT seq, CAST(attr % 2 AS INTEGER) AS parity,
+       CAST(sum(attr * 2) OVER (PARTITION BY attr % 2 ORDER BY seq) AS BIGINT) AS running_sum
+FROM biz_logs WHERE attr IS NOT NULL AND attr <> 0
+"""
+
+_HOURLY = """
+h AS (SELECT biz_id, ts_ms - ts_ms % 3600000 AS window_start_ms, seq, ts_ms, attr FROM biz_logs)
+"""
+
+EVERY_N_RUNNING_COUNTS_CHECK_SQL = "WITH " + _HOURLY + """,
+r AS (SELECT *, row_number() OVER w AS k, sum(attr) OVER w AS s FROM h
+      WINDOW w AS (PARTITION BY biz_id, window_start_ms ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT biz_id, window_start_ms, CAST(k // 5 AS INTEGER) AS firing, CAST(k AS BIGINT) AS rows_so_far,
+       CAST(s AS BIGINT) AS attr_sum
+FROM r WHERE k % 5 = 0
+"""
+
+PURGED_FIRINGS_CHECK_SQL = "WITH " + _HOURLY + """,
+r AS (SELECT *, (row_number() OVER (PARTITION BY biz_id, window_start_ms ORDER BY seq) - 1) // 5 + 1
+                AS firing FROM h)
+SELECT biz_id, window_start_ms, CAST(firing AS INTEGER) AS firing, CAST(sum(attr) AS BIGINT) AS attr_sum
+FROM r GROUP BY biz_id, window_start_ms, firing HAVING count(*) = 5
+"""
+
+LAST_N_PER_WINDOW_CHECK_SQL = "WITH " + _HOURLY + """
+SELECT biz_id, window_start_ms, count(*) AS kept, CAST(sum(attr) AS BIGINT) AS attr_sum
+FROM (SELECT * FROM h
+      QUALIFY row_number() OVER (PARTITION BY biz_id, window_start_ms ORDER BY seq DESC) <= 3)
+GROUP BY biz_id, window_start_ms
+"""
+
+WINDOW_DELTA_EVICT_CHECK_SQL = "WITH " + _HOURLY + """,
+r AS (SELECT *, last_value(attr) OVER (PARTITION BY biz_id, window_start_ms ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_attr
+      FROM h WHERE attr IS NOT NULL)
+SELECT biz_id, window_start_ms, count(*) AS kept, CAST(sum(attr) AS BIGINT) AS attr_sum
+FROM r WHERE abs(attr - last_attr) < 50 GROUP BY biz_id, window_start_ms
+"""
+
+WINDOW_RECENT_ROWS_CHECK_SQL = "WITH " + _HOURLY + """,
+r AS (SELECT *, max(ts_ms) OVER (PARTITION BY biz_id, window_start_ms) AS latest FROM h)
+SELECT biz_id, window_start_ms, count(*) AS kept, CAST(sum(attr) AS BIGINT) AS attr_sum
+FROM r WHERE ts_ms >= latest - 300000 GROUP BY biz_id, window_start_ms
+"""
+
+CONFIG_GATED_LOGS_CHECK_SQL = """
+WITH j AS (SELECT l.seq, (SELECT c.config FROM config_updates c WHERE c.effective_ms <= l.ts_ms
+                          ORDER BY c.effective_ms DESC, c.seq DESC LIMIT 1) AS config
+           FROM biz_logs l)
+SELECT seq, config, CASE WHEN config IN ('0', '1') THEN 'pass' ELSE 'reject' END AS outcome FROM j
+"""
+
+BIZ_ID_SIDE_OUTPUT_CHECK_SQL = """
+SELECT seq, CASE WHEN biz_id = 1 THEN 'side' ELSE 'main' END AS route FROM biz_logs
+"""
+
+ITERATE_UNTIL_SETTLED_CHECK_SQL = """
+SELECT seq, CAST(least(attr - 1, 0) AS INTEGER) AS final_value,
+       CAST(greatest(attr, 1) AS INTEGER) AS rounds
+FROM biz_logs WHERE attr IS NOT NULL
+"""
