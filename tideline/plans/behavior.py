@@ -241,3 +241,69 @@ def behavior_record_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def in_plausible_years(col: str = "ts_s") -> Column:
     """Event time within the years 2000 to 2099."""
     return in_range(F.col(col), YEAR_2000_S, YEAR_2100_S)
+
+
+# DuckDB statements of the same results, used to check the Spark ones.
+DEDUP_REDELIVERED_BEHAVIOR_CHECK_SQL = """
+SELECT min(seq) AS seq, user_id, item_id, category_id, behavior, ts_s FROM behavior_log
+GROUP BY user_id, item_id, category_id, behavior, ts_s
+"""
+
+BEHAVIOR_INGEST_VALIDATE_CHECK_SQL = """
+SELECT seq, CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantine' END AS status, reason
+FROM (SELECT seq, CASE WHEN ts_s IS NULL THEN 'missing_time'
+                       WHEN ts_s < 946684800 OR ts_s >= 4102444800 THEN 'bad_time'
+                       WHEN behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy')
+                         THEN 'bad_behavior' END AS reason
+      FROM behavior_log)
+"""
+
+EVENT_TIME_RENDER_CHECK_SQL = """
+SELECT seq, ts_s * 1000 AS ts_ms, strftime(make_timestamp(ts_s * 1000000), '%Y-%m-%d %H:%M:%S.%g')
+       AS rendered
+FROM behavior_log WHERE ts_s BETWEEN 0 AND 253402300799
+"""
+
+DAILY_CONVERSION_RATE_CHECK_SQL = """
+WITH r AS (SELECT category_id, CAST(make_timestamp(ts_s * 1000000) AS DATE) AS day, user_id, behavior
+           FROM behavior_log WHERE ts_s BETWEEN 0 AND 253402300799 AND behavior IN ('pv', 'buy')),
+u AS (SELECT category_id, day, user_id, bool_or(behavior = 'pv') AS viewed,
+             bool_or(behavior = 'buy') AS bought FROM r GROUP BY ALL)
+SELECT category_id, day, count(*) FILTER (WHERE viewed) AS viewers,
+       count(*) FILTER (WHERE bought) AS buyers,
+       count(*) FILTER (WHERE viewed AND bought) AS converted,
+       CASE WHEN count(*) FILTER (WHERE viewed) > 0
+            THEN count(*) FILTER (WHERE viewed AND bought) / count(*) FILTER (WHERE viewed) END
+         AS rate
+FROM u GROUP BY category_id, day
+"""
+
+CALENDAR_BUCKET_VIEWS_CHECK_SQL = """
+WITH d AS (SELECT category_id, CAST(make_timestamp(ts_s * 1000000) AS DATE) AS day FROM behavior_log
+           WHERE behavior = 'pv' AND ts_s BETWEEN 0 AND 253402300799)
+SELECT 'week' AS bucket_kind, CAST(date_trunc('week', day) AS DATE) AS bucket_start, category_id,
+       count(*) AS views FROM d GROUP BY ALL
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', day) AS DATE), category_id, count(*) FROM d GROUP BY ALL
+"""
+
+USER_BEHAVIOR_PROFILE_CHECK_SQL = """
+WITH t AS (SELECT user_id, count(*) AS events, count(DISTINCT item_id) AS distinct_items,
+                  min(ts_s) AS first_ts_s, max(ts_s) AS last_ts_s FROM behavior_log GROUP BY user_id),
+b AS (SELECT user_id, map_from_entries(list({'k': behavior, 'v': n})) AS by_behavior
+      FROM (SELECT user_id, behavior, count(*) AS n FROM behavior_log WHERE behavior IS NOT NULL
+            GROUP BY ALL) GROUP BY user_id)
+SELECT t.user_id, events, coalesce(by_behavior, MAP {}) AS by_behavior, distinct_items,
+       first_ts_s, last_ts_s
+FROM t LEFT JOIN b USING (user_id)
+"""
+
+BEHAVIOR_STREAM_SPLIT_CHECK_SQL = """
+WITH t AS (SELECT seq, list_filter([CASE WHEN behavior = 'pv' THEN 'view' END,
+                                   CASE WHEN behavior IN ('cart', 'fav') THEN 'intent' END,
+                                   CASE WHEN behavior = 'buy' THEN 'purchase' END,
+                                   CASE WHEN ts_s IS NOT NULL AND ((ts_s % 86400) + 86400) % 86400 < 21600
+                                        THEN 'night' END], lambda x: x IS NOT NULL) AS tags
+           FROM behavior_log)
+SELECT seq, tags FROM t WHERE list_contains(tags, 'intent') OR list_contains(tags, 'purchase')
+"""

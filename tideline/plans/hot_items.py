@@ -179,3 +179,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC,
 SELECT end_s * 1000 AS window_end_ms, item_id, view_count, CAST(rnk AS INTEGER) AS rnk
 FROM r WHERE rnk <= 3
 """
+
+CATEGORY_HOT_ITEMS_CHECK_SQL = """
+WITH c AS (SELECT category_id, ts_s - ts_s % 3600 AS ws, item_id, count(*) AS view_count
+           FROM behavior_log WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_id, ws ORDER BY view_count DESC, item_id)
+                AS rnk FROM c)
+SELECT category_id, make_timestamp(ws * 1000000) AS window_start, CAST(rnk AS INTEGER) AS rnk,
+       item_id, view_count
+FROM r WHERE rnk <= 3
+"""
+
+HOT_ITEM_SALTED_COUNTS_CHECK_SQL = """
+SELECT item_id, make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start, count(*) AS views
+FROM behavior_log WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY item_id, ts_s - ts_s % 3600
+"""
+
+CONSECUTIVE_WINDOW_TOP_CHECK_SQL = """
+WITH f AS (SELECT item_id, (ts_s - ts_s % 300 + 300) * 1000 AS window_end_ms, count(*) AS view_count
+           FROM behavior_log WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY ALL),
+h AS (SELECT *, (window_end_ms - 1) - (window_end_ms - 1) % 3600000 AS hour_ms FROM f),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_ms
+                                   ORDER BY view_count DESC, item_id, window_end_ms) AS rnk FROM h)
+SELECT make_timestamp(hour_ms * 1000) AS hour_start, CAST(rnk AS INTEGER) AS rnk, item_id,
+       window_end_ms, view_count
+FROM r WHERE rnk <= 3
+"""

@@ -132,3 +132,55 @@ def dynamic_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per user where each behaviour sets its own inactivity gap."""
     df = _timed(spark, base_dir).select("seq", "user_id", "behavior", "ts_s")
     return _sessions(df, behavior_gap().cast("long"), [])
+
+
+# DuckDB statements of the same results, used to check the Spark ones.
+VIEW_BUY_WINDOW_JOIN_CHECK_SQL = """
+SELECT v.user_id, make_timestamp((v.ts_s - v.ts_s % 3600) * 1000000) AS window_start,
+       v.seq AS view_seq, b.seq AS buy_seq
+FROM behavior_log v JOIN behavior_log b
+  ON v.user_id = b.user_id AND v.ts_s - v.ts_s % 3600 = b.ts_s - b.ts_s % 3600
+WHERE v.behavior = 'pv' AND b.behavior = 'buy'
+"""
+
+VIEW_THEN_BUY_WITHIN_CHECK_SQL = """
+SELECT v.user_id, v.seq AS view_seq, b.seq AS buy_seq, b.ts_s - v.ts_s AS gap_s
+FROM behavior_log v JOIN behavior_log b
+  ON v.user_id = b.user_id AND b.ts_s BETWEEN v.ts_s AND v.ts_s + 21600
+WHERE v.behavior = 'pv' AND b.behavior = 'buy'
+"""
+
+VIEW_BUY_COGROUP_CHECK_SQL = """
+SELECT user_id, make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       min(seq) FILTER (WHERE behavior = 'buy') AS first_buy_seq
+FROM behavior_log WHERE ts_s IS NOT NULL AND behavior IN ('pv', 'buy')
+GROUP BY user_id, ts_s - ts_s % 3600
+"""
+
+_SESSIONS = """
+p AS (SELECT *, max(ts_s + gap) OVER (PARTITION BY user_id ORDER BY ts_s, seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM r),
+s AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR ts_s > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY ts_s, seq) AS sid FROM p)
+"""
+
+USER_SESSIONS_CHECK_SQL = """
+WITH r AS (SELECT seq, user_id, behavior, ts_s, 1800 AS gap FROM behavior_log
+           WHERE ts_s IS NOT NULL),""" + _SESSIONS + """
+SELECT user_id, make_timestamp(min(ts_s) * 1000000) AS session_start,
+       make_timestamp(max(ts_s + gap) * 1000000) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE behavior = 'pv') AS views
+FROM s GROUP BY user_id, sid
+"""
+
+DYNAMIC_GAP_SESSIONS_CHECK_SQL = """
+WITH r AS (SELECT seq, user_id, behavior, ts_s,
+                  CASE WHEN behavior = 'pv' THEN 600
+                       WHEN behavior IN ('cart', 'fav', 'buy') THEN 1800 ELSE 300 END AS gap
+           FROM behavior_log WHERE ts_s IS NOT NULL),""" + _SESSIONS + """
+SELECT user_id, make_timestamp(min(ts_s) * 1000000) AS session_start,
+       make_timestamp(max(ts_s + gap) * 1000000) AS session_end, count(*) AS events
+FROM s GROUP BY user_id, sid
+"""
