@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import MINUTE_MS, floor_to
 from tideline.operators.asof import asof_lookup
-from tideline.sources.tables import read_table
+from tideline.sources.tables import read_table, spread_for_cpu
 
 # JSON field types as the variant reports them.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -34,13 +34,8 @@ CALL_COLUMNS = [
 ]
 
 
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
-def _field_error(v: Column, field: str) -> Column:
-    """Null when ``field`` has an acceptable JSON type, else an error text."""
-    kind = _json_type(v, field)
+def _type_ok(kind: Column, field: str) -> Column:
+    """Whether a field's JSON type (as the variant reports it) is acceptable."""
     if field in INTEGER_FIELDS:
         ok = kind.isin(INTEGER_TYPES)
     elif field in STRING_FIELDS:
@@ -49,30 +44,48 @@ def _field_error(v: Column, field: str) -> Column:
         ok = kind.isNull() | (kind == F.lit("VOID"))
         for prefix in NUMBER_PREFIXES:
             ok = ok | kind.startswith(prefix)
-    return F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"bad_{field}"))
+    return F.coalesce(ok, F.lit(False))
+
+
+def _computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``name`` through a one-row generator so the optimizer cannot copy it.
+
+    A filter on a column derived from ``name`` would otherwise be pushed below
+    the projection with the (costly) expression inlined into it once per use.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
 def decode_calls(records: DataFrame, required: tuple[str, ...] = FULL_CALL) -> DataFrame:
     """Records with the typed call fields and ``error`` (null when decoded).
 
-    ``required`` lists the fields whose type is checked; the others are
-    decoded when present but do not make a record fail.
+    The JSON text is parsed once per record into a variant; ``required``
+    lists the fields whose JSON type is checked, the others are decoded when
+    present but do not make a record fail.
     """
     text = F.col("value").cast("string")
-    v = F.try_parse_json(text)
+    parsed = _computed_once(records, "_v", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    kinds = F.struct(
+        F.schema_of_variant("_v").alias("_object"),
+        *[
+            F.schema_of_variant(F.variant_get("_v", f"$.{f}", "variant")).alias(f)
+            for f in FULL_CALL
+        ],
+    )
+    typed = _computed_once(parsed, "_k", kinds)
+    status = F.try_variant_get("_v", "$.status", "int")
     errors = [
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty_value")),
         F.when(~F.is_valid_utf8(text), F.lit("invalid_utf8")),
         F.when(F.col("_v").isNull(), F.lit("invalid_json")),
-        F.when(~F.schema_of_variant("_v").startswith("OBJECT"), F.lit("not_an_object")),
+        F.when(~F.col("_k._object").startswith("OBJECT"), F.lit("not_an_object")),
     ]
-    staged = records.withColumn("_v", F.when(F.is_valid_utf8(text), v))
-    errors += [_field_error(F.col("_v"), f) for f in required]
-    status = F.try_variant_get("_v", "$.status", "int")
-    errors.append(F.when(status.isNull() & F.lit("status" in required), F.lit("bad_status")))
+    errors += [F.when(~_type_ok(F.col(f"_k.{f}"), f), F.lit(f"bad_{f}")) for f in required]
+    if "status" in required:
+        errors.append(F.when(status.isNull(), F.lit("bad_status")))
     key_text = F.col("key").cast("string")
-    decoded = staged.select(
-        "*",
+    decoded = typed.select(
+        *records.columns,
         F.when(F.is_valid_utf8(key_text), key_text).alias("key_text"),
         F.try_variant_get("_v", "$.call_id", "bigint").alias("call_id"),
         F.try_variant_get("_v", "$.service", "string").alias("service"),
@@ -82,7 +95,7 @@ def decode_calls(records: DataFrame, required: tuple[str, ...] = FULL_CALL) -> D
         F.try_variant_get("_v", "$.latency_ms", "double").alias("latency_ms"),
         F.coalesce(*errors).alias("error"),
     )
-    return decoded.drop("_v")
+    return decoded
 
 
 def calls(records: DataFrame, required: tuple[str, ...] = FULL_CALL) -> DataFrame:
@@ -91,7 +104,7 @@ def calls(records: DataFrame, required: tuple[str, ...] = FULL_CALL) -> DataFram
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "call_records")
+    return spread_for_cpu(read_table(spark, base_dir, "call_records"))
 
 
 def call_record_decode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -163,3 +163,17 @@ def stream_table(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(table_path(base_dir, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work.
+
+    A scan of a few large files can give fewer partitions than there are
+    cores (one Parquet row group is never split). Only then the rows are
+    redistributed round-robin; a scan that already has enough partitions, as
+    on a cluster reading many files, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
