@@ -70,8 +70,9 @@ def test_hot_items_stream_equals_the_batch_ranking_on_ordered_input(spark, data_
         F.col("ts_s").between(946684800, 4102444799) & (F.col("behavior") == "pv")
     )
     # one far-future view closes the last windows; it is removed from the result
-    closing = rows.limit(1).withColumn("seq", F.lit(-1).cast("long")).withColumn(
-        "ts_s", F.lit(4102444000).cast("long")
+    closing = spark.createDataFrame(
+        [(-1, 0, 0, None, "pv", 4102444000)],
+        "seq long, user_id long, item_id long, category_id int, behavior string, ts_s long",
     )
     source = str(tmp_path / "src")
     _stage(rows, source + "/a", files=4, order="ts_s")

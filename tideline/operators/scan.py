@@ -33,6 +33,11 @@ _SOURCE = "_scan_source"
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
+# Upper bound on the number of ordering buckets. With N rows per key, a key
+# gets about N / 2^20 rows per finishing task and at most 2^20 partial rows in
+# its carry scan, so both levels stay bounded up to about 10^12 rows per key.
+TARGET_BUCKETS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -51,21 +56,37 @@ def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def range_bucket(df: DataFrame, order_col: str, min_width: int) -> Column:
+    """Ranges of ``order_col`` as buckets: at least ``min_width`` values wide,
+    and wide enough that the column's span gives at most ``TARGET_BUCKETS``.
+
+    The span comes from one small aggregate over the column.
+    """
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return F.lit(0).cast("long")
+    width = max(min_width, -(-(int(hi) - int(lo) + 1) // TARGET_BUCKETS))
+    return F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
+
+
 def running(
     df: DataFrame,
     *,
     keys: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: Column | tuple[str, int],
     measures: list[Measure],
     inclusive: bool = True,
 ) -> DataFrame:
     """Add one column per measure: its running value over ``order`` per key.
 
     ``bucket`` must be non-decreasing in ``order`` (a range of the order
-    column). With ``inclusive=False`` the value covers only earlier rows.
-    Null keys form one key, as in ``groupBy``.
+    column). A ``(column, min_width)`` pair asks for ``range_bucket`` over
+    that column, sized from the data. With ``inclusive=False`` the value
+    covers only earlier rows. Null keys form one key, as in ``groupBy``.
     """
+    if isinstance(bucket, tuple):
+        bucket = range_bucket(df, *bucket)
     inputs = {m.name: f"_scan_in_{m.name}" for m in measures}
     staged = df.withColumn(_BUCKET, bucket)
     for m in measures:

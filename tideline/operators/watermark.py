@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import Measure, running, seq_bucket
+from tideline.operators.scan import Measure, running
 
 # Arrival-order values per scan bucket.
 SEQ_BUCKET = 1 << 16
@@ -39,7 +39,7 @@ def max_before(
         df,
         keys=[],
         order=[order_col],
-        bucket=seq_bucket(order_col, bucket_width),
+        bucket=(order_col, bucket_width),
         measures=[Measure(name, "max", value)],
         inclusive=False,
     )

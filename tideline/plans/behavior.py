@@ -307,3 +307,19 @@ WITH t AS (SELECT seq, list_filter([CASE WHEN behavior = 'pv' THEN 'view' END,
            FROM behavior_log)
 SELECT seq, tags FROM t WHERE list_contains(tags, 'intent') OR list_contains(tags, 'purchase')
 """
+
+
+def behavior_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour rows written as CSV and read back with the fixed schema.
+
+    The CSV files go to a new folder under the session's checkpoint root.
+    """
+    from tideline.session import job_folder
+    from tideline.sources.tables import read_csv_table, write_csv_table
+
+    folder = job_folder(spark, "behavior-csv")
+    write_csv_table(_behavior(spark, base_dir), folder)
+    return read_csv_table(spark, folder, "behavior_log")
+
+
+BEHAVIOR_CSV_ROUNDTRIP_CHECK_SQL = "SELECT * FROM behavior_log"

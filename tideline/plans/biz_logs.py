@@ -17,7 +17,7 @@ from tideline.functions.time import HOUR_MS
 from tideline.operators.asof import asof_lookup
 from tideline.operators.iterate import iterate
 from tideline.operators.ranking import top_n
-from tideline.operators.scan import Measure, running, seq_bucket
+from tideline.operators.scan import Measure, running
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 14
@@ -39,7 +39,7 @@ def _scan(df: DataFrame, measures: list[Measure], keys=None, inclusive=True) ->
         df,
         keys=KEY if keys is None else keys,
         order=["seq"],
-        bucket=seq_bucket("seq", SEQ_BUCKET),
+        bucket=("seq", SEQ_BUCKET),
         measures=measures,
         inclusive=inclusive,
     )
@@ -152,7 +152,7 @@ def affine_checksum(df: DataFrame, keys: list[str]) -> DataFrame:
         df,
         keys=keys,
         order=["seq"],
-        bucket=seq_bucket("seq", SEQ_BUCKET),
+        bucket=("seq", SEQ_BUCKET),
         measures=[Measure("_k", "count", has)],
     )
     inverse = mod_inverse(FOLD_MULTIPLIER, FOLD_MODULUS)
@@ -165,7 +165,7 @@ def affine_checksum(df: DataFrame, keys: list[str]) -> DataFrame:
         indexed.withColumn("_term", term),
         keys=keys,
         order=["seq"],
-        bucket=seq_bucket("seq", SEQ_BUCKET),
+        bucket=("seq", SEQ_BUCKET),
         measures=[Measure("_s", "sum", F.col("_term"))],
     )
     inner = (F.lit(FOLD_SEED) + F.coalesce(F.col("_s"), F.lit(0)).cast("decimal(38,0)")) % F.lit(
@@ -447,3 +447,50 @@ SELECT seq, CAST(least(attr - 1, 0) AS INTEGER) AS final_value,
        CAST(greatest(attr, 1) AS INTEGER) AS rounds
 FROM biz_logs WHERE attr IS NOT NULL
 """
+
+
+def window_reduce_attr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business id and hour, the sum reduction of attr (null if no value)."""
+    df = _windowed(spark, base_dir)
+    return df.groupBy(*WINDOW_KEYS).agg(F.sum(F.col("attr").cast("long")).alias("reduced"))
+
+
+def connect_logs_and_config(logs: DataFrame, config: DataFrame) -> DataFrame:
+    """Log records and config updates as one time-ordered, tagged stream.
+
+    Each row keeps its own side's fields in a struct (the other side's struct
+    is null), so both inputs keep their types in one table.
+    """
+    log_side = logs.select(
+        F.lit("log").alias("side"),
+        F.col("ts_ms").alias("time_ms"),
+        "seq",
+        F.struct("biz_name", "biz_id", "attr", "data").alias("log"),
+    )
+    config_side = config.select(
+        F.lit("config").alias("side"),
+        F.col("effective_ms").alias("time_ms"),
+        "seq",
+        F.struct("config").alias("config"),
+    )
+    return log_side.unionByName(config_side, allowMissingColumns=True)
+
+
+def log_config_connect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business logs and config updates connected into one tagged table."""
+    return connect_logs_and_config(_logs(spark, base_dir), read_table(spark, base_dir, "config_updates"))
+
+
+WINDOW_REDUCE_ATTR_CHECK_SQL = """
+SELECT biz_id, ts_ms - ts_ms % 3600000 AS window_start_ms, CAST(sum(attr) AS BIGINT) AS reduced
+FROM biz_logs GROUP BY biz_id, ts_ms - ts_ms % 3600000
+"""
+
+LOG_CONFIG_CONNECT_CHECK_SQL = """
+SELECT 'log' AS side, ts_ms AS time_ms, seq,
+       {'biz_name': biz_name, 'biz_id': biz_id, 'attr': attr, 'data': data} AS log,
+       CAST(NULL AS STRUCT(config VARCHAR)) AS config
+FROM biz_logs
+UNION ALL
+SELECT 'config', effective_ms, seq, NULL, {'config': config} FROM config_updates
+"""

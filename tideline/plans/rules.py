@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.asof import asof_lookup
-from tideline.operators.scan import Measure, running, seq_bucket
+from tideline.operators.scan import Measure, running
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 16
@@ -120,7 +120,7 @@ def match_pairs(tagged: DataFrame) -> DataFrame:
         reversed_order,
         keys=["user_id", "rule_name"],
         order=["_neg_seq"],
-        bucket=seq_bucket("_neg_seq", SEQ_BUCKET),
+        bucket=("_neg_seq", SEQ_BUCKET),
         measures=[Measure("second_seq", "min", F.when(F.col("is_second"), F.col("seq")))],
         inclusive=False,
     )

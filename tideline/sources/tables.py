@@ -177,3 +177,28 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+# CSV options that keep strings exactly: no trimming, and nulls written as
+# \N so that an empty string (written as "") is not read back as a null.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+}
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header line, strings kept exactly."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV files of table ``name`` with its declared schema.
+
+    Columns are taken in the declared order; a line whose fields do not
+    parse as the declared types fails the read instead of becoming nulls.
+    """
+    configure(spark)
+    return spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
