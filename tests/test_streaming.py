@@ -114,3 +114,73 @@ def test_offset_ingest_resumes_without_loss_or_repeats(spark, data_dir, tmp_path
     written = offsets.committed_output(spark, state, out)
     assert written.count() == records.count()
     assert written.select("topic", "partition", "offset").distinct().count() == records.count()
+
+
+def test_region_page_views_stream_appends_closed_windows_to_csv(spark, data_dir, tmp_path):
+    from tideline.plans import page_views
+
+    folder = os.path.join(data_dir, "sf0.001")
+    access = spark.read.parquet(os.path.join(folder, "page_access.parquet")).where(
+        F.col("access_ms").isNotNull()
+    )
+    closing = spark.createDataFrame([(4102444000000, "zz", "U0")], "access_ms long, region string, user_id string")
+    source = str(tmp_path / "src")
+    _stage(access, source + "/a", files=4, order="access_ms")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "page_access", files_per_trigger=1, pattern="part-*")
+    jobs.run_region_page_views(spark, stream, str(tmp_path / "out"), str(tmp_path / "cp"))
+    from tideline.sources.tables import CSV_OPTIONS
+
+    got = spark.read.schema(
+        "window_start timestamp, window_end timestamp, region string, pv long"
+    ).options(**CSV_OPTIONS).csv(str(tmp_path / "out"))
+    got = got.where(F.col("window_start") < F.lit("2100-01-01").cast("timestamp"))
+    want = page_views.region_page_views(spark, folder)
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(got) == rows(want)
+
+
+def test_document_replay_stream_equals_the_table_replay(spark, data_dir, tmp_path):
+    from tideline.plans import documents
+
+    folder = os.path.join(data_dir, "odd")
+    actions = spark.read.parquet(os.path.join(folder, "doc_actions.parquet"))
+    source = str(tmp_path / "src")
+    _stage(actions, source, files=5)
+    _in_name_order(source)
+    stream = jobs.table_stream(spark, source, "doc_actions", files_per_trigger=1, pattern="part-*")
+    jobs.run_document_replay(stream, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = jobs.latest_snapshot(spark, str(tmp_path / "out"))
+    want = documents.doc_action_replay(spark, folder)
+
+    def docs(df):
+        return {(r.index_name, r.doc_type, r.doc_id): (dict(r.body), r.last_seq) for r in df.collect()}
+
+    assert docs(got) == docs(want)
+
+
+def test_model_fit_stream_equals_the_batch_fit_on_ordered_input(spark, data_dir, tmp_path):
+    from tideline.plans import models
+
+    folder = os.path.join(data_dir, "sf0.01")
+    samples = spark.read.parquet(os.path.join(folder, "model_samples.parquet"))
+    closing = spark.createDataFrame(
+        [(-1, 4102444000000, "train", 1.0, 1.0)], "seq long, ts_ms long, stream string, x double, y double"
+    )
+    source = str(tmp_path / "src")
+    _stage(samples, source + "/a", files=4, order="ts_ms")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "model_samples", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.model_fit_stream(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("window_start_ms") < 4102444000000)
+    want = models.window_model_fit(spark, folder)
+    g = {r.window_start_ms: r for r in got.collect()}
+    w = {r.window_start_ms: r for r in want.collect()}
+    assert set(g) == set(w)
+    for k in w:
+        assert g[k].n == w[k].n
+        assert g[k].slope == pytest.approx(w[k].slope, rel=1e-9, abs=1e-9)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.sources.tables import read_table
+from tideline.sources.tables import CSV_OPTIONS, read_table
 
 ACCESS_VIEW = "page_access_events"
 
@@ -48,8 +48,8 @@ def region_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_csv(result: DataFrame, path: str) -> None:
-    """Append a windowed result to CSV files with a header."""
-    result.write.mode("append").option("header", True).csv(path)
+    """Append a windowed result to CSV files, strings kept exactly."""
+    result.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 # Views per region and calendar day at UTC+8: day windows start 8 hours

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.text import word_tokens
-from tideline.sources.tables import SCHEMAS
+from tideline.sources.tables import CSV_OPTIONS, SCHEMAS
 
 VERSION = "v"
 
@@ -278,3 +278,96 @@ def migrate_state(state: DataFrame, target, defaults: dict | None = None) -> Dat
         else:
             columns.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
     return state.select(*columns)
+
+
+# --- more streaming forms --------------------------------------------------------
+
+
+def run_region_page_views(
+    spark: SparkSession, access: DataFrame, out_path: str, checkpoint: str
+) -> StreamingQuery:
+    """Stream page views per region and 2-minute window into CSV files.
+
+    The access stream is registered as a SQL view with ``access_time`` as
+    its watermarked event time; each window is appended once the watermark
+    has passed its end.
+    """
+    from tideline.plans.page_views import REGION_PAGE_VIEWS_SQL, register_access_view
+
+    view = register_access_view(spark, access, "page_access_stream")
+    result = spark.sql(REGION_PAGE_VIEWS_SQL.format(view=view))
+    writer = (
+        result.writeStream.format("csv")
+        .outputMode("append")
+        .options(**CSV_OPTIONS)
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_path)
+    )
+    return run_available(writer)
+
+
+def run_document_replay(actions: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """Apply each micro-batch of document actions to the last snapshot.
+
+    Snapshot ``k`` is the replay of snapshot ``k - 1`` followed by batch
+    ``k``; a replayed batch rewrites snapshot ``k`` with the same content.
+    """
+    from tideline.plans.documents import apply_batch
+
+    writer = actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        snapshot_writer(out_root, apply_batch)
+    )
+    return run_available(writer)
+
+
+def model_fit_stream(samples: DataFrame, window: str = "5 seconds") -> DataFrame:
+    """One least-squares line per window of training samples, emitted when it closes.
+
+    Regression aggregates are mergeable, so each window keeps a handful of
+    running sums in the state store, not its rows.
+    """
+    from tideline.plans.models import training_rows
+
+    timed = training_rows(samples).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    fitted = (
+        timed.withWatermark("event_time", "0 seconds")
+        .groupBy(F.window("event_time", window))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_slope("y", "x").alias("slope"),
+            F.regr_intercept("y", "x").alias("intercept"),
+            F.var_pop("x").alias("_spread"),
+        )
+    )
+    flat = F.col("_spread") == F.lit(0.0)
+    return fitted.select(
+        F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        "n",
+        F.when(flat, F.lit(None)).otherwise(F.col("slope")).cast("double").alias("slope"),
+        F.when(flat, F.lit(None)).otherwise(F.col("intercept")).cast("double").alias("intercept"),
+    )
+
+
+def failure_alert_stream(
+    calls: DataFrame, *, min_calls: int = 20, threshold: float = 0.2
+) -> DataFrame:
+    """Interfaces whose failure share over the last 5 minutes reaches the threshold.
+
+    Windows slide by one minute; a window's alert is appended as soon as the
+    watermark closes it.
+    """
+    timed = calls.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark(
+        "event_time", "1 minute"
+    )
+    counts = timed.groupBy("interface", F.window("event_time", "5 minutes", "1 minute")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") >= 500).alias("failures")
+    )
+    rate = F.col("failures") / F.col("calls")
+    return counts.where((F.col("calls") >= min_calls) & (rate >= F.lit(threshold))).select(
+        "interface",
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        "calls",
+        "failures",
+        rate.alias("failure_rate"),
+    )
