@@ -256,6 +256,10 @@ def test_placement_properties(spark, data_dir):
     spread_a = placement.random_shuffle_spread(spark, folder).toPandas().set_index("seq")
     spread_b = placement.random_shuffle_spread(spark, folder).toPandas().set_index("seq")
     assert spread_a.partition_id.equals(spread_b.partition_id.loc[spread_a.index])
+    items = _table(data_dir, "sf0.001", "behavior_log").set_index("seq").item_id
+    hot = spread_a[items.loc[spread_a.index] == items.value_counts().idxmax()]
+    shares = hot.partition_id.value_counts().reindex(range(64), fill_value=0) / len(hot)
+    assert (abs(shares - 1 / 64) <= 0.2 / 64 + 1 / len(hot)).all()
 
     even = placement.round_robin_rebalance(spark, folder, 8).toPandas()
     sizes = even.partition_id.value_counts()

@@ -9,6 +9,9 @@ adds ``partition_id``, the partition the row ends up in, read with
 * ``by_rule``: the caller computes the partition number of every row.
 * ``spread``: a seeded hash of the whole row, uniform and repeatable under
   task retries (a random number would move rows when a task is rerun).
+  With ``balance_by`` the rows of every key are dealt out in a seeded random
+  order, so even a key holding a third of all rows lands evenly on every
+  partition rather than only in expectation.
 * ``rebalance``: round-robin, which evens out any skew left by an earlier
   keyed placement.
 * ``rescale``: ``coalesce`` (merging neighbouring partitions, no shuffle)
@@ -20,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.operators.scan import Measure, running
+
 
 def _with_partition_id(df: DataFrame) -> DataFrame:
     return df.withColumn("partition_id", F.spark_partition_id())
@@ -35,10 +40,27 @@ def by_rule(df: DataFrame, n: int, rule: Column) -> DataFrame:
     return _with_partition_id(df.repartitionById(n, rule))
 
 
-def spread(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Spread rows uniformly by a seeded hash of all their columns."""
-    target = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(n))
-    return by_rule(df, n, target.cast("int"))
+def spread(df: DataFrame, n: int, seed: int, balance_by: str | None = None) -> DataFrame:
+    """Spread rows uniformly by a seeded hash of all their columns.
+
+    With ``balance_by``, each key's rows are numbered in the order of that
+    hash (a bucketed running count, so a hot key is numbered by many tasks)
+    and dealt out round-robin from a seeded per-key starting partition.
+    """
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    if balance_by is None:
+        return by_rule(df, n, F.pmod(row_hash, F.lit(n)).cast("int"))
+    staged = df.withColumn("_spread_hash", F.pmod(row_hash, F.lit(1 << 62)))
+    numbered = running(
+        staged,
+        keys=[balance_by],
+        order=["_spread_hash"],
+        bucket=("_spread_hash", 1),
+        measures=[Measure("_spread_rank", "count", F.lit(True))],
+    )
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col(balance_by)), F.lit(n))
+    target = F.pmod(F.col("_spread_rank") + start, F.lit(n)).cast("int")
+    return by_rule(numbered, n, target).drop("_spread_hash", "_spread_rank")
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:

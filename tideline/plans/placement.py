@@ -35,8 +35,12 @@ def custom_partitioning(
 def random_shuffle_spread(
     spark: SparkSession, base_dir: str, n: int = PARTITIONS, seed: int = SPREAD_SEED
 ) -> DataFrame:
-    """Rows spread uniformly and repeatably by a seeded hash of the row."""
-    placed = partitioning.spread(_behavior(spark, base_dir), n, seed)
+    """Rows spread uniformly and repeatably by a seeded hash of the row.
+
+    Each item's rows are dealt out evenly, so the hot item covers every
+    partition with an equal share.
+    """
+    placed = partitioning.spread(_behavior(spark, base_dir), n, seed, balance_by="item_id")
     return placed.select("seq", "partition_id")
 
 
