@@ -267,3 +267,77 @@ def test_placement_properties(spark, data_dir):
 
     rescaled = placement.rescale_partitions(spark, folder, m=8, n=3).toPandas()
     assert len(rescaled) == total and set(rescaled.partition_id) <= {0, 1, 2}
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_latency_percentiles_are_within_one_percent_of_the_exact_rank(spark, data_dir, table_set):
+    import math
+
+    folder = os.path.join(data_dir, table_set)
+    decoded = calls.call_record_decode(spark, folder).where(F.col("latency_ms").isNotNull())
+    lat = decoded.select(
+        "interface", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(60000))).alias("w"), "latency_ms"
+    ).toPandas()
+    groups = {k: sorted(g.latency_ms) for k, g in lat.groupby(["interface", "w"])}
+    got = calls.window_latency_percentiles(spark, folder).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.interface, r.window_start_ms)]
+        n = len(values)
+        assert r.calls == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            tol = max(1, 0.01 * n)
+            lowest = sum(1 for x in values if x < v) + 1
+            highest = sum(1 for x in values if x <= v)
+            assert v in values
+            assert lowest - tol <= target <= highest + tol
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_dynamic_rule_metrics_against_a_replay(spark, data_dir, table_set):
+    import math
+
+    folder = os.path.join(data_dir, table_set)
+    decoded = calls.call_record_decode(spark, folder).toPandas()
+    rules = _table(data_dir, table_set, "metric_rules").sort_values(["updated_ms", "seq"])
+    known = {"call_count", "success_rate", "avg_latency", "max_latency", "p95_latency"}
+    buckets: dict = {}
+    for c in decoded.itertuples():
+        in_force = rules[rules.updated_ms <= c.ts_ms].groupby("rule_name").tail(1)
+        for r in in_force.itertuples():
+            if not (r.active is True and 1 <= (r.period_min or 0) <= 60 and r.metric in known):
+                continue
+            if r.service is not None and r.service != c.service:
+                continue
+            if r.interface is not None and r.interface != c.interface:
+                continue
+            width = int(r.period_min) * 60000
+            key = (r.rule_name, r.metric, int(r.period_min), c.ts_ms - c.ts_ms % width)
+            buckets.setdefault(key, []).append(c)
+    want = {}
+    for key, rows in buckets.items():
+        metric = key[1]
+        lats = sorted(x.latency_ms for x in rows if not pd.isna(x.latency_ms))
+        if metric == "call_count":
+            value = float(len(rows))
+        elif metric == "success_rate":
+            value = sum(1 for x in rows if 200 <= x.status <= 399) / len(rows)
+        elif metric == "avg_latency":
+            value = sum(lats) / len(lats) if lats else None
+        elif metric == "max_latency":
+            value = max(lats) if lats else None
+        else:
+            value = lats[math.ceil(0.95 * len(lats)) - 1] if lats else None
+        want[key] = (len(rows), value)
+    got = {
+        (r.rule_name, r.metric, r.period_min, r.bucket_start_ms): (r.calls, r.value)
+        for r in calls.dynamic_rule_metrics(spark, folder).collect()
+    }
+    assert set(got) == set(want)
+    for key, (n, value) in want.items():
+        assert got[key][0] == n
+        if value is None:
+            assert got[key][1] is None
+        else:
+            assert got[key][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
