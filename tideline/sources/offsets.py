@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.streaming.jobs import latest_version, read_version
+from tideline.streaming.jobs import commit_version, latest_version, read_version
 
 PARTITION_KEY = ["topic", "partition"]
 RUN = "run"
@@ -65,6 +65,7 @@ def ingest_increment(
             progress
         )
     progress.write.mode("overwrite").parquet(f"{state_root}/v={run}")
+    commit_version(spark, state_root, run)
     return run
 
 

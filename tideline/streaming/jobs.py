@@ -53,15 +53,30 @@ def run_available(writer) -> StreamingQuery:
 # --- versioned snapshots ----------------------------------------------------
 
 
+COMMITS = "_commits"
+
+
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    """Record that version ``version`` under ``root`` is complete.
+
+    The commit log is a small table of version numbers beside the versions;
+    writing a version and then its commit row makes a half-written version
+    invisible to readers.
+    """
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+        f"{root}/{COMMITS}"
+    )
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed snapshot version under ``root``, or None."""
+    """The highest committed version under ``root``, or None."""
     try:
-        versions = spark.read.parquet(root).select(VERSION).distinct()
-    except Exception as exc:  # the folder does not exist yet
+        commits = spark.read.parquet(f"{root}/{COMMITS}")
+    except Exception as exc:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    row = versions.agg(F.max(VERSION)).first()
+    row = commits.agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
@@ -72,20 +87,32 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 def snapshot_writer(
     root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``merge(previous, batch)`` as version ``batch_id``."""
+    """A ``foreachBatch`` function writing ``merge(previous, batch)`` as version ``batch_id``.
+
+    The previous snapshot is the latest committed version below
+    ``batch_id``, so a replayed batch recomputes the same version.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = None
-        if batch_id > 0:
-            prior = latest_version(spark, root)
-            if prior is not None:
-                previous = read_version(spark, root, min(prior, batch_id - 1))
+        prior = latest_version(spark, root)
+        if prior is not None:
+            below = prior if prior < batch_id else _latest_below(spark, root, batch_id)
+            if below is not None:
+                previous = read_version(spark, root, below)
         merge(previous, batch).write.mode("overwrite").parquet(f"{root}/{VERSION}={batch_id}")
+        commit_version(spark, root, batch_id)
 
     return write
 
 
+def _latest_below(spark: SparkSession, root: str, version: int) -> int | None:
+    commits = spark.read.parquet(f"{root}/{COMMITS}").where(F.col("version") < version)
+    row = commits.agg(F.max("version")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def upsert_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge that replaces the rows of the batch's keys and keeps the others."""
 
