@@ -436,3 +436,76 @@ def dynamic_rule_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return rule_metrics(
         calls(_records(spark, base_dir)), read_table(spark, base_dir, "metric_rules")
     )
+
+
+# DuckDB statements of the same results, used to check the Spark ones. The
+# decoding checks each field's JSON type with json_type.
+_DECODED = """
+r AS (SELECT topic, "partition", "offset", key, value, try(decode(value)) AS txt FROM call_records),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                     THEN txt END AS doc FROM r),
+t AS (SELECT *,
+             json_type(doc, '$.call_id') AS t_call_id, json_type(doc, '$.ts_ms') AS t_ts_ms,
+             json_type(doc, '$.status') AS t_status, json_type(doc, '$.service') AS t_service,
+             json_type(doc, '$.interface') AS t_interface, json_type(doc, '$.latency_ms') AS t_latency
+      FROM j WHERE doc IS NOT NULL),
+c AS (SELECT topic, "partition", "offset", try(decode(key)) AS key_text,
+             t_call_id, t_ts_ms, t_status, t_interface,
+             TRY_CAST(json_extract(doc, '$.call_id') AS BIGINT) AS call_id,
+             json_extract_string(doc, '$.service') AS service,
+             json_extract_string(doc, '$.interface') AS interface,
+             TRY_CAST(json_extract(doc, '$.ts_ms') AS BIGINT) AS ts_ms,
+             TRY_CAST(json_extract(doc, '$.status') AS INTEGER) AS status,
+             TRY_CAST(json_extract(doc, '$.latency_ms') AS DOUBLE) AS latency_ms,
+             t_call_id IN ('UBIGINT', 'BIGINT') AND t_ts_ms IN ('UBIGINT', 'BIGINT')
+               AND t_status IN ('UBIGINT', 'BIGINT') AS ints_ok,
+             t_service = 'VARCHAR' AND t_interface = 'VARCHAR' AS strings_ok,
+             t_latency IS NULL OR t_latency IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL') AS latency_ok
+      FROM t)
+"""
+
+_FULL_CALLS = "WITH " + _DECODED + """,
+calls AS (SELECT * FROM c WHERE ints_ok AND strings_ok AND latency_ok AND call_id IS NOT NULL
+          AND ts_ms IS NOT NULL AND status IS NOT NULL)
+"""
+
+CALL_RECORD_DECODE_CHECK_SQL = _FULL_CALLS + """
+SELECT topic, "partition", "offset", key_text, call_id, service, interface, ts_ms, status, latency_ms
+FROM calls
+"""
+
+INTERFACE_WINDOW_LATENCY_CHECK_SQL = _FULL_CALLS + """
+SELECT interface, ts_ms - ts_ms % 60000 AS window_start_ms, count(*) AS calls,
+       sum(latency_ms) AS latency_sum, min(latency_ms) AS latency_min, max(latency_ms) AS latency_max
+FROM calls GROUP BY interface, ts_ms - ts_ms % 60000
+"""
+
+SLOWEST_CALL_PER_WINDOW_CHECK_SQL = _FULL_CALLS + """
+SELECT interface, window_start_ms, call_id, latency_ms, topic, "partition", "offset"
+FROM (SELECT *, ts_ms - ts_ms % 60000 AS window_start_ms FROM calls WHERE latency_ms IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY interface, window_start_ms
+                           ORDER BY latency_ms DESC, call_id, topic, "partition", "offset") = 1
+"""
+
+SERVICE_LATENCY_AVERAGE_CHECK_SQL = _FULL_CALLS + """
+SELECT service, ts_ms - ts_ms % 300000 AS window_start_ms, count(*) AS calls,
+       avg(latency_ms) AS avg_latency,
+       CAST(trunc(sum(CAST(trunc(latency_ms) AS BIGINT)) / count(*)) AS BIGINT) AS avg_latency_trunc
+FROM calls WHERE latency_ms IS NOT NULL GROUP BY service, ts_ms - ts_ms % 300000
+"""
+
+FAILURE_RATE_ALERT_CHECK_SQL = "WITH " + _DECODED + """,
+calls AS (SELECT * FROM c WHERE t_call_id IN ('UBIGINT', 'BIGINT') AND t_ts_ms IN ('UBIGINT', 'BIGINT')
+          AND t_status IN ('UBIGINT', 'BIGINT') AND t_interface = 'VARCHAR' AND call_id IS NOT NULL
+          AND ts_ms IS NOT NULL AND status IS NOT NULL),
+w AS (SELECT interface, (CAST(floor(ts_ms / 60000) AS BIGINT) + i) * 60000 AS window_end_ms,
+             status FROM calls, range(1, 6) s(i))
+SELECT interface, window_end_ms, count(*) AS calls, count(*) FILTER (WHERE status >= 500) AS failures,
+       count(*) FILTER (WHERE status >= 500) / count(*) AS failure_rate
+FROM w GROUP BY interface, window_end_ms
+HAVING count(*) >= 20 AND count(*) FILTER (WHERE status >= 500) / count(*) >= 0.2
+"""
+
+TOPIC_OFFSET_SCAN_CHECK_SQL = """
+SELECT * FROM call_records WHERE topic = 'svc.calls' AND "offset" >= 1000
+"""
