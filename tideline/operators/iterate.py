@@ -41,7 +41,7 @@ def iterate(
     step: Callable[[Column], Column],
     loop_while: Callable[[Column], Column],
     *,
-    rounds_per_pass: int = 16,
+    rounds_per_pass: int = 32,
     max_rounds: int = 100_000,
 ) -> DataFrame:
     """All rows of ``df`` with ``value`` replaced by the value that left the loop.
