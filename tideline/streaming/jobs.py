@@ -190,13 +190,15 @@ def run_daily_archive(behavior: DataFrame, out_path: str, checkpoint: str) -> St
 # --- hot items as a stream ---------------------------------------------------
 
 
-def hot_items_stream(behavior: DataFrame, n: int = 3) -> DataFrame:
+def hot_items_stream(behavior: DataFrame, n: int = 3, spread: int = 64) -> DataFrame:
     """Top ``n`` items per 60-minute window sliding by 5 minutes, on a stream.
 
     The watermark follows event time with no delay; a window is emitted once
     the watermark passes its end (append mode), and views arriving after that
-    are dropped. Two chained aggregates: counts per item and window, then one
-    bounded list of the top ``n`` per window.
+    are dropped. Three chained aggregates: counts per item and window; the
+    top ``n`` within each of ``spread`` hash buckets of items; the top ``n``
+    of those few candidates per window. A window's items are thus never held
+    in one list; each bucket holds ``1 / spread`` of them.
     """
     ts = F.col("ts_s")
     kept = behavior.where(ts.isNotNull() & (ts >= 946684800) & (ts < 4102444800))
@@ -208,12 +210,12 @@ def hot_items_stream(behavior: DataFrame, n: int = 3) -> DataFrame:
         .groupBy(F.window("event_time", "60 minutes", "5 minutes"), "item_id")
         .agg(F.count(F.lit(1)).alias("view_count"))
     )
-    top = counts.groupBy("window").agg(
-        F.slice(
-            F.sort_array(F.collect_list(F.struct((-F.col("view_count")).alias("neg"), "item_id"))),
-            1,
-            n,
-        ).alias("top")
+    ranked_entry = F.struct((-F.col("view_count")).alias("neg"), "item_id")
+    per_bucket = counts.groupBy(
+        "window", F.pmod(F.xxhash64("item_id"), F.lit(spread)).alias("_bucket")
+    ).agg(F.slice(F.sort_array(F.collect_list(ranked_entry)), 1, n).alias("top"))
+    top = per_bucket.groupBy("window").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top")
     )
     ranked = top.select("window", F.posexplode("top").alias("pos", "t"))
     return ranked.select(
