@@ -54,8 +54,15 @@ def version_ranges(
     )
 
 
-def _bounded_count(df: DataFrame, limit: int) -> int:
-    return df.limit(limit + 1).count()
+def _bounded_stats(versions: DataFrame, time_col: str, limit: int):
+    """Row count (stopping past ``limit``) and time span of the versions, in one job.
+
+    When the count is within ``limit`` no row was cut off, so the span is exact.
+    """
+    row = versions.limit(limit + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
+    ).first()
+    return int(row["n"]), row["lo"], row["hi"]
 
 
 def asof_lookup(
@@ -77,9 +84,11 @@ def asof_lookup(
     version is in force at its time, with the entity columns added.
     """
     entity = entity or []
-    n_versions = _bounded_count(versions, max_broadcast_rows)
+    n_versions, lo, hi = _bounded_stats(versions, version_time, max_broadcast_rows)
     if n_versions <= max_broadcast_rows:
-        return _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, entity)
+        return _broadcast_ranges(
+            facts, versions, fact_time, version_time, tie, payload, entity, lo, hi
+        )
     if entity:
         raise ValueError(
             "versions table with an entity column is larger than max_broadcast_rows"
@@ -87,19 +96,18 @@ def asof_lookup(
     return _merged_scan(facts, versions, fact_time, version_time, tie, payload)
 
 
-def _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, entity):
+def _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, entity, lo, hi):
     ranges = version_ranges(
         versions, entity=entity, time_col=version_time, tie=tie, payload=payload
     )
-    stats = ranges.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).first()
-    if stats is None or stats["lo"] is None:
+    if lo is None:
         out = facts
         for c in entity:
             out = out.withColumn(c, F.lit(None))
         for p in payload:
             out = out.withColumn(p, F.lit(None))
-        return out if not entity else out.limit(0)
-    lo, hi = int(stats["lo"]), int(stats["hi"])
+        return out.where(F.lit(not entity))
+    lo, hi = int(lo), int(hi)
     width = max((hi - lo) // RANGE_BUCKETS + 1, 1)
 
     def bucket(c):

@@ -23,7 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import Measure, running
+from tideline.operators.scan import TARGET_BUCKETS, Measure, running
+
+# Range of the non-negative row hash that orders rows within a key.
+HASH_RANGE = 1 << 62
 
 
 def _with_partition_id(df: DataFrame) -> DataFrame:
@@ -50,12 +53,12 @@ def spread(df: DataFrame, n: int, seed: int, balance_by: str | None = None) -> D
     row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     if balance_by is None:
         return by_rule(df, n, F.pmod(row_hash, F.lit(n)).cast("int"))
-    staged = df.withColumn("_spread_hash", F.pmod(row_hash, F.lit(1 << 62)))
+    staged = df.withColumn("_spread_hash", F.pmod(row_hash, F.lit(HASH_RANGE)))
     numbered = running(
         staged,
         keys=[balance_by],
         order=["_spread_hash"],
-        bucket=("_spread_hash", 1),
+        bucket=F.floor(F.col("_spread_hash") / F.lit(HASH_RANGE // TARGET_BUCKETS)).cast("long"),
         measures=[Measure("_spread_rank", "count", F.lit(True))],
     )
     start = F.pmod(F.xxhash64(F.lit(seed), F.col(balance_by)), F.lit(n))

@@ -17,7 +17,7 @@ from tideline.functions.time import HOUR_MS
 from tideline.operators.asof import asof_lookup
 from tideline.operators.iterate import iterate
 from tideline.operators.ranking import top_n
-from tideline.operators.scan import Measure, running
+from tideline.operators.scan import Measure, range_bucket, running
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 14
@@ -148,11 +148,12 @@ def affine_checksum(df: DataFrame, keys: list[str]) -> DataFrame:
     bucketed running aggregates, so the fold is parallel within a key.
     """
     has = F.col("attr").isNotNull()
+    bucket = range_bucket(df, "seq", SEQ_BUCKET)
     indexed = running(
         df,
         keys=keys,
         order=["seq"],
-        bucket=("seq", SEQ_BUCKET),
+        bucket=bucket,
         measures=[Measure("_k", "count", has)],
     )
     inverse = mod_inverse(FOLD_MULTIPLIER, FOLD_MODULUS)
@@ -165,7 +166,7 @@ def affine_checksum(df: DataFrame, keys: list[str]) -> DataFrame:
         indexed.withColumn("_term", term),
         keys=keys,
         order=["seq"],
-        bucket=("seq", SEQ_BUCKET),
+        bucket=bucket,
         measures=[Measure("_s", "sum", F.col("_term"))],
     )
     inner = (F.lit(FOLD_SEED) + F.coalesce(F.col("_s"), F.lit(0)).cast("decimal(38,0)")) % F.lit(

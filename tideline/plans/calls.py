@@ -146,7 +146,7 @@ def scan_topics(
     if start == "earliest":
         return chosen
     if start == "latest":
-        return chosen.limit(0)
+        return chosen.where(F.lit(False))
     if isinstance(start, int):
         return chosen.where(F.col("offset") >= F.lit(start))
     starts = spark.createDataFrame(

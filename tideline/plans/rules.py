@@ -12,11 +12,11 @@ row expands only into the rules it actually matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.asof import asof_lookup
-from tideline.operators.scan import Measure, running
+from tideline.operators.scan import Measure, range_bucket, running
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 16
@@ -103,7 +103,7 @@ def latest_rule_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.size("rule_names") > 0)
 
 
-def match_pairs(tagged: DataFrame) -> DataFrame:
+def match_pairs(tagged: DataFrame, seq_bucket: Column) -> DataFrame:
     """Pairs of each waiting ``first`` row with the next ``second`` row.
 
     Walking a user's rows under one rule, a ``second`` row pairs with every
@@ -111,6 +111,8 @@ def match_pairs(tagged: DataFrame) -> DataFrame:
     ``first`` row pairs exactly with the nearest *later* ``second`` row. That
     is a running minimum in reverse arrival order, computed with the bucketed
     scan so that one very active user is still cut into bounded tasks.
+    ``seq_bucket`` is a bucket of ``seq`` ranges (``range_bucket``), taken
+    from the source rows so that sizing it does not rerun the rule lookup.
     """
     exploded = tagged.select(
         "user_id", "seq", F.explode("roles").alias("r")
@@ -120,7 +122,7 @@ def match_pairs(tagged: DataFrame) -> DataFrame:
         reversed_order,
         keys=["user_id", "rule_name"],
         order=["_neg_seq"],
-        bucket=("_neg_seq", SEQ_BUCKET),
+        bucket=-seq_bucket,
         measures=[Measure("second_seq", "min", F.when(F.col("is_second"), F.col("seq")))],
         inclusive=False,
     )
@@ -132,7 +134,8 @@ def behavior_pair_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and pairing rule, each waiting first behaviour with the next second."""
     rows = _behavior_rows(spark, base_dir).select("seq", "user_id", "behavior", "ts_s")
     tagged = with_roles(rows, _pair_rules(spark, base_dir), F.col("ts_s") * F.lit(1000))
-    return match_pairs(tagged.where(F.col("roles").isNotNull()))
+    bucket = range_bucket(rows, "seq", SEQ_BUCKET)
+    return match_pairs(tagged.where(F.col("roles").isNotNull()), bucket)
 
 
 # DuckDB statements of the same results, used to check the Spark ones.
