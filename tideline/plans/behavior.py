@@ -238,6 +238,15 @@ def behavior_record_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode_behavior_records(_behavior(spark, base_dir))
 
 
+def write_records(records: DataFrame, path: str) -> None:
+    """Append keyed records to Parquet files, one folder per topic.
+
+    A streaming run with a checkpoint writes each record at least once; a
+    replayed batch is skipped by the file sink's commit log.
+    """
+    records.write.mode("append").partitionBy("topic").parquet(path)
+
+
 def in_plausible_years(col: str = "ts_s") -> Column:
     """Event time within the years 2000 to 2099."""
     return in_range(F.col(col), YEAR_2000_S, YEAR_2100_S)

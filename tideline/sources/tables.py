@@ -9,6 +9,7 @@ pushdown into the Parquet scan are left to Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.session import configure
@@ -202,3 +203,27 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     configure(spark)
     return spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one ``line`` string per line of text (empty lines kept)."""
+    configure(spark)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_csv_fields(
+    spark: SparkSession, path: str, fields: dict[int, tuple[str, str]], width: int
+) -> DataFrame:
+    """Chosen positions of headerless CSV lines, named and typed.
+
+    ``fields`` maps a 0-based position to ``(name, type)``; ``width`` is the
+    number of fields per line. Every field is read as text with an explicit
+    schema and only the chosen ones are cast, so a bad value in an unused
+    position never fails the read.
+    """
+    configure(spark)
+    raw = ", ".join(f"_c{i} string" for i in range(width))
+    lines = spark.read.schema(raw).options(**CSV_OPTIONS).option("header", False).csv(path)
+    return lines.select(
+        *[F.col(f"_c{pos}").cast(kind).alias(name) for pos, (name, kind) in sorted(fields.items())]
+    )
