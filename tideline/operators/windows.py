@@ -40,10 +40,17 @@ def pane_counts_to_sliding(
     ``panes`` holds one row per key and pane index with additive columns
     ``sums``. Each pane belongs to the ``size // slide`` windows ending at
     ``(pane + i) * slide`` for ``i`` in ``1 .. size // slide``.
+
+    The pane rows are first placed by key, so the copies are summed where
+    they are made: the shuffle moves one row per key and pane instead of
+    ``size // slide`` rows per key and window. A key holds at most one row
+    per pane of the time span, so even the hottest key is a small group.
     """
     if size % slide:
         raise ValueError("pane roll-up needs a size that is a multiple of the slide")
     copies = size // slide
+    if keys:
+        panes = panes.repartition(*keys)
     spread = panes.select(
         *keys, pane_col, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_copy"), *sums
     ).select(

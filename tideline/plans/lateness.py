@@ -173,7 +173,8 @@ def watermarked_window_counts(
     partial = views.groupBy(
         "item_id", pane.alias("pane"), i_min.cast("int").alias("i_min")
     ).agg(F.count(F.lit(1)).alias("n"))
-    spread = partial.where(F.col("i_min") <= copies).select(
+    # placed by item, so the copies below are summed without another shuffle
+    spread = partial.where(F.col("i_min") <= copies).repartition("item_id").select(
         "item_id",
         "pane",
         "n",
