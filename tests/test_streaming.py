@@ -184,3 +184,22 @@ def test_model_fit_stream_equals_the_batch_fit_on_ordered_input(spark, data_dir,
     for k in w:
         assert g[k].n == w[k].n
         assert g[k].slope == pytest.approx(w[k].slope, rel=1e-9, abs=1e-9)
+
+
+def test_running_word_count_stream_equals_the_table_replay(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    lines = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
+    middle = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    # the first run sees the early lines only; the restarted run continues from its state
+    for part, cond in enumerate([F.col("line_id") <= middle, F.col("line_id") > middle]):
+        source = str(tmp_path / "src" / str(part))
+        _stage(lines.where(cond), source, files=2, order="line_id")
+        _in_name_order(*[str(tmp_path / "src" / str(p)) for p in range(part + 1)])
+        stream = jobs.table_stream(
+            spark, str(tmp_path / "src" / "*"), "text_lines", files_per_trigger=1, pattern="part-*"
+        )
+        jobs.run_running_word_count(stream, out, cp)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in words.running_word_count(spark, folder).collect())
+    assert got == want

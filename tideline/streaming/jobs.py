@@ -400,3 +400,65 @@ def failure_alert_stream(
         "failures",
         rate.alias("failure_rate"),
     )
+
+
+# --- per-occurrence running counts on a stream ------------------------------
+
+RUNNING_COUNT_SCHEMA = "line_id long, pos int, word string, running_count long"
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """After every word occurrence of a line stream, that word's count so far.
+
+    Update mode would give one count per word and micro-batch; the job needs
+    one per occurrence, so each word's count lives in keyed value state
+    (``transformWithStateInPandas``): a micro-batch's occurrences of a word
+    are sorted by line and position and numbered on from the stored count.
+    Lines must arrive in ``line_id`` order across micro-batches.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming import StatefulProcessor
+
+    class RunningCount(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.total = handle.getValueState("total", "total long")
+
+        def handleInputRows(self, key, rows, timerValues):
+            seen = self.total.get()[0] if self.total.exists() else 0
+            batch = pd.concat(list(rows)).sort_values(["line_id", "pos"])
+            batch["running_count"] = range(seen + 1, seen + len(batch) + 1)
+            self.total.update((seen + len(batch),))
+            yield batch[["line_id", "pos", "word", "running_count"]]
+
+        def close(self) -> None:
+            pass
+
+    positioned = lines.where(F.col("line").isNotNull()).select(
+        "line_id", F.posexplode(word_tokens(F.col("line"))).alias("pos", "word")
+    ).withColumn("pos", F.col("pos").cast("int"))
+    return positioned.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCount(),
+        outputStructType=RUNNING_COUNT_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def run_running_word_count(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Append per-occurrence running counts to Parquet files.
+
+    Keyed state of this kind needs the RocksDB state store, which is set on
+    the session before the query starts.
+    """
+    lines.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    writer = (
+        running_word_count_stream(lines)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_path)
+    )
+    return run_available(writer)
