@@ -121,3 +121,15 @@ def test_iterate_applies_the_step_until_rows_leave(spark):
     out = iterate(df, "v", lambda v: v - 1, lambda v: v > 0, rounds_per_pass=4)
     got = {r.id: (r.v, r.rounds) for r in out.collect()}
     assert got == {1: (0, 3), 2: (-1, 1), 3: (-3, 1), 4: (0, 40)}
+
+
+def test_asof_lookup_without_broadcast_carries_map_payloads(spark):
+    facts = spark.createDataFrame([(1, 5), (2, 12), (3, 30)], "id long, t long")
+    versions = spark.createDataFrame(
+        [(10, 1, {"a": "1"}), (20, 2, {"b": None})], "vt long, tie long, body map<string,string>"
+    )
+    out = asof_lookup(
+        facts, versions, fact_time="t", version_time="vt", tie="tie", payload=["body"],
+        max_broadcast_rows=1,
+    )
+    assert {r.id: r.body for r in out.collect()} == {1: None, 2: {"a": "1"}, 3: {"b": None}}

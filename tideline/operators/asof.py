@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.operators.scan import Measure, running
 
@@ -133,12 +134,30 @@ def _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, en
     return joined.drop(keyed["_b"]).drop(cut["_b"]).drop("_from", "_to")
 
 
+def _orderable(data_type) -> bool:
+    """Whether values of ``data_type`` can be compared (maps cannot)."""
+    if isinstance(data_type, T.MapType):
+        return False
+    if isinstance(data_type, T.StructType):
+        return all(_orderable(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _orderable(data_type.elementType)
+    return True
+
+
 def _merged_scan(facts, versions, fact_time, version_time, tie, payload):
     v = latest_versions(versions, entity=[], time_col=version_time, tie=tie, payload=payload)
+    packed = F.struct(*payload)
+    payload_type = v.select(packed.alias("p")).schema["p"].dataType
+    # the running maximum compares whole versions; a payload holding a map is
+    # carried as its JSON text, which compares, and read back afterwards
+    as_text = not _orderable(payload_type)
     v_rows = v.select(
         F.col(version_time).alias("_t"),
         F.lit(0).alias("_kind"),
-        F.struct(F.col(version_time).alias("t"), *payload).alias("_version"),
+        F.struct(
+            F.col(version_time).alias("t"), (F.to_json(packed) if as_text else packed).alias("p")
+        ).alias("_version"),
     )
     f_rows = facts.withColumn("_t", F.col(fact_time)).withColumn("_kind", F.lit(1))
     merged = f_rows.unionByName(v_rows, allowMissingColumns=True)
@@ -150,6 +169,10 @@ def _merged_scan(facts, versions, fact_time, version_time, tie, payload):
         measures=[Measure("_in_force", "max", F.col("_version"))],
     )
     out = scanned.where(F.col("_kind") == 1)
+    found = F.col("_in_force.p")
+    if as_text:
+        found = F.from_json(found, payload_type)
+    out = out.withColumn("_found", found)
     for p in payload:
-        out = out.withColumn(p, F.col(f"_in_force.{p}"))
-    return out.drop("_t", "_kind", "_version", "_in_force")
+        out = out.withColumn(p, F.col(f"_found.{p}"))
+    return out.drop("_t", "_kind", "_version", "_in_force", "_found")
