@@ -45,10 +45,6 @@ def _scan(df: DataFrame, measures: list[Measure], keys=None, inclusive=True) ->
     )
 
 
-def _hour(col: str = "ts_ms") -> Column:
-    return F.col(col) - F.pmod(F.col(col), F.lit(HOUR_MS))
-
-
 # --- routing and gating ---------------------------------------------------
 
 
@@ -221,19 +217,31 @@ WINDOW_KEYS = ["biz_id", "window_start_ms"]
 FIRE_EVERY = 5
 
 
-def _windowed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _logs(spark, base_dir).select(
-        "seq", "biz_id", "ts_ms", "attr", _hour().alias("window_start_ms")
-    )
+def _windowed(spark: SparkSession, base_dir: str, window_ms: int | None = HOUR_MS) -> DataFrame:
+    """Log rows with ``window_start_ms``: the start of their tumbling window, or
+    null for one global window per key (``window_ms`` None) that never closes."""
+    if window_ms is None:
+        start = F.lit(None).cast("long")
+    else:
+        start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms))
+    return _logs(spark, base_dir).select("seq", "biz_id", "ts_ms", "attr", start.alias("window_start_ms"))
 
 
 def _numbered(df: DataFrame, extra: list[Measure] | None = None) -> DataFrame:
     return _scan(df, [Measure("_n", "count", F.lit(True))] + (extra or []), keys=WINDOW_KEYS)
 
 
-def every_n_running_counts(spark: SparkSession, base_dir: str, n: int = FIRE_EVERY) -> DataFrame:
-    """Cumulative window result fired on every ``n``-th row of a key and hour."""
-    out = _numbered(_windowed(spark, base_dir), [Measure("attr_sum", "sum", F.col("attr").cast("long"))])
+def every_n_running_counts(
+    spark: SparkSession, base_dir: str, n: int = FIRE_EVERY, window_ms: int | None = HOUR_MS
+) -> DataFrame:
+    """Cumulative window result fired on every ``n``-th row of a key and hour.
+
+    With ``window_ms`` None the window is global: one per key, fired only by
+    the row count.
+    """
+    out = _numbered(
+        _windowed(spark, base_dir, window_ms), [Measure("attr_sum", "sum", F.col("attr").cast("long"))]
+    )
     fired = out.where(F.col("_n") % F.lit(n) == 0)
     return fired.select(
         "biz_id",
@@ -244,9 +252,11 @@ def every_n_running_counts(spark: SparkSession, base_dir: str, n: int = FIRE_EVE
     )
 
 
-def purged_firings(spark: SparkSession, base_dir: str, n: int = FIRE_EVERY) -> DataFrame:
+def purged_firings(
+    spark: SparkSession, base_dir: str, n: int = FIRE_EVERY, window_ms: int | None = HOUR_MS
+) -> DataFrame:
     """Fire every ``n``-th row; each firing covers only rows since the last one."""
-    out = _numbered(_windowed(spark, base_dir))
+    out = _numbered(_windowed(spark, base_dir, window_ms))
     firing = (F.floor((F.col("_n") - 1) / F.lit(n)) + 1).cast("int")
     groups = out.groupBy(*WINDOW_KEYS, firing.alias("firing")).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(F.col("attr").cast("long")).alias("attr_sum")
@@ -450,6 +460,12 @@ FROM biz_logs WHERE attr IS NOT NULL
 """
 
 
+def global_every_n_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business id in one global window: the running result on every 5th row."""
+    out = every_n_running_counts(spark, base_dir, window_ms=None)
+    return out.drop("window_start_ms")
+
+
 def window_reduce_attr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business id and hour, the sum reduction of attr (null if no value)."""
     df = _windowed(spark, base_dir)
@@ -495,3 +511,11 @@ FROM biz_logs
 UNION ALL
 SELECT 'config', effective_ms, seq, NULL, {'config': config} FROM config_updates
 """
+
+GLOBAL_EVERY_N_COUNTS_CHECK_SQL = """
+WITH r AS (SELECT biz_id, seq, attr, row_number() OVER w AS k, sum(attr) OVER w AS s FROM biz_logs
+           WINDOW w AS (PARTITION BY biz_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT biz_id, CAST(k // 5 AS INTEGER) AS firing, CAST(k AS BIGINT) AS rows_so_far,
+       CAST(s AS BIGINT) AS attr_sum
+FROM r WHERE k % 5 = 0
+"""
