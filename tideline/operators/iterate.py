@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.session import checkpoint_root
+from tideline.session import checkpointed
 
 ACTIVE = "_looping"
 
@@ -50,7 +50,6 @@ def iterate(
     rows are still looping after ``max_rounds`` rounds rather than returning
     a partial result.
     """
-    checkpoint_root(df.sparkSession)
     current = df.withColumn("rounds", F.lit(0)).withColumn(ACTIVE, F.lit(True))
     done: list[DataFrame] = []
     rounds = 0
@@ -58,7 +57,7 @@ def iterate(
         for _ in range(rounds_per_pass):
             current = _round(current, value, step, loop_while)
         rounds += rounds_per_pass
-        current = current.checkpoint(eager=True)
+        current = checkpointed(current)
         done.append(current.where(~F.col(ACTIVE)).drop(ACTIVE))
         current = current.where(F.col(ACTIVE))
         if current.isEmpty():

@@ -17,6 +17,7 @@ from tideline.functions.time import (
     utc_date_of_seconds,
 )
 from tideline.operators.windows import iso_week_start, month_start
+from tideline.session import checkpointed, job_folder
 from tideline.sources.tables import read_table
 
 # The four behaviour values a valid record may hold, exactly as written.
@@ -81,7 +82,7 @@ def write_validated(classified: DataFrame, valid_path: str, quarantine_path: str
     The classified rows are checkpointed once so that both writes read the
     source a single time.
     """
-    staged = classified.checkpoint(eager=True)
+    staged = checkpointed(classified)
     staged.where(F.col("status") == "valid").drop("status", "reason").write.mode(
         "overwrite"
     ).parquet(valid_path)
@@ -323,7 +324,6 @@ def behavior_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The CSV files go to a new folder under the session's checkpoint root.
     """
-    from tideline.session import job_folder
     from tideline.sources.tables import read_csv_table, write_csv_table
 
     folder = job_folder(spark, "behavior-csv")

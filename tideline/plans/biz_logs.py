@@ -83,6 +83,12 @@ def gate_by_config(logs: DataFrame, config: DataFrame) -> DataFrame:
     return joined.withColumn("outcome", F.when(passes, "pass").otherwise("reject"))
 
 
+def write_gated(gated: DataFrame, path: str) -> None:
+    """Write passed and rejected records in one pass, as ``outcome=pass`` and
+    ``outcome=reject`` folders of one table."""
+    gated.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
 def config_gated_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each log record's config in force and whether it passes the gate."""
     gated = gate_by_config(

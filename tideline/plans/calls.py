@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import MINUTE_MS, floor_to
 from tideline.operators.asof import asof_lookup
+from tideline.session import checkpointed
 from tideline.sources.tables import read_table, spread_for_cpu
 
 # JSON field types as the variant reports them.
@@ -119,7 +120,7 @@ def decode_rejects(records: DataFrame) -> DataFrame:
 
 def write_decoded(records: DataFrame, decoded_path: str, rejects_path: str) -> None:
     """Write decoded calls and the reject table; records are decoded once."""
-    staged = decode_calls(records).checkpoint(eager=True)
+    staged = checkpointed(decode_calls(records))
     staged.where(F.col("error").isNull()).select(
         *RECORD_COLUMNS, "key_text", *CALL_COLUMNS
     ).write.mode("overwrite").parquet(decoded_path)

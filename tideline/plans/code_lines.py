@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.text import non_word_pieces
 from tideline.functions.time import floor_to
 from tideline.operators.watermark import is_dropped, watermark_before
+from tideline.session import checkpointed
 from tideline.sources.tables import read_table
 
 WINDOW_MS = 3000
@@ -57,7 +58,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def write_parsed(lines: DataFrame, events_path: str, rejects_path: str) -> None:
     """Write parsed events and rejected lines; the lines are parsed once."""
-    staged = parsed_lines(lines).checkpoint(eager=True)
+    staged = checkpointed(parsed_lines(lines))
     second = floor_to(F.col("time_ms"), 1000)
     staged.where(F.col("time_ms").isNotNull()).select(
         "seq", "code", "time_ms", to_timestamp_ms(second).alias("event_second")

@@ -70,3 +70,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Jobs use it where one computed table feeds several writes, so the
+    source is read once and a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
