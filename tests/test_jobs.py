@@ -341,3 +341,32 @@ def test_dynamic_rule_metrics_against_a_replay(spark, data_dir, table_set):
             assert got[key][1] is None
         else:
             assert got[key][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
+def test_failed_index_actions_are_rerouted_and_other_failures_stop(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    actions = spark.read.parquet(f"{folder}/doc_actions.parquet")
+    plain = documents.ndjson_writer(str(tmp_path / "bulk"))
+
+    def strict(group):
+        # a store that rejects index actions into the "catalog" index
+        name = plain(group)
+        return name, {int(q) for q, op, ix in zip(group["seq"], group["op"], group["index_name"])
+                      if op == "index" and ix == "catalog"}
+
+    status = documents.bulk_write(actions, strict, max_actions=50).cache()
+    failed = status.where(F.col("status") == "failed").count()
+    assert failed > 0
+    documents.check_failures(status)
+    again = documents.reroute_failed(actions, status)
+    assert again.count() == failed
+    assert again.where(F.col("index_name") != "docs-main").count() == 0
+    resent = documents.bulk_write(again, strict, max_actions=50)
+    assert resent.where(F.col("status") != "ok").count() == 0
+
+    def no_updates(group):
+        # a store that rejects every update
+        return plain(group), {int(q) for q, op in zip(group["seq"], group["op"]) if op == "update"}
+
+    with pytest.raises(RuntimeError):
+        documents.check_failures(documents.bulk_write(actions, no_updates, max_actions=50))

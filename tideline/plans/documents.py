@@ -246,6 +246,7 @@ def message_doc_indexing(spark: SparkSession, base_dir: str) -> DataFrame:
 BULK_RESULT = T.StructType(
     [
         T.StructField("seq", T.LongType()),
+        T.StructField("op", T.StringType()),
         T.StructField("batch", T.StringType()),
         T.StructField("attempts", T.IntegerType()),
         T.StructField("status", T.StringType()),
@@ -293,9 +294,11 @@ def bulk_write(
 
     Runs on the executors with ``mapInPandas``: each task sorts its actions
     by ``seq``, cuts them into groups and calls ``writer(group)``, retrying a
-    failing group up to ``max_retries`` times with exponential backoff. The
-    result has one status row per action (``ok`` or ``failed``); a task that
-    is lost is rerun by Spark and rewrites the same groups.
+    group that raises ``OSError`` up to ``max_retries`` times with
+    exponential backoff. ``writer`` returns the request's name, or the name
+    and the set of ``seq`` of actions the store rejected. The result has one
+    status row per action (``ok`` or ``failed``); a task that is lost is
+    rerun by Spark and rewrites the same groups.
     """
     if max_actions <= 0:
         raise ValueError("max_actions must be positive")
@@ -307,19 +310,24 @@ def bulk_write(
             pdf = pdf.sort_values("seq")
             for start in range(0, len(pdf), max_actions):
                 group = pdf.iloc[start : start + max_actions]
-                attempts, status, name = 0, "failed", ""
+                attempts, name, rejected = 0, "", None
                 while attempts <= max_retries:
                     attempts += 1
                     try:
-                        name = writer(group)
-                        status = "ok"
+                        answer = writer(group)
+                        name, rejected = answer if isinstance(answer, tuple) else (answer, set())
                         break
                     except OSError:
                         if backoff_s:
                             time.sleep(backoff_s * (2 ** (attempts - 1)))
+                if rejected is None:
+                    status = ["failed"] * len(group)
+                else:
+                    status = ["failed" if q in rejected else "ok" for q in group["seq"]]
                 yield pd.DataFrame(
                     {
                         "seq": group["seq"].astype("int64"),
+                        "op": group["op"],
                         "batch": name,
                         "attempts": attempts,
                         "status": status,
@@ -329,6 +337,36 @@ def bulk_write(
     return staged.mapInPandas(send, BULK_RESULT)
 
 
+def reroute_failed(actions: DataFrame, status: DataFrame) -> DataFrame:
+    """Failed index actions rewritten for the fallback index, ready to resend.
+
+    The document keeps its id; its whole body becomes the JSON text of one
+    ``data`` field.
+    """
+    failed = status.where((F.col("status") == "failed") & (F.col("op") == "index")).select("seq")
+    staged = actions.where(has_id()).select(
+        "seq", "ts_ms", normalized_op().alias("op"), *DOC_KEY, "body"
+    )
+    again = staged.join(failed, "seq")
+    return again.select(
+        "seq",
+        "ts_ms",
+        "op",
+        F.lit(FALLBACK_INDEX).alias("index_name"),
+        "doc_type",
+        "doc_id",
+        F.create_map(F.lit("data"), F.to_json(F.coalesce("body", empty_body()))).alias("body"),
+    )
+
+
+def check_failures(status: DataFrame) -> None:
+    """Stop with an error if any action other than an index action failed."""
+    fatal = status.where((F.col("status") == "failed") & (F.col("op") != "index"))
+    if not fatal.isEmpty():
+        first = fatal.orderBy("seq").first()
+        raise RuntimeError(f"{first['op']} action {first['seq']} failed and cannot be rerouted")
+
+
 def doc_bulk_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk-write the document action log as NDJSON requests; status per action.
 
