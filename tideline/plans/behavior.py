@@ -50,6 +50,7 @@ def dedup_events(df: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour events without redeliveries: the first delivery of each."""
     return dedup_events(_behavior(spark, base_dir))
 
 
@@ -236,6 +237,7 @@ def encode_behavior_records(df: DataFrame) -> DataFrame:
 
 
 def behavior_record_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid behaviour rows as keyed JSON message records with a topic per behaviour."""
     return encode_behavior_records(_behavior(spark, base_dir))
 
 

@@ -56,6 +56,7 @@ def route_by_biz_id(df: DataFrame) -> DataFrame:
 
 
 def biz_id_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each log record's route: the side output for business id 1, else main."""
     return route_by_biz_id(_logs(spark, base_dir)).select("seq", "route")
 
 
