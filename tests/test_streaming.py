@@ -203,3 +203,26 @@ def test_running_word_count_stream_equals_the_table_replay(spark, data_dir, tmp_
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in words.running_word_count(spark, folder).collect())
     assert got == want
+
+
+def test_rows_held_until_the_deadline_are_emitted_once(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = spark.read.parquet(os.path.join(folder, "behavior_log.parquet")).where(
+        F.col("ts_s").between(946684800, 4102444799)
+    )
+    closing = spark.createDataFrame(
+        [(-1, -1, 0, None, "pv", 4102444000)],
+        "seq long, user_id long, item_id long, category_id int, behavior string, ts_s long",
+    )
+    source = str(tmp_path / "src")
+    _stage(rows, source + "/a", files=4, order="ts_s")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "behavior_log", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.emit_at_deadline(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("user_id") >= 0)
+    hour = F.col("ts_s") * 1000 - F.pmod(F.col("ts_s") * 1000, F.lit(3600000))
+    want = rows.groupBy("user_id", hour.alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views")
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

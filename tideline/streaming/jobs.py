@@ -462,3 +462,52 @@ def run_running_word_count(lines: DataFrame, out_path: str, checkpoint: str) ->
         .option("path", out_path)
     )
     return run_available(writer)
+
+
+# --- holding rows until a deadline ---------------------------------------------
+
+HELD_SCHEMA = "user_id long, hour_start_ms long, events long, views long"
+
+
+def emit_at_deadline(behavior: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
+    """Per user and hour, hold the hour's behaviour until the watermark passes
+    the hour's end, then emit its totals once and clear the state.
+
+    Keyed state with an event-time timer (``applyInPandasWithState``): each
+    group keeps two counters, and its timer is the end of its hour, so the
+    state is cleared exactly when the result is emitted.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ts = F.col("ts_s")
+    kept = behavior.where(ts.isNotNull() & (ts >= 946684800) & (ts < 4102444800))
+    timed = (
+        kept.withColumn("event_time", F.timestamp_seconds("ts_s"))
+        .withColumn("hour_start_ms", F.col("ts_s") * 1000 - F.pmod(F.col("ts_s") * 1000, F.lit(hour_ms)))
+        .withWatermark("event_time", "0 seconds")
+    )
+
+    def hold(key, batches, state):
+        user_id, hour_start = key
+        if state.hasTimedOut:
+            events, views = state.get
+            state.remove()
+            yield pd.DataFrame(
+                {"user_id": [user_id], "hour_start_ms": [hour_start], "events": [events], "views": [views]}
+            )
+            return
+        events, views = state.get if state.exists else (0, 0)
+        for pdf in batches:
+            events += len(pdf)
+            views += int((pdf["behavior"] == "pv").sum())
+        state.update((events, views))
+        state.setTimeoutTimestamp(int(hour_start) + hour_ms)
+
+    return timed.groupBy("user_id", "hour_start_ms").applyInPandasWithState(
+        hold,
+        outputStructType=HELD_SCHEMA,
+        stateStructType="events long, views long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
