@@ -226,3 +226,29 @@ def test_rows_held_until_the_deadline_are_emitted_once(spark, data_dir, tmp_path
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_failure_alert_stream_equals_the_batch_alerts_on_ordered_input(spark, data_dir, tmp_path):
+    from tideline.plans import calls
+
+    folder = os.path.join(data_dir, "sf0.01")
+    records = spark.read.parquet(os.path.join(folder, "call_records.parquet"))
+    decoded = calls.decode_calls(records, calls.ALERT_FIELDS).where(F.col("error").isNull())
+    ordered = decoded.select(*records.columns, "ts_ms")
+    # one made-up call far in the future closes the last windows
+    closing = spark.createDataFrame(
+        [("svc.calls", 0, -1, None,
+          bytearray(b'{"call_id":0,"service":"s","interface":"/close","ts_ms":4102444000000,"status":200}'),
+          None, 4102444000000)],
+        "topic string, partition int, offset long, key binary, value binary, ts timestamp, ts_ms long",
+    )
+    source = str(tmp_path / "src")
+    _stage(ordered, source + "/a", files=4, order="ts_ms")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "call_records", files_per_trigger=1, pattern="part-*")
+    alerts = jobs.failure_alert_stream(calls.calls(stream, calls.ALERT_FIELDS))
+    jobs.run_to_parquet(alerts, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out"))
+    want = calls.failure_rate_alert(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
