@@ -252,3 +252,26 @@ def test_failure_alert_stream_equals_the_batch_alerts_on_ordered_input(spark, da
     got = spark.read.parquet(str(tmp_path / "out"))
     want = calls.failure_rate_alert(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_scoring_stream_uses_the_written_window_models(spark, data_dir, tmp_path):
+    from tideline.plans import models
+
+    folder = os.path.join(data_dir, "sf0.01")
+    samples = spark.read.parquet(os.path.join(folder, "model_samples.parquet"))
+    fitted_path = str(tmp_path / "models")
+    models.window_model_fit(spark, folder).write.parquet(fitted_path)
+    fallback = models.batch_model(models.training_rows(samples))
+    source = str(tmp_path / "src")
+    _stage(samples, source, files=3, order="ts_ms")
+    _in_name_order(source)
+    stream = jobs.table_stream(spark, source, "model_samples", files_per_trigger=1, pattern="part-*")
+    jobs.run_scoring(stream, fitted_path, fallback, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).drop("batch")
+    want = models.latest_model_score(spark, folder)
+    g = {r.seq: (r.prediction, r.model_window_end_ms) for r in got.collect()}
+    w = {r.seq: (r.prediction, r.model_window_end_ms) for r in want.collect()}
+    assert set(g) == set(w)
+    for seq, (prediction, end) in w.items():
+        assert g[seq][1] == end
+        assert g[seq][0] == pytest.approx(prediction, rel=1e-9, abs=1e-9)

@@ -511,3 +511,27 @@ def emit_at_deadline(behavior: DataFrame, hour_ms: int = 3_600_000) -> DataFrame
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def run_scoring(
+    samples: DataFrame,
+    models_path: str,
+    fallback: tuple,
+    out_path: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Score each micro-batch of samples with the window models written so far.
+
+    The model table is read afresh for every batch, so a batch sees every
+    window that closed before it ran; ``fallback`` (slope, intercept) scores
+    rows before any window model. Each batch is written to its own folder
+    with overwrite, so a replayed batch changes nothing.
+    """
+    from tideline.plans.models import score
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        models = batch.sparkSession.read.parquet(models_path)
+        score(batch, models, fallback).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    writer = samples.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
+    return run_available(writer)
