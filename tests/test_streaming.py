@@ -275,3 +275,16 @@ def test_scoring_stream_uses_the_written_window_models(spark, data_dir, tmp_path
     for seq, (prediction, end) in w.items():
         assert g[seq][1] == end
         assert g[seq][0] == pytest.approx(prediction, rel=1e-9, abs=1e-9)
+
+
+def test_sql_word_totals_stream_equals_the_table_totals(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
+    source = str(tmp_path / "src")
+    _stage(lines, source, files=3, order="line_id")
+    _in_name_order(source)
+    stream = jobs.table_stream(spark, source, "text_lines", files_per_trigger=1, pattern="part-*")
+    jobs.run_sql_word_totals(stream, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = {r.word: r.total for r in jobs.latest_snapshot(spark, str(tmp_path / "out")).collect()}
+    want = {r.word: r.total for r in words.sql_word_totals(spark, folder).collect()}
+    assert got == want

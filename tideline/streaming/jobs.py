@@ -535,3 +535,23 @@ def run_scoring(
 
     writer = samples.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
     return run_available(writer)
+
+
+def run_sql_word_totals(lines: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """The SQL word totals over a line stream, kept updating per word.
+
+    The stream's single-space words are registered as a SQL view and the
+    same statement as for tables runs over it in update mode; each batch's
+    changed totals are upserted into the next snapshot version.
+    """
+    from tideline.plans.words import WORD_TOTALS_SQL, space_words
+
+    spark = lines.sparkSession
+    space_words(lines).createOrReplaceTempView("line_words_stream")
+    totals = spark.sql(WORD_TOTALS_SQL.format(view="line_words_stream"))
+    writer = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(snapshot_writer(out_root, upsert_by_key(["word"])))
+    )
+    return run_available(writer)
