@@ -288,3 +288,18 @@ def test_sql_word_totals_stream_equals_the_table_totals(spark, data_dir, tmp_pat
     got = {r.word: r.total for r in jobs.latest_snapshot(spark, str(tmp_path / "out")).collect()}
     want = {r.word: r.total for r in words.sql_word_totals(spark, folder).collect()}
     assert got == want
+
+
+def test_window_word_count_stream_equals_the_table_counts(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    lines = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
+    closing = spark.createDataFrame([(-1, 4102444000000, "end")], "line_id long, arrival_ms long, line string")
+    source = str(tmp_path / "src")
+    _stage(lines, source + "/a", files=3, order="arrival_ms")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "text_lines", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.window_word_count_stream(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("window_start_ms") < 4102444000000)
+    want = words.window_word_count(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -555,3 +555,26 @@ def run_sql_word_totals(lines: DataFrame, out_root: str, checkpoint: str) -> Str
         .foreachBatch(snapshot_writer(out_root, upsert_by_key(["word"])))
     )
     return run_available(writer)
+
+
+def window_word_count_stream(lines: DataFrame, clock: str = "arrival") -> DataFrame:
+    """Word counts per 5-second window of a line stream, split at single white space.
+
+    ``clock="arrival"`` windows by the stored arrival time (a watermark with
+    no delay closes each window); ``clock="wall"`` windows by the wall clock
+    of the micro-batch that reads the line, the live processing-time form.
+    """
+    from tideline.functions.text import whitespace_pieces
+
+    if clock == "wall":
+        timed = lines.withColumn("at", F.current_timestamp())
+    else:
+        timed = lines.withColumn("at", F.timestamp_millis("arrival_ms"))
+    timed = timed.withWatermark("at", "0 seconds")
+    words = timed.where(F.col("line").isNotNull()).select(
+        "at", F.explode(whitespace_pieces(F.col("line"))).alias("word")
+    )
+    counts = words.groupBy(F.window("at", "5 seconds"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        F.unix_millis(F.col("window.start")).alias("window_start_ms"), "word", "count"
+    )
