@@ -303,3 +303,29 @@ def test_window_word_count_stream_equals_the_table_counts(spark, data_dir, tmp_p
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("window_start_ms") < 4102444000000)
     want = words.window_word_count(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_out_of_order_summary_stream_equals_the_table_summary_on_ordered_input(spark, data_dir, tmp_path):
+    from pyspark.sql import Window
+
+    from tideline.plans import code_lines
+
+    folder = os.path.join(data_dir, "sf0.01")
+    lines = spark.read.parquet(os.path.join(folder, "code_lines.parquet"))
+    parsed = code_lines.parsed_lines(lines).where(F.col("time_ms").between(946684800000, 4102444799999))
+    # renumber the lines in event-time order, so arrival order and time agree
+    ordered = parsed.select(
+        F.row_number().over(Window.orderBy("time_ms", "seq")).cast("long").alias("seq"), "line", "time_ms"
+    )
+    table = str(tmp_path / "table")
+    ordered.select("seq", "line").write.parquet(f"{table}/code_lines.parquet")
+    closing = spark.createDataFrame([(-1, "zzz,4102444000000", 4102444000000)], "seq long, line string, time_ms long")
+    source = str(tmp_path / "src")
+    _stage(ordered, source + "/a", files=3, order="seq")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "code_lines", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.out_of_order_summary_stream(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("code") != "zzz")
+    want = code_lines.out_of_order_summary(spark, table)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -578,3 +578,33 @@ def window_word_count_stream(lines: DataFrame, clock: str = "arrival") -> DataFr
     return counts.select(
         F.unix_millis(F.col("window.start")).alias("window_start_ms"), "word", "count"
     )
+
+
+def out_of_order_summary_stream(code_lines: DataFrame) -> DataFrame:
+    """Per code, 3-second window summaries of raw lines, tolerating 10 s of disorder.
+
+    Lines are parsed as on tables; the watermark trails the largest event
+    time by 10 seconds and a window is appended once it passes the end.
+    """
+    from tideline.functions.time import floor_to
+    from tideline.plans.code_lines import parsed_lines
+
+    events = parsed_lines(code_lines).where(F.col("time_ms").isNotNull())
+    timed = events.withColumn("event_time", F.timestamp_millis(floor_to(F.col("time_ms"), 1000)))
+    counts = (
+        timed.withWatermark("event_time", "10 seconds")
+        .groupBy("code", F.window("event_time", "3 seconds"))
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+    return counts.select(
+        "code",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "event_count",
+        "first_time",
+        "last_time",
+    )
