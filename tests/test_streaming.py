@@ -329,3 +329,31 @@ def test_out_of_order_summary_stream_equals_the_table_summary_on_ordered_input(s
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("code") != "zzz")
     want = code_lines.out_of_order_summary(spark, table)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_row_drop_stream_equals_the_table_counts_on_ordered_input(spark, data_dir, tmp_path):
+    from pyspark.sql import Window
+
+    from tideline.plans import lateness
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = spark.read.parquet(os.path.join(folder, "behavior_log.parquet")).where(
+        F.col("ts_s").between(946684800, 4102444799)
+    )
+    # renumber the rows in event-time order, so arrival order and time agree
+    ordered = rows.withColumn("seq", F.row_number().over(Window.orderBy("ts_s", "seq")).cast("long"))
+    table = str(tmp_path / "table")
+    ordered.write.parquet(f"{table}/behavior_log.parquet")
+    closing = spark.createDataFrame(
+        [(-1, 0, 0, None, "pv", 4102444000)],
+        "seq long, user_id long, item_id long, category_id int, behavior string, ts_s long",
+    )
+    source = str(tmp_path / "src")
+    _stage(ordered, source + "/a", files=3, order="seq")
+    closing.write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "behavior_log", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.late_row_drop_stream(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("window_start") < F.lit("2100-01-01").cast("timestamp"))
+    want = lateness.late_row_drop(spark, table)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

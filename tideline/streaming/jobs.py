@@ -608,3 +608,23 @@ def out_of_order_summary_stream(code_lines: DataFrame) -> DataFrame:
         "first_time",
         "last_time",
     )
+
+
+def late_row_drop_stream(behavior: DataFrame) -> DataFrame:
+    """Views per category and 10-minute window on a stream, late rows dropped.
+
+    The watermark trails the largest event time by 60 seconds; a window is
+    appended once the watermark passes its end, and views for a closed
+    window are dropped.
+    """
+    ts = F.col("ts_s")
+    kept = behavior.where(ts.isNotNull() & (ts >= 946684800) & (ts < 4102444800))
+    timed = kept.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark(
+        "event_time", "60 seconds"
+    )
+    counts = (
+        timed.where(F.col("behavior") == "pv")
+        .groupBy("category_id", F.window("event_time", "10 minutes"))
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    return counts.select("category_id", F.col("window.start").alias("window_start"), "views")
