@@ -357,3 +357,19 @@ def test_late_row_drop_stream_equals_the_table_counts_on_ordered_input(spark, da
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("window_start") < F.lit("2100-01-01").cast("timestamp"))
     want = lateness.late_row_drop(spark, table)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_late_views_are_returned_as_a_side_output(spark, tmp_path):
+    base = 1741000000 - 1741000000 % 600
+    schema = "seq long, user_id long, item_id long, category_id int, behavior string, ts_s long"
+    first = spark.createDataFrame([(1, 1, 1, 7, "pv", base + 5000), (2, 1, 1, 7, "pv", base + 6000)], schema)
+    # the second batch brings one view whose window ended long before the watermark
+    second = spark.createDataFrame([(3, 1, 1, 7, "pv", base + 10), (4, 1, 1, 7, "pv", base + 6100)], schema)
+    source = str(tmp_path / "src")
+    first.coalesce(1).write.parquet(source + "/a")
+    second.coalesce(1).write.parquet(source + "/b")
+    _in_name_order(source + "/a", source + "/b")
+    stream = jobs.table_stream(spark, source + "/*", "behavior_log", files_per_trigger=1, pattern="part-*")
+    jobs.run_to_parquet(jobs.late_view_side_output(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = [(r.seq, int(r.window_start.timestamp()), r.wm_before_s) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert got == [(3, base, base + 6000 - 60)]

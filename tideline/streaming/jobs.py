@@ -628,3 +628,52 @@ def late_row_drop_stream(behavior: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("views"))
     )
     return counts.select("category_id", F.col("window.start").alias("window_start"), "views")
+
+
+LATE_VIEWS_SCHEMA = "seq long, window_start timestamp, wm_before_s long"
+
+
+def late_view_side_output(behavior: DataFrame, window_s: int = 600) -> DataFrame:
+    """Views that arrive after the watermark passed their 10-minute window.
+
+    A windowed aggregate drops such rows silently; this keyed function sees
+    every row together with the current watermark (``applyInPandasWithState``
+    without timeouts keeps late rows) and returns the late ones, so they can
+    be written as their own output.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ts = F.col("ts_s")
+    kept = behavior.where(ts.isNotNull() & (ts >= 946684800) & (ts < 4102444800))
+    timed = kept.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark(
+        "event_time", "60 seconds"
+    )
+    views = timed.where(F.col("behavior") == "pv").select("seq", "category_id", "ts_s", "event_time")
+
+    def tag(key, batches, state):
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_s = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
+        for pdf in batches:
+            if wm_s is None:
+                continue
+            start = pdf["ts_s"] - pdf["ts_s"] % window_s
+            late = pdf[start + window_s <= wm_s]
+            if len(late):
+                yield pd.DataFrame(
+                    {
+                        "seq": late["seq"].astype("int64"),
+                        "window_start": pd.to_datetime(
+                            (late["ts_s"] - late["ts_s"] % window_s), unit="s", utc=True
+                        ),
+                        "wm_before_s": wm_s,
+                    }
+                )
+
+    return views.groupBy("category_id").applyInPandasWithState(
+        tag,
+        outputStructType=LATE_VIEWS_SCHEMA,
+        stateStructType="unused long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
