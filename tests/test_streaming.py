@@ -373,3 +373,24 @@ def test_late_views_are_returned_as_a_side_output(spark, tmp_path):
     jobs.run_to_parquet(jobs.late_view_side_output(stream), str(tmp_path / "out"), str(tmp_path / "cp"))
     got = [(r.seq, int(r.window_start.timestamp()), r.wm_before_s) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert got == [(3, base, base + 6000 - 60)]
+
+
+def test_rule_metrics_stream_equals_the_table_metrics(spark, data_dir, tmp_path):
+    from tideline.plans import calls
+
+    folder = os.path.join(data_dir, "odd")
+    records = spark.read.parquet(os.path.join(folder, "call_records.parquet"))
+    rules = spark.read.parquet(os.path.join(folder, "metric_rules.parquet"))
+    source = str(tmp_path / "src")
+    _stage(records, source, files=3, order="offset")
+    _in_name_order(source)
+    stream = jobs.table_stream(spark, source, "call_records", files_per_trigger=1, pattern="part-*")
+    jobs.run_rule_metrics(calls.calls(stream), rules, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = calls.finish_rule_metrics(jobs.latest_snapshot(spark, str(tmp_path / "out")))
+    want = calls.dynamic_rule_metrics(spark, folder)
+    g = {tuple(r)[:4]: (r.calls, r.value) for r in got.collect()}
+    w = {tuple(r)[:4]: (r.calls, r.value) for r in want.collect()}
+    assert set(g) == set(w)
+    for key, (n, value) in w.items():
+        assert g[key][0] == n
+        assert (g[key][1] is None and value is None) or g[key][1] == pytest.approx(value, rel=1e-9)

@@ -335,6 +335,9 @@ def applicable_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+RULE_KEYS = ["rule_name", "metric", "period_min", "bucket_start_ms"]
+
+
 def rule_metrics(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, metric, period and bucket: calls and the metric value.
 
@@ -344,6 +347,15 @@ def rule_metrics(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
     percentile comes from per-latency counts and a running sum within each
     bucket, whose size is the number of distinct latencies, not of calls.
     """
+    return finish_rule_metrics(rule_partials(calls_df, rules))
+
+
+def rule_partials(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Mergeable partial counts per rule, metric, period, bucket, latency and success.
+
+    Partials of separate batches of calls add up to the partials of all of
+    them, so a stream can keep them as its state.
+    """
     segments = rule_segments(rules)
     with_seg = _segment_of(
         calls_df.select("service", "interface", "ts_ms", "status", "latency_ms"), segments
@@ -378,7 +390,20 @@ def rule_metrics(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
     tagged = tagged.withColumn(
         "bucket_start_ms", minute_ms - F.pmod(minute_ms, F.col("period_min") * F.lit(MINUTE_MS))
     ).drop("_minute_ms")
-    keys = ["rule_name", "metric", "period_min", "bucket_start_ms"]
+    return tagged.groupBy(*RULE_KEYS, "latency_ms", "ok").agg(F.sum("n").alias("n"))
+
+
+def merge_rule_partials(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
+    """Add new partial counts to earlier ones."""
+    if previous is None:
+        return partials
+    both = previous.unionByName(partials)
+    return both.groupBy(*RULE_KEYS, "latency_ms", "ok").agg(F.sum("n").alias("n"))
+
+
+def finish_rule_metrics(tagged: DataFrame) -> DataFrame:
+    """Metric values from partial counts."""
+    keys = RULE_KEYS
     has_latency = F.col("latency_ms").isNotNull()
     summary = tagged.groupBy(*keys).agg(
         F.sum("n").alias("calls"),

@@ -677,3 +677,24 @@ def late_view_side_output(behavior: DataFrame, window_s: int = 600) -> DataFrame
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def run_rule_metrics(
+    calls: DataFrame, rules: DataFrame, out_root: str, checkpoint: str
+) -> StreamingQuery:
+    """Keep rule-driven call metrics up to date on a stream of decoded calls.
+
+    Every micro-batch reads the rule table afresh, so rule changes apply to
+    the calls of later batches, reduces its calls to mergeable partial counts
+    and adds them to the previous snapshot; ``finish_rule_metrics`` of the
+    latest snapshot gives the metric values.
+    """
+    from tideline.plans.calls import merge_rule_partials, rule_partials
+
+    snapshot = snapshot_writer(out_root, merge_rule_partials)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        snapshot(rule_partials(batch, rules), batch_id)
+
+    writer = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return run_available(writer)
