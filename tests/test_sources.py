@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,23 @@ def test_records_are_written_per_topic(spark, tmp_path):
         "behavior.buy": ("8", {"seq": 2, "user_id": 8, "item_id": 80, "category_id": 3, "behavior": "buy", "ts_s": 6}),
     }
     assert back.where(F.col("topic") == "behavior.PV").count() == 0
+
+
+def test_single_file_scans_are_spread_over_the_cores_only_when_needed(spark, data_dir):
+    from tideline.sources.tables import read_table, spread_for_cpu
+
+    records = read_table(spark, os.path.join(data_dir, "sf0.001"), "call_records")
+    spread = spread_for_cpu(records)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() >= min(cores, records.rdd.getNumPartitions() * cores)
+    assert spread.count() == records.count()
+    wide = records.repartition(cores * 2)
+    assert spread_for_cpu(wide) is wide
+
+
+def test_tables_are_read_with_their_declared_schema(spark, data_dir):
+    from tideline.sources.tables import SCHEMAS, read_table
+
+    for name in ["behavior_log", "biz_logs", "call_records", "doc_actions"]:
+        df = read_table(spark, os.path.join(data_dir, "sf0.001"), name)
+        assert df.schema == SCHEMAS[name]
