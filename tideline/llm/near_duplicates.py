@@ -9,7 +9,7 @@ each step only nodes where longer prefixes part can bring new pairs together.
 Every link found says how likely it was to be found at the present length, so the
 links together tell how many there should be. The search ends once the share found
 reaches the target recall, at the latest at the length ``SHORTEST``, which finds
-99.4 % of links at the lowest similarity that counts.
+99.9 % of links at the lowest similarity that counts.
 
 Pairs that meet are compared in full, by all of their shingles. A node with many
 members is cut into blocks, and each pair of blocks is a task. Pairs never leave
@@ -32,7 +32,7 @@ from tideline.llm.tables import read, stored, whole_text
 
 SHINGLE = 5
 TREES = 10
-LONGEST, SHORTEST = 6, 4
+LONGEST, SHORTEST = 6, 3
 BLOCK = 256
 #: Columns of the shingle matrix that are multiplied at once.
 STRIPE = 4096
@@ -158,7 +158,7 @@ def chance_found(similarity: np.ndarray | float, length: int) -> np.ndarray | fl
     return 1 - (1 - similarity**length) ** TREES
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.998) -> DataFrame:
     """Groups of documents that are connected by links of at least ``similarity``.
 
     Returns one row per row of ``docs`` (doc_id, text): doc_id, class_id (the
