@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from tideline.llm.tables import SPACES, read, whole_text
 from tideline.session import job_folder
 
+# State is on disk; small stores neither reserve disk space nor hold much memory.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -54,7 +56,7 @@ def first_seen(spark: SparkSession, arrivals: str, state: str, batch_bytes: int
             .option("maxBytesPerTrigger", batch_bytes)
             .parquet(arrivals)
             .groupBy("digest")
-            .agg(F.min(F.struct("doc_id", "file")).alias("first"), F.count("*").alias("copies"))
+            .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "file"))).alias("first"), F.count("*").alias("copies"))
             .writeStream.outputMode("update")
             .format("noop")
             .option("checkpointLocation", state)
@@ -79,7 +81,8 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     smallest doc_id of its group), group_size, kept and digest.
 
     A null text counts as empty, and empty texts are copies of each other. Rows
-    that repeat both doc_id and text are all marked as kept. Other columns are
+    that repeat both doc_id and text are all marked as kept. A row without a
+    doc_id never stands for others. Other columns are
     not read. No rows in, no rows out.
     """
     spark = docs.sparkSession

@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.components import components
-from tideline.llm.symbols import SPACE, mixed, run_hashes, slices, stretch_hashes, words
+from tideline.llm.symbols import SPACE, mixed, run_hashes, slices, stretch_hashes, task_rows, words
 from tideline.llm.tables import read, stored, whole_text
 
 SHINGLE = 5
 TREES = 10
 LONGEST, SHORTEST = 6, 3
-BLOCK = 256
+BLOCK = 512
 #: Columns of the shingle matrix that are multiplied at once.
 STRIPE = 4096
 _LABEL_BYTES = 4 * LONGEST
@@ -81,22 +81,6 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each task; rows come sorted by task and may span batches."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        task = batch["task"].to_numpy()
-        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
-        for first, last in zip(cuts, cuts[1:]):
-            if held and last > first and held[0]["task"][0].as_py() != task[first]:
-                yield pa.concat_batches(held)
-                held = []
-            if last > first:
-                held.append(batch.slice(first, last - first))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _prefixes(labels: pa.Array, length: int) -> np.ndarray:
     """One number per row and tree for the first ``length`` values of the label."""
     values = np.frombuffer(b"".join(labels.to_pylist()), dtype=">u4").reshape(-1, TREES, LONGEST)
@@ -255,13 +239,13 @@ def _links_at(near: DataFrame, tries, length: int, before: int | None, similarit
     )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _tasks(batches):
+        for rows in task_rows(batches):
             kept = _new_pairs(rows, length, before).any(axis=1)
             if kept.any():
                 yield rows.select(["task", "tree", "side", "rep_id"]).filter(pa.array(kept))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _tasks(batches):
+        for rows in task_rows(batches):
             rows = rows.sort_by("rep_id")
             sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()]
             alike = _similarities(sets)

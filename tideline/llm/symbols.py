@@ -15,6 +15,9 @@ import pyarrow as pa
 #: Texts are taken together up to this many bytes; a longer one comes alone.
 SLICE_BYTES = 1 << 21
 
+#: And at most so many texts, so that two bytes can number them.
+MOST_TEXTS = 1 << 16
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -40,6 +43,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+        last = min(last, first + MOST_TEXTS)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -91,3 +95,19 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` symbols, one for each start."""
     starts = np.arange(max(0, len(symbols) - length + 1))
     return stretch_hashes(symbols, starts, starts + length)
+
+
+def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of column ``task``, by which ``batches`` are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        task = batch["task"].to_numpy()
+        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+        for first, last in zip(cuts, cuts[1:]):
+            if held and last > first and held[0]["task"][0].as_py() != task[first]:
+                yield pa.concat_batches(held)
+                held = []
+            if last > first:
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.concat_batches(held)
