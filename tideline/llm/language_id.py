@@ -34,7 +34,7 @@ UNKNOWN = 1e-7
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Words whose scores a task keeps for the texts to come.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -60,23 +60,19 @@ def words_of(text: str) -> list[str]:
 class PieceLattice:
     """The pieces found in a set of words, and sums over all segmentations.
 
-    The pieces form a tree in an array: ``child[node, letter]`` is the next node,
-    0 if no piece goes on that way, and ``piece[node]`` the piece that ends there.
+    The pieces form a tree. ``steps`` has node and letter of each step in one
+    number, in order, ``child`` where it leads, and ``piece`` what ends at a node.
     """
 
     def __init__(self, pieces: list[str]):
-        letters = sorted(set("".join(pieces)))
-        self.letter = np.zeros(0x110000, dtype=np.uint16)
-        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         nodes: dict[str, int] = {"": 0}
         for piece in pieces:
             for end in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:end], len(nodes))
-        self.child = np.zeros((len(nodes), len(letters) + 1), dtype=np.int32)
         self.piece = np.full(len(nodes), -1, dtype=np.int32)
-        for prefix, node in nodes.items():
-            if prefix:
-                self.child[nodes[prefix[:-1]], self.letter[ord(prefix[-1])]] = node
+        steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), node) for p, node in nodes.items() if p)
+        self.steps = np.array([key for key, _ in steps], dtype=np.int64)
+        self.child = np.array([node for _, node in steps], dtype=np.int64)
         for number, piece in enumerate(pieces):
             self.piece[nodes[piece]] = number
 
@@ -89,14 +85,16 @@ class PieceLattice:
         lengths = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
         width = int(lengths.max())
         codes = np.array(marked, dtype=f"<U{width}").view(np.uint32).reshape(len(marked), width)
-        letters = np.ascontiguousarray(self.letter[codes].T)
+        letters = np.ascontiguousarray(codes.T).astype(np.int64)
         found = []
         for start in range(width):
             rows = np.flatnonzero(lengths > start)
-            nodes = np.zeros(len(rows), dtype=np.int32)
+            nodes = np.zeros(len(rows), dtype=np.int64)
             here = []
             for length in range(1, min(LONGEST_PIECE, width - start) + 1):
-                nodes = self.child[nodes, letters[start + length - 1, rows]]
+                step = nodes << 21 | letters[start + length - 1, rows]
+                at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                nodes = np.where(self.steps[at] == step, self.child[at], 0)
                 if length == 1:
                     here.append((rows, 1, np.where(nodes > 0, self.piece[nodes], -1)))
                 alive = nodes > 0

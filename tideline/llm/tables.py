@@ -10,12 +10,18 @@ from tideline.session import configure, job_folder
 #: A run of the six ASCII white-space characters, and a run of anything else.
 SPACES = "[\\x20\\x09-\\x0D]+"
 WORD = "[^\\x20\\x09-\\x0D]+"
+BATCH_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a few megabytes, whatever their length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, a Parquet file or a folder of them."""
-    configure(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    limit_batches(spark)
+    return configure(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -23,6 +29,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     Later steps reread the files, so a lost executor repeats no earlier work.
     """
+    limit_batches(df.sparkSession)
     path = f"{job_folder(df.sparkSession, job)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
