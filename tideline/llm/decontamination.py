@@ -1,11 +1,11 @@
 """Find benchmark items in training documents.
 
-The items are indexed once: postings per word with BM25 weights, the largest
-weight of a word in each block of items, and in the whole index. Every passage
-of every document is a query. A word that weighs little in all items cannot lift
-a passage over the threshold, so passages are first summed over the other words
-alone; the few that may pass are bounded block by block, and only blocks whose
-bound reaches the threshold are scored. No item above the threshold is missed.
+The items are indexed once: postings per word with BM25 weights, and the largest
+weight of a word in each block of items. Every passage of every document is a
+query. Words that many items share add no more to a block than its items hold of
+them; that much is granted to every passage. The largest weights of its other words
+are summed per block, and only blocks whose bound reaches the threshold are scored.
+No item above the threshold is missed.
 
 A hit is reported when the passage holds most of the item's five-word shingles,
 of its question and of its answer. The last sentence of an item is its answer.
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from tideline.llm.symbols import LETTER, LOWER, slices, stretch_hashes, words
 from tideline.llm.tables import read, whole_text
 
-ITEMS_AT_ONCE = 5_000
-BLOCK = 32
+ITEMS_AT_ONCE = 1_000
+BLOCK = 4
+#: Words in a larger share of the items than this are granted to every passage.
+SHARED = 0.05
 K1, B = 1.2, 0.75
 SHINGLE = 5
 LAST_SENTENCE = re.compile(rb"(?<=[.!?:])[\x20\x09-\x0D]+(?=[^\x20\x09-\x0D])|\n+")
@@ -94,14 +96,22 @@ class ItemIndex:
             own[found] += weight
             self.postings.append((found, weight))
         self.postings = [(found, weight / own[found]) for found, weight in self.postings]
-        self.block_max = np.zeros((len(terms), (len(tokens) - 1) // BLOCK + 1), dtype=np.float32)
-        for term, (found, weight) in enumerate(self.postings):
-            np.maximum.at(self.block_max[term], found // BLOCK, weight.astype(np.float32))
-        self.term_max = self.block_max.max(axis=1).astype(float)
-        rising = np.argsort(self.term_max)
-        common = rising[np.cumsum(self.term_max[rising]) < threshold / 2]
-        self.telling = self.term_max.copy()
-        self.telling[common] = 0.0
+        blocks = (len(tokens) - 1) // BLOCK + 1
+        granted = np.zeros(blocks * BLOCK)
+        reached: list[dict[int, float]] = []
+        for found, weight in self.postings:
+            best: dict[int, float] = {}
+            if len(found) > max(1, SHARED * len(tokens)):
+                granted[found] += weight
+            else:
+                for item, value in zip(found.tolist(), weight.tolist()):
+                    best[item // BLOCK] = max(value, best.get(item // BLOCK, 0.0))
+            reached.append(best)
+        self.missing = threshold - granted.reshape(blocks, BLOCK).max(axis=1)
+        self.counts = np.array([len(best) for best in reached])
+        self.firsts = np.cumsum(self.counts) - self.counts
+        self.blocks = np.array([k for best in reached for k in best], dtype=np.int64)
+        self.block_max = np.array([v for best in reached for v in best.values()])
         self.slots = np.full(1 << 22, -1, dtype=np.int32)
         self.slots[self.keys >> np.uint64(42)] = np.arange(len(terms))
 
@@ -113,17 +123,23 @@ class ItemIndex:
         terms[wrong] = np.where(self.keys[at] == hashes[wrong], at, -1)
         return terms
 
-    def search(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Items that score at least the threshold for a passage's terms."""
-        terms = np.unique(terms[terms >= 0])
-        blocks = self.block_max[terms].sum(axis=0) >= self.threshold - 1e-4
-        if blocks.any():
-            scores = np.zeros(len(self.items))
-            for term in terms:
-                found, weight = self.postings[term]
-                wanted = blocks[found // BLOCK]
-                scores[found[wanted]] += weight[wanted]
-            for item in np.flatnonzero(scores >= self.threshold):
+    def bounds(self, terms: np.ndarray, part: np.ndarray, parts: int) -> np.ndarray:
+        """For each part of the texts and block, the most that its words can add."""
+        part, terms = part[terms >= 0], terms[terms >= 0]
+        counts = self.counts[terms]
+        where = np.arange(int(counts.sum())) + np.repeat(self.firsts[terms] - (np.cumsum(counts) - counts), counts)
+        cell = np.repeat(part, counts) * len(self.missing) + self.blocks[where]
+        sums = np.bincount(cell, self.block_max[where], minlength=parts * len(self.missing))
+        return sums.reshape(parts, len(self.missing))
+
+    def search(self, terms: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Items of ``blocks`` that score at least the threshold for these terms."""
+        scores = np.zeros(len(self.items))
+        for term in np.unique(terms[terms >= 0]):
+            found, weight = self.postings[term]
+            scores[found] += weight
+        for item in np.flatnonzero(scores >= self.threshold):
+            if item // BLOCK in blocks:
                 yield int(item), float(scores[item])
 
 
@@ -169,15 +185,19 @@ def _search_documents(docs: DataFrame, items: list, threshold: float, overlap: f
                 data = LOWER[data]
                 starts, ends, bounds = words(data, offsets, LETTER)
                 terms = index.terms_of(stretch_hashes(data, starts, ends))
-                weight = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, index.telling[terms], 0.0))])
                 counts = np.diff(bounds)
-                passages = np.where(counts > 0, np.maximum(1, -(-counts // step) - 1), 0)
-                row = np.repeat(np.arange(len(counts)), passages)
-                begin = bounds[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * step
+                # Parts of ``step`` words; a passage is a part and the next one of its text.
+                parts = -(-counts // step)
+                row = np.repeat(np.arange(len(counts)), parts)
+                begin = bounds[row] + (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * step
                 end = np.minimum(begin + 2 * step, bounds[row + 1])
-                for p in np.flatnonzero(weight[end] - weight[begin] >= threshold / 2 - 1e-4):
+                owner = np.repeat(np.arange(len(row)), np.minimum(begin + step, bounds[row + 1]) - begin)
+                most = index.bounds(terms, owner, len(row))
+                most[:-1] += np.where((row[1:] == row[:-1])[:, None], most[1:], 0)
+                near = most >= index.missing - 1e-6
+                for p in np.flatnonzero(near.any(axis=1)):
                     passage = None
-                    for item, score in index.search(terms[begin[p] : end[p]]):
+                    for item, score in index.search(terms[begin[p] : end[p]], np.flatnonzero(near[p])):
                         passage = passage or tokens_of(data[starts[begin[p]] : ends[end[p] - 1]].tobytes())
                         item_id, question, answer = index.items[item]
                         shares = share_found(question, passage), share_found(answer, passage)
