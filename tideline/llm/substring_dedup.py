@@ -5,7 +5,7 @@ sorted, and a scan with a stack walks the tree of intervals with a common prefix
 An interval whose suffixes are all preceded by the same byte is part of a longer
 repeat and is passed over; the others are the maximal repeats. Each is reported
 with all of its occurrences, and every occurrence but those in the repeat's first
-document is removed.
+document is removed. Texts that are equal as a whole enter the search once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.repeats import Windows, covered_ranges, removed_symbols
-from tideline.llm.tables import read, whole_text
+from tideline.llm.tables import read, stored, whole_text
 
 LENGTH = 50
 ANCHOR = 24
@@ -117,8 +117,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id are left out. Rows that repeat a doc_id count as one document's parts.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id is not null")
+    docs = docs.withColumn("digest", F.sha2("text", 256))
+    sizes = stored(docs.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text-sizes")
+    firsts = sizes.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # A whole text that an earlier document has too is one repeat with many occurrences.
+    copies = stored(
+        sizes.where(F.col("n_bytes") >= LENGTH).join(firsts, "digest").where("doc_id > first_id").drop("first_id"),
+        "whole-copies",
+    )
+    texts = docs.join(copies, ["doc_id", "digest"], "left_anti").select("doc_id", "text")
     windows = Windows(LENGTH, ANCHOR, _bytes_of, within=False)
-    return covered_ranges(docs, windows, _repeats_of_earlier).mapInArrow(_remove, REMOVED_SCHEMA)
+    rest = covered_ranges(texts, windows, _repeats_of_earlier).mapInArrow(_remove, REMOVED_SCHEMA)
+    return rest.unionByName(
+        copies.select(
+            "doc_id",
+            "n_bytes",
+            F.col("n_bytes").alias("n_removed"),
+            F.lit(1).cast("long").alias("n_spans"),
+            F.sha2(F.lit(""), 256).alias("kept_sha256"),
+            F.lit(b"").alias("kept"),
+        )
+    )
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
