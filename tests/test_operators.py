@@ -133,3 +133,18 @@ def test_asof_lookup_without_broadcast_carries_map_payloads(spark):
         max_broadcast_rows=1,
     )
     assert {r.id: r.body for r in out.collect()} == {1: None, 2: {"a": "1"}, 3: {"b": None}}
+
+
+def test_large_rule_tables_give_the_same_rows(spark):
+    facts = spark.range(200).select((F.col("id") * 5).alias("t"))
+    rules = spark.range(300).selectExpr("id AS seq", "(id * 7) % 900 AS at", "id % 3 AS name", "id AS v")
+    found = [
+        sorted(
+            asof_lookup(
+                facts, rules, fact_time="t", version_time="at", tie="seq", payload=["v"],
+                entity=["name"], max_broadcast_rows=most,
+            ).select("t", "name", "v").collect()
+        )
+        for most in (1000, 10)
+    ]
+    assert found[0] == found[1] and len(found[0]) > 500

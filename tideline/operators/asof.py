@@ -86,18 +86,23 @@ def asof_lookup(
     """
     entity = entity or []
     n_versions, lo, hi = _bounded_stats(versions, version_time, max_broadcast_rows)
-    if n_versions <= max_broadcast_rows:
-        return _broadcast_ranges(
-            facts, versions, fact_time, version_time, tie, payload, entity, lo, hi
-        )
-    if entity:
-        raise ValueError(
-            "versions table with an entity column is larger than max_broadcast_rows"
+    small = n_versions <= max_broadcast_rows
+    if small or entity:
+        if not small:
+            lo, hi = versions.agg(F.min(version_time), F.max(version_time)).first()
+        return _range_join(
+            facts, versions, fact_time, version_time, tie, payload, entity, lo, hi, small
         )
     return _merged_scan(facts, versions, fact_time, version_time, tie, payload)
 
 
-def _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, entity, lo, hi):
+def _range_join(
+    facts, versions, fact_time, version_time, tie, payload, entity, lo, hi, small
+):
+    """Facts joined to the time ranges of versions, by time bucket.
+
+    A ``small`` table is sent to the facts; a larger one is shuffled with them.
+    """
     ranges = version_ranges(
         versions, entity=entity, time_col=version_time, tie=tie, payload=payload
     )
@@ -130,7 +135,7 @@ def _broadcast_ranges(facts, versions, fact_time, version_time, tie, payload, en
         cut["_to"].isNull() | (F.col(fact_time) < cut["_to"]),
     ]
     how = "inner" if entity else "left"
-    joined = keyed.join(F.broadcast(cut), cond, how)
+    joined = keyed.join(F.broadcast(cut) if small else cut, cond, how)
     return joined.drop(keyed["_b"]).drop(cut["_b"]).drop("_from", "_to")
 
 

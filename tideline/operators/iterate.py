@@ -42,18 +42,18 @@ def iterate(
     loop_while: Callable[[Column], Column],
     *,
     rounds_per_pass: int = 32,
-    max_rounds: int = 100_000,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """All rows of ``df`` with ``value`` replaced by the value that left the loop.
 
-    Adds ``rounds``, the number of steps applied (at least 1). Raises when
-    rows are still looping after ``max_rounds`` rounds rather than returning
-    a partial result.
+    Adds ``rounds``, the number of steps applied (at least 1). With
+    ``max_rounds``, raises when rows are still looping after so many rounds
+    rather than returning a partial result.
     """
     current = df.withColumn("rounds", F.lit(0)).withColumn(ACTIVE, F.lit(True))
     done: list[DataFrame] = []
     rounds = 0
-    while rounds < max_rounds:
+    while max_rounds is None or rounds < max_rounds:
         for _ in range(rounds_per_pass):
             current = _round(current, value, step, loop_while)
         rounds += rounds_per_pass
