@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.text import word_tokens
+from tideline.session import configure
 from tideline.sources.tables import CSV_OPTIONS, SCHEMAS
 
 VERSION = "v"
@@ -32,13 +33,16 @@ def table_stream(
 ) -> DataFrame:
     """Stream the files of table ``name`` in ``folder``.
 
-    Files are those matching ``pattern``, by default ``name*.parquet``.
+    A table is a Parquet file or a folder of part files. With ``pattern``, the
+    files are those of ``folder`` whose names match it.
     """
-    glob = pattern or f"{name}*.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob)
+    reader = configure(spark).readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parque[t]")
 
 
 def run_available(writer) -> StreamingQuery:
