@@ -162,7 +162,7 @@ def affine_checksum(df: DataFrame, keys: list[str]) -> DataFrame:
     inverse = mod_inverse(FOLD_MULTIPLIER, FOLD_MODULUS)
     term = F.when(
         has,
-        ((F.col("attr").cast("long") + F.lit(FOLD_OFFSET)) % F.lit(FOLD_MODULUS)
+        (F.pmod(F.col("attr").cast("long") + F.lit(FOLD_OFFSET), F.lit(FOLD_MODULUS))
          * mod_pow(inverse, F.col("_k"), FOLD_MODULUS)) % F.lit(FOLD_MODULUS),
     ).cast("decimal(20,0)")
     summed = running(

@@ -65,7 +65,13 @@ def decode_calls(records: DataFrame, required: tuple[str, ...] = FULL_CALL) -> D
     present but do not make a record fail.
     """
     text = F.col("value").cast("string")
-    parsed = _computed_once(records, "_v", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    # The parser stops after the first value, so the text is put before its own
+    # hash in a list: only if nothing else follows is the hash the second entry.
+    mark = F.xxhash64(text).cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = _computed_once(records, "_list", F.when(F.is_valid_utf8(text), listed))
+    alone = F.try_variant_get("_list", "$[1]", "string") == mark
+    parsed = whole.withColumn("_v", F.when(alone, F.variant_get("_list", "$[0]", "variant")))
     kinds = F.struct(
         F.schema_of_variant("_v").alias("_object"),
         *[

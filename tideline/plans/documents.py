@@ -33,7 +33,7 @@ def empty_body() -> Column:
 
 # A valid index name: non-empty; lower-case letters, digits, '-', '_' and '.';
 # not starting with '-', '_' or '.'.
-VALID_INDEX = r"^[a-z0-9][a-z0-9._-]*$"
+VALID_INDEX = r"^[a-z0-9][a-z0-9._-]*\z"
 FALLBACK_INDEX = "docs-main"
 
 

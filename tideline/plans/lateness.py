@@ -134,7 +134,7 @@ def lateness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("d.delay_s").cast("int").alias("delay_s"),
         "rows",
         F.col("d.lost").cast("long").alias("lost"),
-        (F.col("d.lost") / F.col("rows")).alias("lost_share"),
+        F.try_divide("d.lost", "rows").alias("lost_share"),
         F.coalesce(F.col("max_lag_s"), F.lit(0)).cast("long").alias("max_lag_s"),
     )
 
