@@ -17,7 +17,7 @@ versions table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,58 +84,72 @@ def asof_lookup(
     settings, e.g. rules by name) a fact gets one row per entity whose
     version is in force at its time, with the entity columns added.
     """
-    entity = entity or []
-    n_versions, lo, hi = _bounded_stats(versions, version_time, max_broadcast_rows)
-    small = n_versions <= max_broadcast_rows
-    if small or entity:
-        if not small:
-            lo, hi = versions.agg(F.min(version_time), F.max(version_time)).first()
-        return _range_join(
-            facts, versions, fact_time, version_time, tie, payload, entity, lo, hi, small
+    if entity:
+        ranges = version_ranges(
+            versions, entity=entity, time_col=version_time, tie=tie, payload=payload
+        )
+        return range_join(
+            facts, ranges, fact_time=fact_time, max_broadcast_rows=max_broadcast_rows
         )
-    return _merged_scan(facts, versions, fact_time, version_time, tie, payload)
+    n_versions, lo, hi = _bounded_stats(versions, version_time, max_broadcast_rows)
+    if n_versions > max_broadcast_rows:
+        return _merged_scan(facts, versions, fact_time, version_time, tie, payload)
+    ranges = version_ranges(versions, entity=[], time_col=version_time, tie=tie, payload=payload)
+    # One setting's ranges do not overlap, so cutting adds at most one row per bucket.
+    width = _bucket_width(lo, hi)
+    return _join_cut(facts, _cut(ranges, lo, hi, width), fact_time, [], lo, hi, width, "left", True)
 
 
-def _range_join(
-    facts, versions, fact_time, version_time, tie, payload, entity, lo, hi, small
-):
-    """Facts joined to the time ranges of versions, by time bucket.
+def range_join(
+    facts: DataFrame,
+    ranges: DataFrame,
+    *,
+    fact_time: str,
+    on: list[str] | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """One row per fact and range ``[_from, _to)`` that holds at ``fact_time``.
 
-    A ``small`` table is sent to the facts; a larger one is shuffled with them.
+    ``on`` names columns of both sides that must be equal. The ranges (from
+    ``version_ranges``) are cut into time buckets. They are sent to the facts
+    if at most ``max_broadcast_rows`` pieces come out, and otherwise shuffled
+    with them by bucket and ``on``.
     """
-    ranges = version_ranges(
-        versions, entity=entity, time_col=version_time, tie=tie, payload=payload
-    )
-    if lo is None:
-        out = facts
-        for c in entity:
-            out = out.withColumn(c, F.lit(None))
-        for p in payload:
-            out = out.withColumn(p, F.lit(None))
-        return out.where(F.lit(not entity))
-    lo, hi = int(lo), int(hi)
-    width = max((hi - lo) // RANGE_BUCKETS + 1, 1)
-
-    def bucket(c):
-        return F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
-
-    last_bucket = (hi - lo) // width
-    last = F.coalesce(F.col("_to") - F.lit(1), F.lit(hi))
-    cut = ranges.select(
-        "*",
-        F.explode(
-            F.sequence(bucket(F.col("_from")), F.least(bucket(last), F.lit(last_bucket)))
-        ).alias("_b"),
-    )
-    fact_bucket = F.least(F.greatest(bucket(F.col(fact_time)), F.lit(0)), F.lit(last_bucket))
-    keyed = facts.withColumn("_b", fact_bucket)
+    lo, hi = ranges.agg(F.min("_from"), F.max("_from")).first()
+    width = _bucket_width(lo, hi)
+    cut = _cut(ranges, lo, hi, width)
+    small = cut.count() <= max_broadcast_rows
+    return _join_cut(facts, cut, fact_time, on or [], lo, hi, width, "inner", small)
+
+
+def _bucket_width(lo, hi) -> int:
+    return (int(hi or 0) - int(lo or 0)) // RANGE_BUCKETS + 1
+
+
+def _bucket(time: Column, lo, hi, width: int) -> Column:
+    """The time bucket of ``time``; times outside the span fall into the end ones."""
+    lo, hi = int(lo or 0), int(hi or 0)
+    inside = F.least(F.greatest(time, F.lit(lo)), F.lit(hi))
+    return F.when(time.isNotNull(), F.floor((inside - F.lit(lo)) / F.lit(width)).cast("long"))
+
+
+def _cut(ranges: DataFrame, lo, hi, width: int) -> DataFrame:
+    """``ranges`` with one row per time bucket ``_b`` that they touch."""
+    last = F.coalesce(F.col("_to") - F.lit(1), F.lit(int(hi or 0)))
+    first_bucket, last_bucket = (_bucket(t, lo, hi, width) for t in (F.col("_from"), last))
+    return ranges.select("*", F.explode(F.sequence(first_bucket, last_bucket)).alias("_b"))
+
+
+def _join_cut(facts, cut, fact_time, on, lo, hi, width, how, small) -> DataFrame:
+    keyed = facts.withColumn("_b", _bucket(F.col(fact_time), lo, hi, width))
     cond = [
-        keyed["_b"] == cut["_b"],
-        F.col(fact_time) >= cut["_from"],
-        cut["_to"].isNull() | (F.col(fact_time) < cut["_to"]),
+        *(keyed[c] == cut[c] for c in ["_b", *on]),
+        keyed[fact_time] >= cut["_from"],
+        cut["_to"].isNull() | (keyed[fact_time] < cut["_to"]),
     ]
-    how = "inner" if entity else "left"
     joined = keyed.join(F.broadcast(cut) if small else cut, cond, how)
+    for c in on:
+        joined = joined.drop(cut[c])
     return joined.drop(keyed["_b"]).drop(cut["_b"]).drop("_from", "_to")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import MINUTE_MS, floor_to
-from tideline.operators.asof import asof_lookup
+from tideline.operators.asof import asof_lookup, range_join, version_ranges
 from tideline.session import checkpointed
 from tideline.sources.tables import read_table, spread_for_cpu
 
@@ -310,29 +310,26 @@ def rule_segments(rules: DataFrame) -> DataFrame:
 
 
 def applicable_rules(rules: DataFrame) -> DataFrame:
-    """Per segment, the rule versions in force that apply to calls.
+    """The time ranges ``[_from, _to)`` of the rule versions that apply to calls.
 
-    A rule's version at a segment is its latest row changed at or before the
-    segment start (ties by higher seq); inactive versions, periods outside
-    1 to 60 minutes and unknown metrics are dropped.
+    A version holds until the rule's next change (of changes at one time, the
+    highest seq counts). Inactive versions, periods outside 1 to 60 minutes and
+    unknown metrics are dropped.
     """
-    segments = rule_segments(rules)
-    payload = ["service", "interface", "metric", "period_min", "active"]
-    in_force = asof_lookup(
-        segments,
-        rules.withColumnRenamed("seq", "rule_seq"),
-        fact_time="seg_from",
-        version_time="updated_ms",
-        tie="rule_seq",
-        payload=payload,
+    ranges = version_ranges(
+        rules,
         entity=["rule_name"],
+        time_col="updated_ms",
+        tie="seq",
+        payload=["service", "interface", "metric", "period_min", "active"],
     )
-    return in_force.where(
+    return ranges.where(
         F.coalesce(F.col("active"), F.lit(False))
         & F.col("period_min").between(1, 60)
         & F.col("metric").isin(RULE_METRICS)
     ).select(
-        "seg_from",
+        "_from",
+        "_to",
         "rule_name",
         F.col("service").alias("rule_service"),
         F.col("interface").alias("rule_interface"),
@@ -348,8 +345,8 @@ def rule_metrics(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, metric, period and bucket: calls and the metric value.
 
     Calls are first reduced to counts per (service, interface, minute, rule
-    segment, latency, success); only these partials meet the small table of
-    rule versions, in a broadcast join on the segment. The exact 95th
+    segment, latency, success); only these partials meet the rule versions,
+    joined by the time ranges in which these hold. The exact 95th
     percentile comes from per-latency counts and a running sum within each
     bucket, whose size is the number of distinct latencies, not of calls.
     """
@@ -374,21 +371,16 @@ def rule_partials(calls_df: DataFrame, rules: DataFrame) -> DataFrame:
         "latency_ms",
         F.col("status").between(200, 399).alias("ok"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    versions = applicable_rules(rules)
-    match = (
-        (partial["seg_from"] == versions["seg_from"])
-        & (versions["rule_service"].isNull() | (versions["rule_service"] == partial["service"]))
-        & (
-            versions["rule_interface"].isNull()
-            | (versions["rule_interface"] == partial["interface"])
-        )
+    matched = range_join(partial, applicable_rules(rules), fact_time="seg_from").where(
+        "(rule_service is null or rule_service = service)"
+        " and (rule_interface is null or rule_interface = interface)"
     )
-    tagged = partial.join(F.broadcast(versions), match).select(
+    tagged = matched.select(
         "rule_name",
         "metric",
         "period_min",
         (F.col("minute") * F.lit(MINUTE_MS)).alias("_minute_ms"),
-        partial["latency_ms"],
+        "latency_ms",
         "ok",
         "n",
     )

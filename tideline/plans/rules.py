@@ -2,12 +2,9 @@
 
 A pairing rule names a ``first`` and a ``second`` behaviour; a later row of
 the same name replaces it, and a version with a null ``first`` or ``second``
-switches it off. The rule table is tiny and does not grow with the data, so
-it is turned into one small *segment table*: the rule changes cut time into
-segments, and for each segment a map from behaviour value to the rules (and
-roles) it takes part in. Behaviour rows look up their segment with a
-broadcast range join, so the facts are never shuffled for the lookup and each
-row expands only into the rules it actually matches.
+switches it off. Every version becomes one time range for each behaviour it
+names, so the table of ranges grows in line with the rules. Behaviour rows
+join it on their behaviour and time.
 """
 
 from __future__ import annotations
@@ -15,73 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.asof import asof_lookup
+from tideline.operators.asof import range_join, version_ranges
 from tideline.operators.scan import Measure, range_bucket, running
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 16
 
 
-def rule_versions_by_segment(rules: DataFrame) -> DataFrame:
-    """The version of every rule in force from each rule change on.
+def role_ranges(rules: DataFrame) -> DataFrame:
+    """Per rule version and behaviour it names, its time range and role.
 
-    Columns: ``seg_from`` (ms), ``rule_name``, ``first``, ``second``; rules
-    that are off in a segment are left out.
+    Columns: ``rule_name``, ``behavior``, ``is_first``, ``is_second``, ``_from``
+    and ``_to`` (ms). Versions that switch a rule off are left out.
     """
-    segments = rules.select(F.col("updated_ms").alias("seg_from")).distinct()
-    in_force = asof_lookup(
-        segments,
-        rules.withColumnRenamed("seq", "rule_seq"),
-        fact_time="seg_from",
-        version_time="updated_ms",
-        tie="rule_seq",
-        payload=["first", "second"],
-        entity=["rule_name"],
+    ranges = version_ranges(
+        rules, entity=["rule_name"], time_col="updated_ms", tie="seq", payload=["first", "second"]
     )
-    return in_force.where(F.col("first").isNotNull() & F.col("second").isNotNull()).select(
-        "seg_from", "rule_name", "first", "second"
+    named = ranges.where(F.col("first").isNotNull() & F.col("second").isNotNull()).select(
+        "*", F.explode(F.array_distinct(F.array("first", "second"))).alias("behavior")
     )
-
-
-def roles_by_segment(rules: DataFrame) -> DataFrame:
-    """Per segment, a map from behaviour value to ``(rule_name, is_first, is_second)``."""
-    versions = rule_versions_by_segment(rules)
-    roles = versions.select(
-        "seg_from",
+    return named.select(
         "rule_name",
-        F.explode(
-            F.array(
-                F.struct(F.col("first").alias("behavior"), F.lit(True).alias("as_first"), F.lit(False).alias("as_second")),
-                F.struct(F.col("second").alias("behavior"), F.lit(False).alias("as_first"), F.lit(True).alias("as_second")),
-            )
-        ).alias("r"),
-    )
-    per_value = roles.groupBy("seg_from", F.col("r.behavior").alias("behavior"), "rule_name").agg(
-        F.max("r.as_first").alias("is_first"), F.max("r.as_second").alias("is_second")
-    )
-    gathered = per_value.groupBy("seg_from", "behavior").agg(
-        F.sort_array(F.collect_list(F.struct("rule_name", "is_first", "is_second"))).alias("roles")
-    )
-    return gathered.groupBy("seg_from").agg(
-        F.map_from_entries(F.collect_list(F.struct("behavior", "roles"))).alias("by_behavior")
+        "behavior",
+        (F.col("behavior") == F.col("first")).alias("is_first"),
+        (F.col("behavior") == F.col("second")).alias("is_second"),
+        "_from",
+        "_to",
     )
 
 
-def with_roles(rows: DataFrame, rules: DataFrame, time_ms) -> DataFrame:
-    """Rows with ``roles``: the rules their behaviour takes part in at their time."""
-    table = roles_by_segment(rules).withColumn("_tie", F.lit(0))
+def with_roles(rows: DataFrame, rules: DataFrame, time_ms: Column) -> DataFrame:
+    """Each row once per rule that names its behaviour at its time, with its role."""
     staged = rows.withColumn("_t", time_ms)
-    looked = asof_lookup(
-        staged,
-        table,
-        fact_time="_t",
-        version_time="seg_from",
-        tie="_tie",
-        payload=["by_behavior"],
-    )
-    return looked.withColumn("roles", F.element_at("by_behavior", F.col("behavior"))).drop(
-        "by_behavior", "_t"
-    )
+    return range_join(staged, role_ranges(rules), fact_time="_t", on=["behavior"]).drop("_t")
 
 
 def _behavior_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,9 +61,9 @@ def latest_rule_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with the names of the rules in force whose ``first`` is their behaviour."""
     rows = read_table(spark, base_dir, "behavior_log").where(F.col("ts_s").isNotNull())
     tagged = with_roles(rows.select("seq", "behavior", "ts_s"), _pair_rules(spark, base_dir), F.col("ts_s") * F.lit(1000))
-    names = F.transform(F.filter("roles", lambda r: r["is_first"]), lambda r: r["rule_name"])
-    out = tagged.select("seq", names.alias("rule_names"))
-    return out.where(F.size("rule_names") > 0)
+    return tagged.where("is_first").groupBy("seq").agg(
+        F.sort_array(F.collect_list("rule_name")).alias("rule_names")
+    )
 
 
 def match_pairs(tagged: DataFrame, seq_bucket: Column) -> DataFrame:
@@ -114,10 +77,8 @@ def match_pairs(tagged: DataFrame, seq_bucket: Column) -> DataFrame:
     ``seq_bucket`` is a bucket of ``seq`` ranges (``range_bucket``), taken
     from the source rows so that sizing it does not rerun the rule lookup.
     """
-    exploded = tagged.select(
-        "user_id", "seq", F.explode("roles").alias("r")
-    ).select("user_id", "seq", F.col("r.rule_name").alias("rule_name"), "r.is_first", "r.is_second")
-    reversed_order = exploded.withColumn("_neg_seq", -F.col("seq"))
+    roles = tagged.select("user_id", "seq", "rule_name", "is_first", "is_second")
+    reversed_order = roles.withColumn("_neg_seq", -F.col("seq"))
     nxt = running(
         reversed_order,
         keys=["user_id", "rule_name"],
@@ -135,7 +96,7 @@ def behavior_pair_match(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _behavior_rows(spark, base_dir).select("seq", "user_id", "behavior", "ts_s")
     tagged = with_roles(rows, _pair_rules(spark, base_dir), F.col("ts_s") * F.lit(1000))
     bucket = range_bucket(rows, "seq", SEQ_BUCKET)
-    return match_pairs(tagged.where(F.col("roles").isNotNull()), bucket)
+    return match_pairs(tagged, bucket)
 
 
 # DuckDB statements of the same results, used to check the Spark ones.
