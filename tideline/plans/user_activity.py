@@ -7,16 +7,13 @@ partitions instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.sessions import assign_sessions
 from tideline.sources.tables import read_table
 
 HOUR_S = 3600
 SESSION_GAP_S = 30 * 60
-# Time span of one scan bucket when numbering sessions.
-SESSION_BUCKET_S = 60
 
 
 def _timed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,34 +88,36 @@ def view_buy_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _sessions(df: DataFrame, gap, extra_aggs: list) -> DataFrame:
-    numbered = assign_sessions(
-        df, key="user_id", time_col="ts_s", gap=gap, tie="seq", bucket_width=SESSION_BUCKET_S
-    )
-    grouped = numbered.groupBy("user_id", "session_no").agg(
-        F.min("ts_s").alias("start_s"),
-        F.max("cover_end").alias("end_s"),
-        F.count(F.lit(1)).alias("events"),
-        *extra_aggs,
+def _sessions(df: DataFrame, gap_s: Column) -> DataFrame:
+    """Sessions per user: rows whose ``[ts_s, ts_s + gap_s]`` overlap or touch.
+
+    Rows are counted per user, second and gap first, so the task that merges a
+    very active user's sessions gets at most a few rows per second.
+    """
+    seconds = df.groupBy("user_id", "ts_s", gap_s.alias("gap_s")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views")
     )
-    return grouped.select(
-        "user_id",
-        F.timestamp_seconds("start_s").alias("session_start"),
-        F.timestamp_seconds("end_s").alias("session_end"),
-        "events",
-        *[a for a in grouped.columns if a not in ("user_id", "session_no", "start_s", "end_s", "events")],
+    gap = F.concat(F.col("gap_s").cast("string"), F.lit(" seconds"))
+    session = F.session_window(F.timestamp_seconds("ts_s"), gap)
+    return (
+        seconds.groupBy("user_id", session.alias("session"))
+        .agg(F.sum("events").alias("events"), F.sum("views").alias("views"))
+        .select(
+            "user_id",
+            F.col("session.start").alias("session_start"),
+            F.col("session.end").alias("session_end"),
+            "events",
+            "views",
+        )
     )
 
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per user split by 30 minutes of inactivity, with their views."""
-    df = _timed(spark, base_dir).select("seq", "user_id", "behavior", "ts_s")
-    return _sessions(
-        df, F.lit(SESSION_GAP_S), [F.count_if(F.col("behavior") == "pv").alias("views")]
-    )
+    return _sessions(_timed(spark, base_dir), F.lit(SESSION_GAP_S))
 
 
-def behavior_gap() -> F.Column:
+def behavior_gap() -> Column:
     """Inactivity gap set by a row's behaviour, in seconds."""
     b = F.col("behavior")
     return (
@@ -130,8 +129,7 @@ def behavior_gap() -> F.Column:
 
 def dynamic_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per user where each behaviour sets its own inactivity gap."""
-    df = _timed(spark, base_dir).select("seq", "user_id", "behavior", "ts_s")
-    return _sessions(df, behavior_gap().cast("long"), [])
+    return _sessions(_timed(spark, base_dir), behavior_gap()).drop("views")
 
 
 # DuckDB statements of the same results, used to check the Spark ones.
