@@ -281,23 +281,27 @@ def evict_after_firing(
     Its sum is a difference of two running sums, found by joining each firing
     row to the row ``n + keep`` places earlier in the same key and hour.
     """
-    out = _numbered(_windowed(spark, base_dir), [Measure("_s", "sum", F.col("attr").cast("long"))])
+    sums = [
+        Measure("_s", "sum", F.col("attr").cast("long")),
+        Measure("_values", "count", F.col("attr").isNotNull()),
+    ]
+    out = _numbered(_windowed(spark, base_dir), sums)
     span = n + keep
     fired = out.where(F.col("_n") % F.lit(n) == 0)
-    earlier = out.select(
+    earlier = out.where((F.col("_n") + F.lit(span)) % F.lit(n) == 0).select(
         *[F.col(k).alias(f"_e_{k}") for k in WINDOW_KEYS],
         (F.col("_n") + F.lit(span)).alias("_e_n"),
         F.col("_s").alias("_e_s"),
-        F.col("_n").alias("_e_rows"),
+        F.col("_values").alias("_e_values"),
     )
     cond = [fired[k].eqNullSafe(earlier[f"_e_{k}"]) for k in WINDOW_KEYS] + [
         fired["_n"] == earlier["_e_n"]
     ]
     joined = fired.join(earlier, cond, "left")
     buffered = F.least(F.col("_n"), F.lit(span))
-    window_sum = F.when(
-        F.col("_e_n").isNull(), F.col("_s")
-    ).otherwise(F.col("_s") - F.coalesce(F.col("_e_s"), F.lit(0)))
+    # A buffer without any value has no sum.
+    has_value = F.col("_values") > F.coalesce(F.col("_e_values"), F.lit(0))
+    window_sum = F.when(has_value, F.col("_s") - F.coalesce(F.col("_e_s"), F.lit(0)))
     return joined.select(
         *WINDOW_KEYS,
         (F.col("_n") / F.lit(n)).cast("int").alias("firing"),
