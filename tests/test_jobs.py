@@ -14,7 +14,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.plans import biz_logs, calls, code_lines, documents, models, placement
+from tideline.plans import biz_logs, calls, code_lines, documents, models, placement, rules
+from tideline.sources import tables
 
 TABLE_SETS = ["sf0.001", "odd"]
 
@@ -370,3 +371,33 @@ def test_failed_index_actions_are_rerouted_and_other_failures_stop(spark, data_d
 
     with pytest.raises(RuntimeError):
         documents.check_failures(documents.bulk_write(actions, no_updates, max_actions=50))
+
+
+def test_code_lines_with_very_late_times(spark, tmp_path):
+    # Made-up lines: one time past year 9999 and one near the largest bigint.
+    lines = [(1, "a,300000000000000"), (2, "b,9223372036854775807")]
+    spark.createDataFrame(lines, "seq long, line string").write.parquet(f"{tmp_path}/code_lines.parquet")
+    seconds = code_lines.event_line_parse(spark, str(tmp_path)).selectExpr("seq", "unix_seconds(event_second) AS s")
+    assert {r.seq: r.s for r in seconds.collect()} == {1: 300_000_000_000, 2: None}
+    windows = code_lines.out_of_order_summary(spark, str(tmp_path)).select("code", "event_count")
+    assert {tuple(r) for r in windows.collect()} == {("a", 1), ("b", 1)}
+
+
+def test_rule_ranges_grow_in_line_with_the_rules(spark):
+    versions = spark.range(2000).selectExpr(
+        "id AS seq", "concat('rule', id) AS rule_name", "'pv' AS first", "'buy' AS second", "id * 10 AS updated_ms"
+    )
+    assert rules.role_ranges(versions).count() == 4000
+
+
+def test_a_fired_buffer_without_values_has_no_sum(spark, tmp_path):
+    rows = spark.range(1, 21).selectExpr(
+        "id AS seq", "id AS ts_ms", "1 AS main_id", "CASE WHEN id < 3 THEN 7 END AS attr"
+    )
+    missing = [f for f in tables.SCHEMAS["biz_logs"] if f.name not in rows.columns]
+    typed = rows.select("*", *(F.lit(1).cast(f.dataType).alias(f.name) for f in missing))
+    typed = typed.select(*(F.col(f.name).cast(f.dataType) for f in tables.SCHEMAS["biz_logs"]))
+    typed.write.parquet(f"{tmp_path}/biz_logs.parquet")
+    fired = biz_logs.evict_after_firing(spark, str(tmp_path)).select("firing", "attr_sum")
+    sums = {r.firing: r.attr_sum for r in fired.collect()}
+    assert sums[1] == 14 and sums[max(sums)] is None

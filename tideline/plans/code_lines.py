@@ -20,9 +20,8 @@ from tideline.sources.tables import read_table
 
 WINDOW_MS = 3000
 DELAY_MS = 10_000
-# Millisecond times that a timestamp can hold (years 1 to 9999).
-MIN_TIMESTAMP_MS = -62135596800000
-MAX_TIMESTAMP_MS = 253402300799999
+# The largest millisecond time that a timestamp, kept in microseconds, can hold.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def parse_fields(line: Column) -> tuple[Column, Column]:
@@ -34,8 +33,8 @@ def parse_fields(line: Column) -> tuple[Column, Column]:
 
 
 def to_timestamp_ms(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
-    return F.when(ms.between(MIN_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    """Epoch milliseconds as a timestamp; null for times that it cannot hold."""
+    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -89,7 +88,8 @@ def out_of_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     marked = watermark_before(events.select("seq", "code", "et"), "et", delay=DELAY_MS)
     start = floor_to(F.col("et"), WINDOW_MS)
     kept = marked.withColumn("ws", start).where(
-        ~is_dropped(F.col("wm_before"), F.col("ws") + F.lit(WINDOW_MS))
+        # Taken from the watermark, as a window's end may not fit a bigint.
+        ~is_dropped(F.col("wm_before") - F.lit(WINDOW_MS), F.col("ws"))
     )
     g = kept.groupBy("code", "ws").agg(
         F.count(F.lit(1)).alias("event_count"), F.min("et").alias("_first"), F.max("et").alias("_last")
@@ -97,7 +97,7 @@ def out_of_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select(
         "code",
         to_timestamp_ms(F.col("ws")).alias("window_start"),
-        to_timestamp_ms(F.col("ws") + F.lit(WINDOW_MS)).alias("window_end"),
+        to_timestamp_ms(F.try_add("ws", F.lit(WINDOW_MS))).alias("window_end"),
         "event_count",
         to_timestamp_ms(F.col("_first")).alias("first_time"),
         to_timestamp_ms(F.col("_last")).alias("last_time"),
