@@ -92,6 +92,15 @@ def test_repeated_strings_match_a_scan(docs):
         assert found[i].n_removed == sum(gone)
 
 
+@pytest.mark.parametrize("remove", [substring_dedup.remove_repeats, phrase_dedup.remove_passages])
+def test_rows_under_one_id_keep_their_own_text(spark, remove):
+    first, other = " ".join(WORDS[:60]), " ".join(WORDS[60:120])
+    rows = [(1, first), (2, first), (2, other), (2, "x " + first)]
+    found = remove(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(r.kept if isinstance(r.kept, str) else r.kept.decode() for r in found)
+    assert [k.strip() for k in kept] == sorted(["", first, other, "x"])
+
+
 def test_repeated_passages_match_a_scan(docs):
     found = by_id(phrase_dedup.remove_passages(docs))
     seen: dict[tuple, tuple] = {}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.repeats import Windows, covered_ranges, removed_symbols
+from tideline.llm.repeats import Windows, covered_ranges, removed_symbols, repeated_anchors
 from tideline.llm.symbols import SPACE, stretch_hashes, words
 from tideline.llm.tables import read, whole_text
 
@@ -130,12 +130,13 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     n_words, n_removed, kept_sha256 and kept, the words that stay, joined by spaces.
 
     A null text has no words; texts of under 20 words stay whole. Rows without a
-    doc_id are left out. Rows that repeat a doc_id count as one document's parts,
-    and a passage at the same place in two of them is not a repeat.
+    doc_id are left out. Rows that repeat a doc_id count as one document's parts;
+    rows that repeat the text too are one part.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id is not null")
     windows = Windows(LENGTH, ANCHOR, _words_of, within=True)
-    return covered_ranges(docs, windows, _repeats_of_earlier).mapInArrow(_remove, REMOVED_SCHEMA)
+    anchors = repeated_anchors(docs.withColumnRenamed("doc_id", "owner"), windows).withColumnRenamed("owner", "doc_id")
+    return covered_ranges(docs, anchors, windows, _repeats_of_earlier).mapInArrow(_remove, REMOVED_SCHEMA)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

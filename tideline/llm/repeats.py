@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.symbols import mixed, run_hashes, slices, task_rows
@@ -25,6 +25,10 @@ from tideline.llm.tables import stored
 
 KEY_BITS = np.uint64(48)
 
+#: Places in a text count from a multiple of 2 to this power, its part number, so
+#: that texts under one doc_id don't mix. No text has as many symbols.
+PART_BITS = 32
+
 
 class Windows(NamedTuple):
     """What is compared: windows of ``length`` symbols with anchors of ``gram``.
@@ -79,14 +83,27 @@ def _unpacked(data: bytes) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def _repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Per doc_id, the packed keys of its anchors that occur elsewhere too."""
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def part_number() -> Column:
+    """A number that differs between different texts, as good as always."""
+    return F.xxhash64("text").bitwiseAND(0x3FFFFFFF)
+
+
+def repeated_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
+    """Per owner, the packed keys of its anchors that occur elsewhere too.
+
+    ``texts`` has owner and text. If repeats within one owner don't count, all texts
+    of an owner must be equal; of those that a task reads together, one is searched.
+    """
+    parts = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for start, data, offsets in slices(batch["text"]):
+            text = batch["text"]
+            ids = batch["owner"].to_numpy(zero_copy_only=False)
+            if not windows.within:
+                _, single = np.unique(ids, return_index=True)
+                ids, text = ids[single], text.take(pa.array(single))
+            for start, data, offsets in slices(text):
                 rows, _, _, keys = anchored_stretches(*windows.symbols_of(data, offsets), windows.length, windows.gram)
                 part = (keys % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
@@ -128,36 +145,43 @@ def _repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
                     pa.array(owners[starts]),
                     pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ],
-                ["doc_id", "keys"],
+                ["owner", "keys"],
             )
 
     return (
-        docs.mapInArrow(collect, "task long, keys binary, numbers binary, owners binary")
+        texts.select("owner", "text")
+        .mapInArrow(collect, "task long, keys binary, numbers binary, owners binary")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(match, "doc_id long, keys binary")
-        .groupBy("doc_id")
+        .mapInArrow(match, "owner long, keys binary")
+        .groupBy("owner")
         .agg(F.collect_list("keys").alias("keys"))
     )
 
 
 def covered_ranges(
     docs: DataFrame,
+    anchors: DataFrame,
     windows: Windows,
     find: Callable[[Iterator[tuple[list[int], list[int], list[bytes]]]], Iterator[tuple[int, int, int]]],
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` (doc_id, text) with the ranges of symbols that ``find`` reports.
 
+    ``anchors`` has the packed keys to search in each doc_id. ``known`` may list more
+    ranges: doc_id, part (the text's part number), first and last.
+
     ``find`` gets, for each anchor that repeats, the doc_ids, the places of the
     first symbols and the stretches of symbols, as bytes. It yields doc_id, start and
     end of ranges. Returns doc_id, text and ranges, an array of (first, last) or null.
     """
-    keys = stored(_repeated_anchors(docs, windows), "repeated-anchors")
-    by_doc = docs.repartition("doc_id")
+    keys = stored(anchors.select("doc_id", "keys"), "repeated-anchors")
+    by_doc = docs.select("doc_id", "text", part_number().alias("part")).repartition("doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            bases = batch["part"].to_numpy(zero_copy_only=False) << PART_BITS
             wanted = batch["keys"].to_pylist()
             for start, data, offsets in slices(batch["text"]):
                 symbols, bounds = windows.symbols_of(data, offsets)
@@ -176,7 +200,12 @@ def covered_ranges(
                     pa.binary(), len(size), [None, pa.py_buffer(places), pa.py_buffer(held.view(np.uint8))]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)), pa.array(ids[start + rows]), pa.array(first - bounds[rows]), stretches],
+                    [
+                        pa.array(found.astype(np.int64)),
+                        pa.array(ids[start + rows]),
+                        pa.array(bases[start + rows] + first - bounds[rows]),
+                        stretches,
+                    ],
                     ["task", "doc_id", "place", "stretch"],
                 )
 
@@ -199,10 +228,21 @@ def covered_ranges(
         .repartition("task")
         .sortWithinPartitions("task")
         .mapInArrow(meet, "doc_id long, first long, last long")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     )
-    return by_doc.join(ranges, "doc_id", "left")
+    base = F.shiftleft("part", PART_BITS)
+    if known is not None:
+        ranges = ranges.unionByName(
+            known.select("doc_id", (base + F.col("first")).alias("first"), (base + F.col("last")).alias("last"))
+        )
+    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    own = F.filter("ranges", lambda r: F.shiftright(r["first"], PART_BITS) == F.col("part"))
+    return by_doc.join(ranges, "doc_id", "left").select(
+        "doc_id",
+        "text",
+        F.transform(
+            own, lambda r: F.struct((r["first"] - base).alias("first"), (r["last"] - base).alias("last"))
+        ).alias("ranges"),
+    )
 
 
 def _ranges(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.repeats import Windows, covered_ranges, removed_symbols
+from tideline.llm.repeats import Windows, covered_ranges, part_number, removed_symbols, repeated_anchors
 from tideline.llm.tables import read, stored, whole_text
 
 LENGTH = 50
@@ -114,30 +114,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a cut may fall inside a character.
 
     A null text counts as empty; texts under 50 bytes stay whole. Rows without a
-    doc_id are left out. Rows that repeat a doc_id count as one document's parts.
+    doc_id are left out. Rows that repeat a doc_id count as one document's parts:
+    each is compared with other documents alone.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id is not null")
-    docs = docs.withColumn("digest", F.sha2("text", 256))
-    sizes = stored(docs.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text-sizes")
-    firsts = sizes.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    # A whole text that an earlier document has too is one repeat with many occurrences.
-    copies = stored(
-        sizes.where(F.col("n_bytes") >= LENGTH).join(firsts, "digest").where("doc_id > first_id").drop("first_id"),
-        "whole-copies",
-    )
-    texts = docs.join(copies, ["doc_id", "digest"], "left_anti").select("doc_id", "text")
-    windows = Windows(LENGTH, ANCHOR, _bytes_of, within=False)
-    rest = covered_ranges(texts, windows, _repeats_of_earlier).mapInArrow(_remove, REMOVED_SCHEMA)
-    return rest.unionByName(
-        copies.select(
+    texts = stored(
+        docs.select(
             "doc_id",
-            "n_bytes",
-            F.col("n_bytes").alias("n_removed"),
-            F.lit(1).cast("long").alias("n_spans"),
-            F.sha2(F.lit(""), 256).alias("kept_sha256"),
-            F.lit(b"").alias("kept"),
-        )
+            F.sha2("text", 256).alias("digest"),
+            F.xxhash64("text").alias("owner"),
+            part_number().alias("part"),
+            F.octet_length("text").cast("long").alias("n_bytes"),
+        ).where(F.col("n_bytes") >= LENGTH),
+        "text-digests",
     )
+    firsts = texts.groupBy("digest", "owner").agg(F.min("doc_id").alias("first_id"))
+    # A whole text that an earlier document has too is one repeat with many occurrences.
+    copies = texts.join(firsts.drop("owner"), "digest").where("doc_id > first_id")
+    windows = Windows(LENGTH, ANCHOR, _bytes_of, within=False)
+    anchors = repeated_anchors(docs.select(F.xxhash64("text").alias("owner"), "text"), windows)
+    return covered_ranges(
+        docs,
+        anchors.join(firsts, "owner").select(F.col("first_id").alias("doc_id"), "keys"),
+        windows,
+        _repeats_of_earlier,
+        copies.select("doc_id", "part", F.lit(0).alias("first"), F.col("n_bytes").alias("last")),
+    ).mapInArrow(_remove, REMOVED_SCHEMA)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
