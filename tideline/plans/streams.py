@@ -35,33 +35,41 @@ def early_window_results(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _word_count_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = job_folder(spark, "word-count-state")
-    stream = jobs.table_stream(spark, base_dir, "text_lines")
-    jobs.run_word_count(stream, f"{folder}/totals", f"{folder}/checkpoint")
-    return jobs.state_snapshot(spark, f"{folder}/checkpoint")
+USER_EVENT_STATE_SQL = """
+SELECT user_id, count(*) AS events, max(ts_s) AS last_ts_s
+FROM behavior_log GROUP BY user_id
+"""
 
 
 def state_snapshot_read(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The running word count's per-word state, read from its checkpoint."""
-    return _word_count_state(spark, base_dir).select("word", "count")
+    """Each user's running event count and latest time, read from the stream's state."""
+    folder = job_folder(spark, "user-event-state")
+    stream = jobs.table_stream(spark, base_dir, "behavior_log")
+    jobs.run_user_events(stream, f"{folder}/checkpoint")
+    return jobs.state_snapshot(spark, f"{folder}/checkpoint").select(
+        "user_id", F.col("count").alias("events"), F.col("max").alias("last_ts_s")
+    )
 
 
-# The new state layout of the word count: the total is kept, a first-seen
-# marker is added with default 0.
-WORD_STATE_V2 = T.StructType(
+# The new state layout of the user events: the count is kept, the latest time is
+# dropped, and a number of alerts is added that starts at 0.
+USER_STATE_V2 = T.StructType(
     [
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("first_seen_batch", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("alerts", T.LongType()),
     ]
 )
 
+MIGRATED_USER_STATE_SQL = """
+SELECT user_id, count(*) AS events, CAST(0 AS BIGINT) AS alerts
+FROM behavior_log GROUP BY user_id
+"""
+
 
 def state_schema_migrate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The word count's saved state carried to the new layout."""
-    state = _word_count_state(spark, base_dir)
-    return jobs.migrate_state(state, WORD_STATE_V2, {"first_seen_batch": 0})
+    """The saved state of the users' event counts carried to the new layout."""
+    return jobs.migrate_state(state_snapshot_read(spark, base_dir), USER_STATE_V2, {"alerts": 0})
 
 
 def hot_items_stream_result(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -158,6 +158,17 @@ def run_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> Streamin
     return run_available(writer)
 
 
+def run_user_events(behavior: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Keep each user's event count and latest ``ts_s`` as state under ``checkpoint``.
+
+    Nothing is written out; the state is there to be read with ``state_snapshot``.
+    """
+    totals = behavior.groupBy("user_id").agg(F.count(F.lit(1)), F.max("ts_s"))
+    return run_available(
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).format("noop")
+    )
+
+
 def state_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The current per-key state of a stateful query, read from its checkpoint."""
     state = spark.read.format("statestore").load(checkpoint)
