@@ -174,6 +174,23 @@ def test_bulk_write_sends_each_action_once_in_bounded_groups(spark, data_dir, tm
     assert sent == len(rows)
 
 
+def test_bulk_write_keeps_the_actions_on_a_document_in_order(spark, data_dir):
+    actions = spark.read.parquet(os.path.join(data_dir, "sf0.001", "doc_actions.parquet"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        status = documents.bulk_write(actions.repartition(4), lambda group: "sent", max_actions=7)
+        sent = status.select("seq", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at"))
+        rows = sent.toPandas()
+    finally:
+        spark.conf.unset(coalesce)
+    assert rows["task"].nunique() > 1
+    rows = rows.merge(actions.select("seq", *documents.DOC_KEY).toPandas(), on="seq").sort_values("at")
+    for _, of_document in rows.groupby(list(documents.DOC_KEY), dropna=False):
+        assert of_document["task"].nunique() == 1
+        assert of_document["seq"].is_monotonic_increasing
+
+
 def test_call_decode_rejects_bad_records(spark):
     # made-up records covering each kind of bad value
     good = b'{"call_id":1,"service":"s","interface":"/i","ts_ms":5,"status":200,"latency_ms":1.5}'

@@ -292,8 +292,9 @@ def bulk_write(
 ) -> DataFrame:
     """Send valid actions to ``writer`` in groups of at most ``max_actions``.
 
-    Runs on the executors with ``mapInPandas``: each task sorts its actions
-    by ``seq``, cuts them into groups and calls ``writer(group)``, retrying a
+    All actions on a document go to one task, in ``seq`` order, so the last one
+    lands last. Each task cuts its actions into groups and calls
+    ``writer(group)`` on the executors (``mapInPandas``), retrying a
     group that raises ``OSError`` up to ``max_retries`` times with
     exponential backoff. ``writer`` returns the request's name, or the name
     and the set of ``seq`` of actions the store rejected. The result has one
@@ -305,36 +306,44 @@ def bulk_write(
     valid = actions.where(has_id() & F.coalesce(normalized_op().isin(OPS), F.lit(False)))
     staged = valid.select("seq", normalized_op().alias("op"), *DOC_KEY, "body")
 
-    def send(batches):
+    def groups(batches):
+        rest = None
         for pdf in batches:
-            pdf = pdf.sort_values("seq")
-            for start in range(0, len(pdf), max_actions):
-                group = pdf.iloc[start : start + max_actions]
-                attempts, name, rejected = 0, "", None
-                while attempts <= max_retries:
-                    attempts += 1
-                    try:
-                        answer = writer(group)
-                        name, rejected = answer if isinstance(answer, tuple) else (answer, set())
-                        break
-                    except OSError:
-                        if backoff_s:
-                            time.sleep(backoff_s * (2 ** (attempts - 1)))
-                if rejected is None:
-                    status = ["failed"] * len(group)
-                else:
-                    status = ["failed" if q in rejected else "ok" for q in group["seq"]]
-                yield pd.DataFrame(
-                    {
-                        "seq": group["seq"].astype("int64"),
-                        "op": group["op"],
-                        "batch": name,
-                        "attempts": attempts,
-                        "status": status,
-                    }
-                )
-
-    return staged.mapInPandas(send, BULK_RESULT)
+            rest = pdf if rest is None else pd.concat([rest, pdf])
+            full = len(rest) - len(rest) % max_actions
+            for start in range(0, full, max_actions):
+                yield rest.iloc[start : start + max_actions]
+            rest = rest.iloc[full:]
+        if rest is not None and len(rest):
+            yield rest
+
+    def send(batches):
+        for group in groups(batches):
+            attempts, name, rejected = 0, "", None
+            while attempts <= max_retries:
+                attempts += 1
+                try:
+                    answer = writer(group)
+                    name, rejected = answer if isinstance(answer, tuple) else (answer, set())
+                    break
+                except OSError:
+                    if backoff_s:
+                        time.sleep(backoff_s * (2 ** (attempts - 1)))
+            if rejected is None:
+                status = ["failed"] * len(group)
+            else:
+                status = ["failed" if q in rejected else "ok" for q in group["seq"]]
+            yield pd.DataFrame(
+                {
+                    "seq": group["seq"].astype("int64"),
+                    "op": group["op"],
+                    "batch": name,
+                    "attempts": attempts,
+                    "status": status,
+                }
+            )
+
+    return staged.repartition(*DOC_KEY).sortWithinPartitions("seq").mapInPandas(send, BULK_RESULT)
 
 
 def reroute_failed(actions: DataFrame, status: DataFrame) -> DataFrame:
