@@ -76,6 +76,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found[57].class_id == 0 and found[102].class_id == 101 and found[100].class_id == 100
 
 
+def test_borderline_pairs_are_found_beside_a_large_group(spark):
+    group = [(i, " ".join([*WORDS[:200], f"copy{i}"])) for i in range(300)]
+    pairs = []
+    for i in range(1000, 1400, 2):
+        words = [f"p{i}x{k}" for k in range(104)]
+        pairs += [(i, " ".join(words)), (i + 1, " ".join([*words[:93], *(f"q{i}x{k}" for k in range(11))]))]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(group + pairs, "doc_id long, text string")))
+    assert all(found[i].class_id == 0 for i, _ in group)
+    assert sum(found[i + 1].class_id == i for i in range(1000, 1400, 2)) >= 0.99 * 200
+
+
 def test_repeated_strings_match_a_scan(docs):
     found = by_id(substring_dedup.remove_repeats(docs))
     seen: dict[bytes, int] = {}

@@ -2,14 +2,10 @@
 
 A document is the set of its five-word shingles. Each of ``TREES`` prefix tries
 holds a label per document, ``LONGEST`` MinHash values one after the other. Two
-documents that share a long prefix in some trie are probably very similar. The
-search starts with whole labels and shortens the matched prefix step by step. At
-each step only nodes where longer prefixes part can bring new pairs together.
-
-Every link found says how likely it was to be found at the present length, so the
-links together tell how many there should be. The search ends once the share found
-reaches the target recall, at the latest at the length ``SHORTEST``, which finds
-99.9 % of links at the lowest similarity that counts.
+documents that share a prefix in some trie meet there. The shorter the prefix, the
+less similar documents meet. Its length is chosen so that even two documents of the
+lowest similarity that counts meet with the target recall. This holds for each pair,
+whatever else is in the corpus.
 
 Pairs that meet are compared in full, by all of their shingles. A node with many
 members is cut into blocks, and each pair of blocks is a task. Pairs never leave
@@ -32,7 +28,7 @@ from tideline.llm.tables import read, stored, whole_text
 
 SHINGLE = 5
 TREES = 10
-LONGEST, SHORTEST = 6, 3
+LONGEST = 6
 BLOCK = 512
 #: Columns of the shingle matrix that are multiplied at once.
 STRIPE = 4096
@@ -87,8 +83,8 @@ def _prefixes(labels: pa.Array, length: int) -> np.ndarray:
     return (mixed(values[:, :, :length].astype(np.uint64) + np.uint64(1)) * _RANDOM[:length]).sum(axis=2)
 
 
-def _new_pairs(rows: pa.RecordBatch, length: int, before: int | None) -> np.ndarray:
-    """Pairs of a task's rows that meet here first: in no earlier tree or step.
+def _new_pairs(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    """Pairs of a task's rows that meet here first, in no earlier tree.
 
     ``side`` is 0 in a task of one block, else 1 or 2 for the row's block.
     """
@@ -96,9 +92,6 @@ def _new_pairs(rows: pa.RecordBatch, length: int, before: int | None) -> np.ndar
     here = _prefixes(rows["labels"], length)[:, : tree + 1]
     same = here[:, None, :] == here[None, :, :]
     new = same[:, :, tree] & ~same[:, :, :tree].any(axis=2)
-    if before:
-        longer = _prefixes(rows["labels"], before)
-        new &= ~(longer[:, None, :] == longer[None, :, :]).any(axis=2)
     side = rows["side"].to_numpy()
     if side[0]:
         new &= side[:, None] != side[None, :]
@@ -142,6 +135,14 @@ def chance_found(similarity: np.ndarray | float, length: int) -> np.ndarray | fl
     return 1 - (1 - similarity**length) ** TREES
 
 
+def prefix_length(similarity: float, recall: float) -> int:
+    """The longest prefix by which pairs of this similarity meet with this recall.
+
+    It is 1, where most pairs meet, if no length reaches the recall.
+    """
+    return next((n for n in range(LONGEST, 1, -1) if chance_found(similarity, n) >= recall), 1)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.998) -> DataFrame:
     """Groups of documents that are connected by links of at least ``similarity``.
 
@@ -152,7 +153,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     White space separates words, which are compared unchanged. A text of one to
     four words is one shingle. A null or blank text has no links and is a group
     of its own. Rows that repeat a doc_id count as copies.
+
+    A link of the lowest similarity is found with a chance of at least ``recall``,
+    closer ones with a higher chance.
     """
+    length = prefix_length(similarity, recall)
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     signed = stored(docs.mapInArrow(_sign, "doc_id long, digest binary, labels binary"), "near-signatures")
     classes = stored(
@@ -163,15 +168,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         "near-classes",
     )
 
-    def tries(table: DataFrame, length: int, before: int | None = None) -> DataFrame:
-        label = f"substring(labels, tree * {_LABEL_BYTES} + 1, {{}})"
-        return table.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumns(
-            {"prefix": F.expr(label.format(4 * length)), "longer": F.expr(label.format(4 * (before or length)))}
-        )
-
-    met = tries(classes.select("rep_id", "labels"), SHORTEST).select("rep_id", "tree", "prefix")
-    shared = met.groupBy("tree", "prefix").count().where("count > 1")
-    wanted = classes.join(met.join(shared, ["tree", "prefix"]).select("rep_id").distinct(), "rep_id")
+    met = _placed(classes, length).select("rep_id", "tree", "prefix")
+    nodes = stored(met.groupBy("tree", "prefix").agg(F.count("*").alias("size")).where("size > 1"), "near-nodes")
+    wanted = classes.join(met.join(nodes, ["tree", "prefix"]).select("rep_id").distinct(), "rep_id")
     near = stored(
         wanted.select("rep_id", "labels", "copies")
         .join(docs.withColumnRenamed("doc_id", "rep_id").dropDuplicates(["rep_id"]), "rep_id")
@@ -179,20 +178,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         "near-shingles",
     )
 
-    steps, before, all_links = list(range(LONGEST, SHORTEST - 1, -1)), None, None
-    for length in steps:
-        links = stored(_links_at(near, tries, length, before, similarity, steps), "near-links")
-        all_links = links if all_links is None else all_links.union(links)
-        found, likely = all_links.agg(
-            F.sum("found"), F.sum(F.element_at("likely", steps.index(length) + 1))
-        ).first()
-        if not found or found >= recall * likely:
-            if found or length == SHORTEST:
-                break
-        before = length
-
-    counted = all_links.groupBy("rep_id").agg(F.sum("links").alias("links"))
-    heads = components(all_links.where("rep_id > root").select(F.col("rep_id").alias("high"), F.col("root").alias("low")).distinct())
+    linked = stored(_links(near, nodes, length, similarity), "near-links")
+    counted = linked.groupBy("rep_id").agg(F.sum("links").alias("links"))
+    heads = components(linked.where("rep_id > root").select(F.col("rep_id").alias("high"), F.col("root").alias("low")).distinct())
     found = (
         classes.select("digest", "rep_id", "copies")
         .join(counted, "rep_id", "left")
@@ -212,21 +200,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     )
 
 
-def _links_at(near: DataFrame, tries, length: int, before: int | None, similarity: float, steps: list[int]) -> DataFrame:
-    """Links between documents that first meet at this prefix length.
+def _placed(table: DataFrame, length: int) -> DataFrame:
+    """``table`` (rep_id, labels) once per tree, with the prefix of its label there."""
+    prefix = F.expr(f"substring(labels, tree * {_LABEL_BYTES} + 1, {4 * length})")
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    return table.select("rep_id", "labels", trees.alias("tree")).withColumn("prefix", prefix)
+
 
-    Returns, per document and task: links (documents linked, with their copies),
-    found (links, each counted from both ends), likely (for each step, how many
-    links these stand for) and root, a connected document with the smallest id.
+def _links(near: DataFrame, nodes: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Links between documents that share a prefix of this length.
+
+    Returns, per document and task: links (documents linked, with their copies) and
+    root, a connected document with the smallest id.
     """
-    placed = tries(near.select("rep_id", "labels"), length, before)
-    nodes = placed.groupBy("tree", "prefix").agg(
-        F.count("*").alias("size"), (F.min("longer") < F.max("longer")).alias("parts")
-    )
-    nodes = nodes.where("parts" if before else "size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = (
-        placed.join(nodes, ["tree", "prefix"])
+        _placed(near, length)
+        .join(nodes, ["tree", "prefix"])
         .withColumn("mine", F.pmod(F.xxhash64("rep_id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
@@ -240,7 +230,7 @@ def _links_at(near: DataFrame, tries, length: int, before: int | None, similarit
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in task_rows(batches):
-            kept = _new_pairs(rows, length, before).any(axis=1)
+            kept = _new_pairs(rows, length).any(axis=1)
             if kept.any():
                 yield rows.select(["task", "tree", "side", "rep_id"]).filter(pa.array(kept))
 
@@ -249,20 +239,17 @@ def _links_at(near: DataFrame, tries, length: int, before: int | None, similarit
             rows = rows.sort_by("rep_id")
             sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()]
             alike = _similarities(sets)
-            linked = _new_pairs(rows, length, before) & (alike >= np.float32(similarity) - 1e-6)
+            linked = _new_pairs(rows, length) & (alike >= np.float32(similarity) - 1e-6)
             some = linked.any(axis=1)
             if some.any():
-                likely = [np.where(linked, 1 / chance_found(alike, n), 0).sum(axis=1)[some] for n in steps]
                 ids = rows["rep_id"].to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[some]),
                         pa.array((linked @ rows["copies"].to_numpy())[some]),
-                        pa.array(linked.sum(axis=1)[some]),
-                        pa.array(np.column_stack(likely).astype(float).tolist(), pa.list_(pa.float64())),
                         pa.array(ids[_roots(linked)][some]),
                     ],
-                    ["rep_id", "links", "found", "likely", "root"],
+                    ["rep_id", "links", "root"],
                 )
 
     met = (
@@ -274,7 +261,7 @@ def _links_at(near: DataFrame, tries, length: int, before: int | None, similarit
         met.join(near, "rep_id")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(verify, "rep_id long, links long, found long, likely array<double>, root long")
+        .mapInArrow(verify, "rep_id long, links long, root long")
     )
 
 
