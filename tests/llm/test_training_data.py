@@ -127,6 +127,20 @@ def test_repeated_passages_match_a_scan(docs):
         assert found[i].kept == " ".join(x for x, out in zip(w, gone) if not out)
 
 
+def test_a_phrase_among_over_a_million_different_words():
+    import numpy as np
+
+    # Made-up word hashes: 8 shared words with 12 others on either side, which only documents 7 and 50,007 share.
+    rows = np.arange(50_008 * 32, dtype=np.uint64).reshape(-1, 32)
+    rows[:, 12:20] = rows[0, 12:20]
+    rows[50_007, 5:30] = rows[7, 5:30]
+    group = (list(range(len(rows))), [100] * len(rows), [row.tobytes() for row in rows])
+    found = set()
+    for doc_id, first, last in phrase_dedup._repeats_of_earlier(iter([group])):
+        found |= {(doc_id, at) for at in range(first, last)}
+    assert found == {(50_007, at) for at in range(105, 130)}
+
+
 def test_maximal_repeats_list_all_occurrences():
     groups = {size: sorted(places) for size, places in substring_dedup.maximal_repeats([b"xabcdey", b"zabcdew", b"qabcdr"], 3)}
     assert groups == {5: [(0, 1), (1, 1)], 4: [(0, 1), (1, 1), (2, 1)]}

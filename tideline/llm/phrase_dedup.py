@@ -4,6 +4,7 @@ Stretches of words around a common anchor meet in one shard. The windows that oc
 there more than once are confirmed as recurring passages and compiled into an
 Aho-Corasick automaton, with one character per distinct word. Every stretch then
 streams through it, which locates each occurrence; all but the first are removed.
+If an anchor has more stretches than a shard holds, its windows are dealt to shards.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.repeats import Windows, covered_ranges, removed_symbols, repeated_anchors
-from tideline.llm.symbols import SPACE, stretch_hashes, words
+from tideline.llm.symbols import SPACE, run_hashes, stretch_hashes, words
 from tideline.llm.tables import read, whole_text
 
 LENGTH = 20
 ANCHOR = 8
-#: Words in the stretches of one automaton, which bounds its memory.
+#: Words in the stretches of one automaton, at most. Bounds its memory, and its distinct
+#: words, as there are 2**20 characters for them.
 SHARD_WORDS = 100_000
 #: Characters from here on number the words; none of them is a surrogate.
 FIRST_CHARACTER = 0x10000
+#: The document and place of each occurrence of a stretch of word hashes.
+Shard = dict[bytes, list[tuple[int, int]]]
 REMOVED_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 
 
@@ -83,29 +87,68 @@ def _merged(ranges: Iterator[tuple[int, int, int]]) -> Iterator[tuple[int, int,
         yield last
 
 
-def _repeats_of_earlier(groups: Iterator[tuple[list[int], list[int], list[bytes]]]) -> Iterator[tuple[int, int, int]]:
-    shard: dict[bytes, list[tuple[int, int]]] = {}
-    size = 0
+def _search(shard: Shard) -> Iterator[tuple[int, int, int]]:
+    hashes = np.frombuffer(b"".join(shard), dtype=np.uint64)
+    _, numbers = np.unique(hashes, return_inverse=True)
+    text = (numbers.astype("<u4") + np.uint32(FIRST_CHARACTER)).tobytes().decode("utf-32-le")
+    ends = np.cumsum([len(s) // 8 for s in shard]).tolist()
+    texts = {text[a:b]: places for a, b, places in zip([0, *ends], ends, shard.values())}
+    return _merged(later_occurrences(texts, LENGTH))
+
 
-    def search() -> Iterator[tuple[int, int, int]]:
-        hashes = np.frombuffer(b"".join(shard), dtype=np.uint64)
-        _, numbers = np.unique(hashes, return_inverse=True)
-        text = (numbers.astype("<u4") + np.uint32(FIRST_CHARACTER)).tobytes().decode("utf-32-le")
-        ends = np.cumsum([len(s) // 8 for s in shard]).tolist()
-        texts = {text[a:b]: places for a, b, places in zip([0, *ends], ends, shard.values())}
-        return _merged(later_occurrences(texts, LENGTH))
+def _split(group: Shard) -> Iterator[Shard]:
+    """The windows of a large group, dealt to shards by their hashes.
 
+    Equal windows have equal hashes and stay together. Windows whose hash occurs
+    once can't repeat and are left out.
+    """
+    symbols = np.frombuffer(b"".join(group), dtype=np.uint64)
+    places = list(group.values())
+    sizes = np.array([len(s) // 8 for s in group])
+    begins = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes - LENGTH + 1)
+    offset = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    starts = begins[owner] + offset
+    hashes = run_hashes(symbols, LENGTH)[starts]
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    lasts = np.append(firsts[1:], len(hashes))
+    again = np.add.reduceat(np.array([len(p) for p in places])[owner[order]], firsts) > 1
+    firsts, lasts = firsts[again], lasts[again]
+    shard: Shard = {}
+    for first, last in zip(firsts.tolist(), lasts.tolist()):
+        for k in order[first:last].tolist():
+            window = symbols[starts[k] : starts[k] + LENGTH].tobytes()
+            at = int(offset[k])
+            shard.setdefault(window, []).extend((doc_id, place + at) for doc_id, place in places[owner[k]])
+        if (len(shard) + 1) * LENGTH > SHARD_WORDS:
+            yield shard
+            shard = {}
+    if shard:
+        yield shard
+
+
+def _repeats_of_earlier(groups: Iterator[tuple[list[int], list[int], list[bytes]]]) -> Iterator[tuple[int, int, int]]:
+    shard: Shard = {}
+    size = 0
     for ids, places, stretches in groups:
+        group: Shard = {}
         for doc_id, place, stretch in zip(ids, places, stretches):
-            if stretch not in shard:
-                size += len(stretch) // 8
-            shard.setdefault(stretch, []).append((doc_id, place))
-        if size >= SHARD_WORDS:
-            yield from search()
-            shard.clear()
-            size = 0
+            group.setdefault(stretch, []).append((doc_id, place))
+        more = sum(map(len, group)) // 8
+        if more > SHARD_WORDS:
+            for part in _split(group):
+                yield from _search(part)
+            continue
+        if size + more > SHARD_WORDS:
+            yield from _search(shard)
+            shard, size = {}, 0
+        for stretch, found in group.items():
+            shard.setdefault(stretch, []).extend(found)
+        size += more
     if shard:
-        yield from search()
+        yield from _search(shard)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
