@@ -214,6 +214,16 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
 
 
 @pytest.mark.parametrize(
+def test_toxic_words_are_learnt_from_balanced_labels(spark):
+    # Made-up texts; half are marked as toxic, by a word that is on no list.
+    rows = [(i, f"{WORDS[i % 7]} {'zorgulon' if i % 2 else 'meadow'} t{i} {WORDS[i % 11]}", i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    fresh = spark.createDataFrame([(1, "you zorgulon there"), (2, "a meadow there")], "doc_id long, text string")
+    found = by_id(toxicity.toxicity(fresh, model))
+    assert found[1].score > 0.7 and found[2].score < 0.3
+
+
     "operator",
     [
         exact_dedup.exact_groups,

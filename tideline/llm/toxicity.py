@@ -85,9 +85,10 @@ class Lexicon:
 def mine_lexicon(labelled: DataFrame) -> np.ndarray:
     """Words and beginnings that are typical of toxic texts, most typical first.
 
-    Counted over ``labelled`` (text, toxic). A word counts if its share of toxic
-    texts would hardly come about by chance: its log-likelihood ratio against the
-    share among all texts is over ``EVIDENCE``.
+    Counted over ``labelled`` (text, toxic). A word counts if its odds of being in a
+    toxic text are over three times those of all texts, and would hardly come about
+    by chance: the log-likelihood ratio against the share among all texts is over
+    ``EVIDENCE``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ def mine_lexicon(labelled: DataFrame) -> np.ndarray:
     clean = F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - base))).otherwise(0.0)
     evidence = F.col("bad") * F.log(share / base) + clean
     found = (
-        counts.where(share > min(1.0, 3 * base))
+        counts.where(F.col("bad") * (1 - base) > 3 * base * F.col("good"))
         .select("key", evidence.alias("evidence"))
         .where(F.col("evidence") > EVIDENCE)
         .orderBy(F.desc("evidence"), "key")
