@@ -200,6 +200,13 @@ def test_forward_sum_equals_listed_segmentations():
     assert total[3, 0, 0] == pytest.approx(0.1 * 0.3 * 0.25 + 0.1 * 0.15 + 0.2 * 0.25)
 
 
+def test_rare_languages_are_learnt_from_a_sample(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(3000)]
+    rows += [(3000 + i, "le chat et le chien", f"rare{i}") for i in range(5)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100)
+    assert model["languages"] == ["en", *(f"rare{i}" for i in range(5))]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     found = language_id.held_out_languages(spark, f"{data_dir}/sf0.001")
     truth = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "lang")
@@ -207,13 +214,6 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert (rows.lang == rows.lang_pred).mean() > 0.9
 
 
-def test_toxicity_of_held_out_documents(spark, data_dir):
-    found = toxicity.held_out_toxicity(spark, f"{data_dir}/sf0.1")
-    rows = found.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").where("held_out").toPandas()
-    assert (rows.toxic == rows.predicted).mean() > 0.95
-
-
-@pytest.mark.parametrize(
 def test_toxic_words_are_learnt_from_balanced_labels(spark):
     # Made-up texts; half are marked as toxic, by a word that is on no list.
     rows = [(i, f"{WORDS[i % 7]} {'zorgulon' if i % 2 else 'meadow'} t{i} {WORDS[i % 11]}", i % 2) for i in range(400)]
@@ -224,6 +224,13 @@ def test_toxic_words_are_learnt_from_balanced_labels(spark):
     assert found[1].score > 0.7 and found[2].score < 0.3
 
 
+def test_toxicity_of_held_out_documents(spark, data_dir):
+    found = toxicity.held_out_toxicity(spark, f"{data_dir}/sf0.1")
+    rows = found.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").where("held_out").toPandas()
+    assert (rows.toxic == rows.predicted).mean() > 0.95
+
+
+@pytest.mark.parametrize(
     "operator",
     [
         exact_dedup.exact_groups,

@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Words whose scores a task keeps for the texts to come.
 REMEMBERED = 200_000
+#: Rows are drawn by a number from 0 to below this.
+DRAWS = 1 << 40
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -144,19 +146,36 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return np.vstack([known / known.sum(axis=0) * (1 - UNKNOWN), np.full((1, counts.shape[1]), UNKNOWN)])
 
 
+def equal_share(sizes: list[int], total: int) -> float:
+    """How many rows each group gives, if smaller groups give all, for ``total`` in sum."""
+    share = 0.0
+    for done, size in enumerate(sorted(sizes)):
+        share = total / (len(sizes) - done)
+        if size > share:
+            return share
+        total -= size
+    return max(sizes, default=0)
+
+
 def train(docs: DataFrame, path: str | None = None, rounds: int = 2, sample_rows: int = 10_000) -> dict:
     """Piece probabilities per language from ``docs`` (doc_id, text, lang).
 
     The model is fitted on about ``sample_rows`` rows that have a text and a
-    lang, chosen by a hash of the doc_id, or on all if there are fewer. Each
-    round sums the expected piece uses of all words under the last round's
+    lang, or on all if there are fewer. Every language gives equally many, chosen
+    by a hash of the doc_id, or all of its rows if it has fewer, and at least one.
+    Each round sums the expected piece uses of all words under the last round's
     probabilities, starting from equal ones. Without a labelled word the model
     has no languages.
     """
     pieces = vocabulary(path)
     docs = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) < int(share * (1 << 20))
+    docs = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(DRAWS)))
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("least")).collect()
+    each = equal_share([row["size"] for row in sizes], sample_rows)
+    limits = docs.sparkSession.createDataFrame(
+        [(row["lang"], max(row["least"] + 1, int(min(1.0, each / row["size"]) * DRAWS))) for row in sizes],
+        "lang string, below long",
+    )
 
     def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -165,7 +184,8 @@ def train(docs: DataFrame, path: str | None = None, rounds: int = 2, sample_rows
                 yield pd.DataFrame({"lang": lang, "word": words.index, "uses": words.to_numpy()})
 
     words = stored(
-        docs.where(chosen)
+        docs.join(F.broadcast(limits), "lang")
+        .where("draw < below")
         .select("text", "lang")
         .mapInPandas(count_words, "lang string, word string, uses long")
         .groupBy("lang", "word")
