@@ -190,6 +190,20 @@ def test_notices_are_located(spark):
     assert [(r.doc_id, r.license, text[r.start : r.end]) for r in found] == [(1, "mit", "Released under the  MIT license")]
 
 
+def test_short_notices_are_found_with_a_changed_word(spark):
+    texts = {
+        "Released under MIT License": "mit",
+        "Released under an MIT License": "mit",
+        "Released under the BSD License": None,
+        "It is licensed under Apache License, Version 2.0": "apache-2.0",
+        "This work was licensed under a GNU General Public License, version 3": "gpl-3.0",
+        "This is free, unencumbered software released to the public domain": "unlicense",
+    }
+    rows = [(i, f"Some words. {text}. More words.") for i, text in enumerate(texts)]
+    found = by_id(licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.license for i, r in found.items()} == {i: n for i, n in enumerate(texts.values()) if n}
+
+
 def test_forward_sum_equals_listed_segmentations():
     lattice = language_id.PieceLattice(["▁", "▁a", "a", "ab", "b"])
     chances = {"▁": 0.1, "▁a": 0.2, "a": 0.3, "ab": 0.15, "b": 0.25}

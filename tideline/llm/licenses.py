@@ -6,6 +6,9 @@ a fingerprint to the places where notices have it. Every run of three words of a
 document is looked up; a find fixes a candidate and where it would begin. Then the
 notice is aligned with the document's words near that place, within a band that
 allows for added, missing and changed words.
+
+A few changed words can break every run of a short notice. It is looked up by single
+words instead, one more than may be missing, so that one of them is always there.
 """
 
 from __future__ import annotations
@@ -63,6 +66,17 @@ NOTICES = {
     ),
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
+# Words that tell a short notice from the same sentence about another licence.
+TELLING = {
+    "apache-2.0": ("apache", "2"),
+    "cc-by-4.0": ("attribution", "4"),
+    "cc-by-sa-4.0": ("sharealike", "4"),
+    "cc-by-nc-4.0": ("nc", "4"),
+    "gpl-3.0": ("gnu", "3"),
+    "mit": ("mit",),
+}
+#: Notices of up to this many words are short.
+SHORT = 25
 RUN = 3
 WINDOW = 4
 TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -101,18 +115,29 @@ def align(notice: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int, in
 
 
 class NoticeIndex:
-    """Fingerprints of notices, and the words of each as hashes."""
+    """Fingerprints of notices, and the words of each as hashes.
+
+    ``telling`` has the words that a text must have to match the notice at all.
+    """
 
-    def __init__(self, notices: Mapping[str, str]):
-        self.names, self.words, entries = list(notices), [], []
+    def __init__(self, notices: Mapping[str, str], coverage: float):
+        self.names, self.words, self.telling, entries = list(notices), [], [], []
         for number, text in enumerate(notices.values()):
             tokens = TOKEN.findall(text.encode().lower())
             ends = np.cumsum([len(t) for t in tokens])
             data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
             hashes = stretch_hashes(data, ends - [len(t) for t in tokens], ends)
             self.words.append(hashes)
-            runs = run_hashes(hashes, RUN)
-            entries += [(int(runs[place]), number, int(place)) for place in winnow(runs)]
+            needed = TELLING.get(self.names[number], ()) if text == NOTICES.get(self.names[number]) else ()
+            self.telling.append(hashes[[tokens.index(word.encode()) for word in needed]])
+            if len(tokens) <= SHORT:
+                missing = sum(len(tokens) - k >= coverage * len(tokens) for k in range(1, len(tokens)))
+                # Long words are rare in other texts.
+                longest = sorted(range(len(tokens)), key=lambda place: -len(tokens[place]))[: missing + 1]
+                entries += [(int(hashes[place]), number, place) for place in longest]
+            else:
+                runs = run_hashes(hashes, RUN)
+                entries += [(int(runs[place]), number, int(place)) for place in winnow(runs)]
         entries.sort()
         self.keys = np.array([key for key, _, _ in entries], dtype=np.uint64)
         self.places = [entry[1:] for entry in entries]
@@ -121,13 +146,13 @@ class NoticeIndex:
 
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, notice, and the word at which the notice would begin."""
-        runs = run_hashes(hashes, RUN)
-        for at in np.flatnonzero(self.seen[runs >> np.uint64(44)]):
-            row = int(np.searchsorted(bounds, at, side="right")) - 1
-            if at + RUN <= bounds[row + 1]:
-                left, right = np.searchsorted(self.keys, runs[at], side="left"), np.searchsorted(self.keys, runs[at], side="right")
-                for number, place in self.places[left:right]:
-                    yield row, number, int(at) - place
+        for size, runs in ((1, hashes), (RUN, run_hashes(hashes, RUN))):
+            for at in np.flatnonzero(self.seen[runs >> np.uint64(44)]):
+                row = int(np.searchsorted(bounds, at, side="right")) - 1
+                if at + size <= bounds[row + 1]:
+                    left, right = (np.searchsorted(self.keys, runs[at], side=side) for side in ("left", "right"))
+                    for number, place in self.places[left:right]:
+                        yield row, number, int(at) - place
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.8) -> DataFrame:
@@ -139,11 +164,12 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage
     notices at one place, such as a short one within a longer one, both are given.
 
     Case and punctuation do not count. Null and blank texts have no notices. Rows
-    that repeat a doc_id are searched separately. A notice needs three words.
+    that repeat a doc_id are searched separately. A short notice of ``NOTICES`` also
+    needs its words in ``TELLING``, such as the licence's name.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices)
+        index = NoticeIndex(notices, coverage)
         for batch in batches:
             rows = []
             for first_row, data, offsets in slices(batch["text"]):
@@ -160,7 +186,8 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage
                     shift = low - (begin - band)
                     text = np.concatenate([np.zeros(shift, dtype=np.uint64), hashes[low:high]])
                     matches, first, last = align(notice, text, band)
-                    if matches >= coverage * len(notice):
+                    told = np.isin(index.telling[number], text[first : last + 1]).all()
+                    if matches >= coverage * len(notice) and told:
                         first, last = first + begin - band, last + begin - band
                         done[row, number] = last + 1
                         head = data[offsets[row] : starts[first]].tobytes().decode()
