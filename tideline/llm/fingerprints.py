@@ -1,0 +1,213 @@
+"""Short fingerprints of whole texts, whose likeness estimates the texts' overlap.
+
+Every run of five words is hashed once. The hash's top bits choose one of 512 bins,
+and each bin keeps its smallest hash (one-permutation MinHash). An empty bin takes the
+value of a filled one: it tries bins in an order that depends on its own number alone,
+so two texts with the same filled bins choose alike (optimal densification). Of each
+bin only the four lowest bits are stored, 256 bytes a text. Unequal bins agree in these
+bits once in 16 times, and ``likeness`` takes that share out again.
+
+All of it is column expressions, so texts never leave the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tideline.llm.tables import SPACES, read, whole_text
+
+BIN_BITS, KEPT_BITS = 9, 4
+BINS = 1 << BIN_BITS
+SHINGLE = 5
+#: Bins that an empty one tries in turn before all filled ones are compared.
+TRIES = 32
+#: Bins packed into one long.
+PER_LONG = 64 // KEPT_BITS
+#: The largest hash of a bin; it stands for an empty one.
+EMPTY = (1 << (64 - BIN_BITS)) - 1
+
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words; each character counts as one.
+UNSPACED = "(?=[\\u0E00-\\x{3FFFF}])([\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}])"
+
+#: Documents are put in order within ranges of their ids: at most ``COARSE * MOST_FINE``, of about ``RANGE_ROWS`` rows.
+COARSE, MOST_FINE, RANGE_ROWS = 64, 1024, 2048
+
+
+def held(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def shingle_hashes(text: Column) -> Column:
+    """A hash for each run of five words; of fewer words, one for all of them."""
+    words = F.array_remove(F.split(F.regexp_replace(text, UNSPACED, " $1 "), SPACES), "")
+    return held(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda h: F.when(
+            F.size(h) > 0,
+            F.transform(
+                F.sequence(F.lit(0), F.greatest(F.size(h) - SHINGLE, F.lit(0))),
+                lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE)]),
+            ),
+        ),
+    )
+
+
+def _smallest_per_bin(hashes: Column) -> Column:
+    """For each bin the kept bits of its smallest hash, null for an empty bin."""
+    ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), 64 - BIN_BITS).bitwiseOR(F.lit(EMPTY)))
+    bin_of = lambda h: F.shiftrightunsigned(h, 64 - BIN_BITS)
+    return held(
+        F.sort_array(F.concat(hashes, ends)),
+        lambda s: F.transform(
+            F.filter(s, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(s, i - 1)))),
+            lambda h: F.when(h.bitwiseAND(F.lit(EMPTY)) != EMPTY, h.bitwiseAND(F.lit((1 << KEPT_BITS) - 1))),
+        ),
+    )
+
+
+def _filled(bins: Column) -> Column:
+    """``bins`` with a filled bin's value in each empty one."""
+
+    def tried(b: Column, i: Column) -> list[Column]:
+        return [F.get(b, F.xxhash64(F.lit(t), i).bitwiseAND(F.lit(BINS - 1)).cast("int")) for t in range(TRIES)]
+
+    def nearest(full: Column, i: Column) -> Column:
+        # The filled bin that comes first in an order of bin i's own.
+        return F.array_min(F.transform(full, lambda x: F.struct(F.xxhash64(i, x["bin"]), x["v"].alias("v"))))["v"]
+
+    numbered = lambda b: F.transform(b, lambda v, i: F.when(v.isNotNull(), F.struct(i.alias("bin"), v.alias("v"))))
+    return held(
+        bins,
+        lambda b: held(
+            F.array_compact(numbered(b)),
+            lambda full: F.transform(b, lambda v, i: F.coalesce(v, *tried(b, i), nearest(full, i))),
+        ),
+    )
+
+
+def fingerprint(text: Column) -> Column:
+    """The packed fingerprint of a text: 32 longs, or null if it has no word."""
+    packed = lambda s: F.transform(
+        F.sequence(F.lit(0), F.lit(BINS // PER_LONG - 1)),
+        lambda g: reduce(
+            Column.bitwiseOR,
+            [F.shiftleft(F.get(s, g * PER_LONG + k), KEPT_BITS * k) for k in range(PER_LONG)],
+        ),
+    )
+    return held(
+        shingle_hashes(text),
+        lambda hashes: F.when(hashes.isNotNull(), held(_filled(_smallest_per_bin(hashes)), packed)),
+    )
+
+
+def as_text(packed: Column) -> Column:
+    """A fingerprint in hexadecimal digits; an empty string for a text without words."""
+    return F.coalesce(F.array_join(F.transform(packed, lambda x: F.lpad(F.hex(x), 16, "0")), ""), F.lit(""))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """The estimated share of shingles that two fingerprinted texts have in common, 0 to 1.
+
+    Texts without words are like each other and unlike all others.
+    """
+
+    def equal_bins(x: Column, y: Column) -> Column:
+        d = x.bitwiseXOR(y)
+        d = d.bitwiseOR(F.shiftrightunsigned(d, 1))
+        d = d.bitwiseOR(F.shiftrightunsigned(d, 2))
+        return F.lit(PER_LONG) - F.bit_count(d.bitwiseAND(F.lit(0x1111111111111111)))
+
+    chance = 1 / (1 << KEPT_BITS)
+    same = F.aggregate(F.zip_with(a, b, equal_bins), F.lit(0), lambda total, n: total + n) / BINS
+    both = F.greatest(F.lit(0.0), (same - chance) / (1 - chance))
+    return F.coalesce(both, (a.isNull() & b.isNull()).cast("double"))
+
+
+def id_range(ids: DataFrame) -> Column:
+    """A number for each ``doc_id`` that never falls as ids rise, for a few thousand rows each.
+
+    Quantiles of the ids bound 64 parts, each cut into equal steps, so that gaps
+    in the ids leave no range much larger than others.
+    """
+    points = [i / COARSE for i in range(1, COARSE)]
+    rows, low, high, cuts = ids.agg(F.count("doc_id"), F.min("doc_id"), F.max("doc_id"), F.percentile_approx("doc_id", points, 10_000)).first()
+    if not rows:
+        return F.lit(0).cast("long")
+    bounds = [low, *sorted(set(cuts) - {low}), high + 1]
+    fine = min(MOST_FINE, max(1, rows // COARSE // RANGE_ROWS))
+    steps = [float(-(-(b - a) // fine)) for a, b in zip(bounds, bounds[1:])]
+    part = reduce(lambda total, cut: total + (F.col("doc_id") >= cut).cast("int"), bounds[1:-1], F.lit(0))
+    of_part = lambda values: F.get(F.array(*map(F.lit, values)), part)
+    step = of_part(steps)
+    within = F.floor(F.col("doc_id") / step) - F.floor(of_part([float(b) for b in bounds[:-1]]) / step)
+    return part.cast("long") * (fine + 2) + within
+
+
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``: the given columns of the document that follows by falling doc_id.
+
+    The first document follows the last. Rows that share a doc_id follow each
+    other by their text. A row without a doc_id has no place and a null ``next``.
+
+    Documents are ordered within ranges of ids. The first of each range is copied
+    to the end of the range before it, so each text is shuffled once.
+    """
+    placed = docs.where("doc_id is not null").withColumn("range", id_range(docs.select("doc_id")))
+    every = Window.orderBy("range")
+    heads = (
+        placed.groupBy("range").agg(F.max("doc_id").alias("doc_id"))
+        .select("doc_id", F.coalesce(F.lead("range").over(every), F.min("range").over(Window.partitionBy())).alias("range"))
+    )
+    # One row a range: at most 2^16 and a few.
+    copies = placed.drop("range").join(F.broadcast(heads), "doc_id").withColumn("copy", F.lit(1))
+    order = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"), "text")
+    following = (
+        placed.withColumn("copy", F.lit(0)).unionByName(copies)
+        .withColumn("next", F.lead(F.struct(*columns)).over(order))
+        .where("copy = 0").drop("copy", "range")
+    )
+    return following.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+
+
+def edited_text() -> Column:
+    """The text with its last half replaced by as much of the next document's beginning."""
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    return F.concat(F.left("text", F.char_length("text") - half), F.left(F.coalesce("next.text", F.lit("")), half))
+
+
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """Fingerprints of documents (doc_id, text) and of a half-edited form of each.
+
+    Returns one row per row of ``docs``: doc_id, n_chars, edited_sha256,
+    fingerprint, edited_fingerprint, near_edited (likeness of the text and its
+    edited form) and near_next (of the text and the next document by falling
+    doc_id). Equal texts have equal fingerprints.
+
+    A null text counts as empty. A row without a doc_id has no next document: its
+    edited text ends after the first half and near_next is null. Other columns are
+    not read. No rows in, no rows out.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("packed", fingerprint(F.col("text")))
+    edited = with_next(texts, ["text", "packed"]).select(
+        "doc_id", "packed", F.col("next").isNotNull().alias("followed"), F.col("next.packed").alias("next_packed"),
+        F.char_length("text").cast("long").alias("n_chars"), edited_text().alias("edited"),
+    )
+    return edited.withColumn("edited_packed", fingerprint(F.col("edited"))).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("packed")).alias("fingerprint"),
+        as_text(F.col("edited_packed")).alias("edited_fingerprint"),
+        likeness(F.col("packed"), F.col("edited_packed")).alias("near_edited"),
+        F.when(F.col("followed"), likeness(F.col("packed"), F.col("next_packed"))).alias("near_next"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, with its likeness to an edited form and to the next document."""
+    return fingerprint_documents(read(spark, folder, "documents"))
