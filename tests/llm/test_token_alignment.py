@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tideline.llm import token_alignment
-from tideline.llm.token_alignment import align, align_tokens, aligner
+from tideline.llm.token_alignment import align, align_tokens, aligner, overlaps
 
 # Made-up texts with odd spacing, scripts, markers of special tokens and control characters.
 TEXTS = [
@@ -85,6 +85,6 @@ def test_no_texts_give_no_rows(spark, files):
 
 
 def test_a_group_links_only_tokens_that_overlap():
-    groups, links = align([1, 2, 3, 4], [2, 2, 3, 1], [5, 6, 7, 8], [1, 2, 4, 1])
-    assert groups == [([1, 2, 3], [5, 6, 7]), ([4], [8])]
-    assert links == [(1, 5), (1, 6), (2, 6), (2, 7), (3, 7), (4, 8)]
+    groups = list(align([2, 2, 3, 1], [1, 2, 4, 1]))
+    assert groups == [(slice(0, 3), slice(0, 3)), (slice(3, 4), slice(3, 4))]
+    assert list(overlaps([2, 2, 3], [1, 2, 4])) == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)]

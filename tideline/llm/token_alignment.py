@@ -17,7 +17,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -55,27 +55,25 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def align(a: list[int], a_sizes: Iterable[int], b: list[int], b_sizes: Iterable[int]) -> tuple[list, list]:
-    """Groups of two id lists over the same bytes, and the pairs of ids that overlap.
-
-    ``a_sizes`` and ``b_sizes`` are the tokens' lengths in bytes, none of them 0.
-    """
-    a_ends = {end: at for at, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: at for at, end in enumerate(accumulate(b_sizes), 1)}
-    groups, links, i, j = [], [], 0, 0
+def align(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+    """Cut two lists of tokens into groups, given the tokens' lengths in bytes, none of them 0."""
+    a_ends = dict(zip(accumulate(a_sizes), count(1)))
+    b_ends = dict(zip(accumulate(b_sizes), count(1)))
+    i = j = 0
     for end in sorted(a_ends.keys() & b_ends.keys()):
         to_i, to_j = a_ends[end], b_ends[end]
-        groups.append((a[i:to_i], b[j:to_j]))
-        if to_i - i == 1 or to_j - j == 1:
-            links += [(x, y) for x in a[i:to_i] for y in b[j:to_j]]
-        else:
-            a_stops, b_stops = ([e for e, at in ends.items() if low < at <= high] for ends, low, high in ((a_ends, i, to_i), (b_ends, j, to_j)))
-            while i < to_i:
-                links.append((a[i], b[j]))
-                a_stop, b_stop = a_stops[i - to_i], b_stops[j - to_j]
-                i, j = i + (a_stop <= b_stop), j + (b_stop <= a_stop)
+        yield slice(i, to_i), slice(j, to_j)
         i, j = to_i, to_j
-    return groups, links
+
+
+def overlaps(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """The places of all pairs of tokens in one group whose bytes overlap."""
+    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
+    i = j = 0
+    while i < len(a_ends) and j < len(b_ends):
+        yield i, j
+        a_end, b_end = a_ends[i], b_ends[j]
+        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
 
 
 class WordAligner:
@@ -116,18 +114,26 @@ class WordAligner:
             if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
                 self.rows[word] = 0
                 continue
-            groups, links = align(a, map(len, a_parts), b, map(len, b_parts))
+            before, names = len(self.links), []
+            a_sizes, b_sizes = list(map(len, a_parts)), list(map(len, b_parts))
+            for here, there in align(a_sizes, b_sizes):
+                x, y = a[here], b[there]
+                if len(x) == len(y) == 1:
+                    names.append(f"{x[0]}|{y[0]}")
+                    self.links.append(x[0] * width + y[0])
+                else:
+                    names.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
+                    self.links.extend([x[i] * width + y[j] for i, j in overlaps(a_sizes[here], b_sizes[there])])
             self.rows[word] = len(self.groups)
-            self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-            self.sizes.extend((len(a), len(b), len(groups)))
-            self.links.extend([x * width + y for x, y in links])
-            self.link_counts.append(len(links))
+            self.groups.append(";".join(names))
+            self.sizes.extend((len(a), len(b), len(names)))
+            self.link_counts.append(len(self.links) - before)
 
     def find(self, texts: list[str | None]) -> list[list[int]]:
         """The rows of each text's words; none for texts that have no tokens."""
         words = [WORD.findall(f" {text}") if text else [] for text in texts]
         self.learn(list(set().union(*words) - self.rows.keys()))
-        found = [[self.rows[word] for word in text] for text in words]
+        found = [list(map(self.rows.__getitem__, text)) for text in words]
         return [[] if 0 in rows else rows for rows in found]
 
 
@@ -140,7 +146,7 @@ def aligner(a_file: str, b_file: str) -> WordAligner:
 def link_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """How often tokens are linked in all texts: a_id, b_id, uses, and whether b_id has no link with more."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
         width = len(words.b_bytes)
         uses = np.zeros(0, dtype=np.int64)
@@ -163,7 +169,7 @@ def link_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             uses = here
         yield counted()
 
-    pairs = docs.select("text").mapInArrow(count, "a_id long, b_id long, uses long")
+    pairs = docs.select("text").mapInArrow(count_links, "a_id long, b_id long, uses long")
     pairs = pairs.groupBy("a_id", "b_id").agg(F.sum("uses").alias("uses"))
     return pairs.withColumn("best", F.col("uses") == F.max("uses").over(Window.partitionBy("b_id")))
 
@@ -204,7 +210,7 @@ def _add_counts(docs: DataFrame, a_file: str, b_file: str, counts: pa.Table, las
             for column in (4, 5):
                 totals[:, column] += batch[SUMS[column]].to_numpy()
             if last:
-                groups = pa.array([";".join([words.groups[row] for row in rows]) for rows in found], pa.large_string())
+                groups = pa.array([";".join(map(words.groups.__getitem__, rows)) for rows in found], pa.large_string())
                 columns = [batch["doc_id"], *map(pa.array, totals.T.copy()), groups]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SUMS, "groups"])
             else:
