@@ -86,5 +86,5 @@ def test_no_texts_give_no_rows(spark, files):
 
 def test_a_group_links_only_tokens_that_overlap():
     groups = list(align([2, 2, 3, 1], [1, 2, 4, 1]))
-    assert groups == [(slice(0, 3), slice(0, 3)), (slice(3, 4), slice(3, 4))]
+    assert groups == [(7, slice(0, 3), slice(0, 3)), (8, slice(3, 4), slice(3, 4))]
     assert list(overlaps([2, 2, 3], [1, 2, 4])) == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)]

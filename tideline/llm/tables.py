@@ -24,14 +24,16 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, codec: str | None = None) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
+    ``codec`` compresses its files, by default the session's Parquet codec.
+
     Later steps reread the files, so a lost executor repeats no earlier work.
     """
     limit_batches(df.sparkSession)
     path = f"{job_folder(df.sparkSession, job)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

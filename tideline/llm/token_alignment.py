@@ -15,23 +15,26 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tideline.llm.symbols import slices
 from tideline.llm.tables import read, stored, whole_text
 
 #: A space and all that follows it, up to a space after something else than white space.
 WORD = re.compile(r" (?:[^ ]+|(?<=\s) )*")
 #: A worker forgets its words when it holds more than this many.
-WORDS_HELD = 500_000
+WORDS_HELD = 200_000
+#: Words that are aligned at once, which bounds the memory that both tokenizers' results take.
+WORDS_AT_ONCE = 10_000
 #: Counts of linked ids go to the tasks in tables of up to so many rows (17 bytes each).
 PAIRS_AT_ONCE = 1 << 22
 SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -55,14 +58,17 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def align(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> Iterator[tuple[slice, slice]]:
-    """Cut two lists of tokens into groups, given the tokens' lengths in bytes, none of them 0."""
+def align(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> Iterator[tuple[int, slice, slice]]:
+    """Cut two lists of tokens into groups, given the tokens' lengths in bytes, none of them 0.
+
+    Yields the byte at which each group ends, and its tokens in both lists.
+    """
     a_ends = dict(zip(accumulate(a_sizes), count(1)))
     b_ends = dict(zip(accumulate(b_sizes), count(1)))
     i = j = 0
     for end in sorted(a_ends.keys() & b_ends.keys()):
         to_i, to_j = a_ends[end], b_ends[end]
-        yield slice(i, to_i), slice(j, to_j)
+        yield end, slice(i, to_i), slice(j, to_j)
         i, j = to_i, to_j
 
 
@@ -92,6 +98,7 @@ class WordAligner:
         for token, number in self.a.get_vocab().items():
             self.a_bytes[number] = bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
         self.b_bytes = [piece_bytes(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size())]
+        self.a_lengths, self.b_lengths = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
         if any(re.search(r"\S ", token.decode(errors="replace")) for token in self.a_bytes + self.b_bytes):
             raise ValueError("a vocabulary has tokens that go on from a word into the next space")
         self.forget()
@@ -101,38 +108,50 @@ class WordAligner:
         self.groups = [""]
         self.sizes = array("q", [0, 0, 0])
         self.links = array("q")
-        self.link_counts = array("q", [0])
+        self.link_ends = array("q", [0])
 
     def learn(self, words: list[str]) -> None:
-        """Align words that are not known yet."""
+        """Align words that are not known yet, all of them as one text."""
         a_found = self.a.encode_batch_fast(words, add_special_tokens=False)
         b_found = self.b.encode([word[1:] for word in words], num_threads=1)
-        width = len(self.b_bytes)
+        a_ids, b_ids, kept, word_ends = [], [], [], [0]
         for word, a, b in zip(words, a_found, b_found):
-            a = a.ids
-            a_parts, b_parts = [self.a_bytes[n] for n in a], [self.b_bytes[n] for n in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
+            a, text = a.ids, word.encode()
+            if b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text:
+                a_ids += a
+                b_ids += b
+                kept.append(word)
+                word_ends.append(word_ends[-1] + len(text))
+                self.sizes.extend((len(a), len(b), 0))
+            else:
                 self.rows[word] = 0
-                continue
-            before, names = len(self.links), []
-            a_sizes, b_sizes = list(map(len, a_parts)), list(map(len, b_parts))
-            for here, there in align(a_sizes, b_sizes):
-                x, y = a[here], b[there]
-                if len(x) == len(y) == 1:
-                    names.append(f"{x[0]}|{y[0]}")
-                    self.links.append(x[0] * width + y[0])
-                else:
-                    names.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                    self.links.extend([x[i] * width + y[j] for i, j in overlaps(a_sizes[here], b_sizes[there])])
+        a_sizes, b_sizes = list(map(self.a_lengths.__getitem__, a_ids)), list(map(self.b_lengths.__getitem__, b_ids))
+        width, links = len(self.b_bytes), self.links
+        names, ends, after = [], [], []
+        for end, here, there in align(a_sizes, b_sizes):
+            x, y = a_ids[here], b_ids[there]
+            if len(x) == len(y) == 1:
+                names.append(f"{x[0]}|{y[0]}")
+                links.append(x[0] * width + y[0])
+            else:
+                names.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
+                links.extend([x[i] * width + y[j] for i, j in overlaps(a_sizes[here], b_sizes[there])])
+            ends.append(end)
+            after.append(len(links))
+        # Every word ends where a group ends.
+        cuts = np.searchsorted(ends, word_ends, side="right").tolist()
+        for word, first, last in zip(kept, cuts, cuts[1:]):
             self.rows[word] = len(self.groups)
-            self.groups.append(";".join(names))
-            self.sizes.extend((len(a), len(b), len(names)))
-            self.link_counts.append(len(self.links) - before)
+            self.sizes[3 * len(self.groups) + 2] = last - first
+            self.groups.append(";".join(names[first:last]))
+            self.link_ends.append(after[last - 1])
 
     def find(self, texts: list[str | None]) -> list[list[int]]:
         """The rows of each text's words; none for texts that have no tokens."""
         words = [WORD.findall(f" {text}") if text else [] for text in texts]
-        self.learn(list(set().union(*words) - self.rows.keys()))
+        new = list(set().union(*words) - self.rows.keys())
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[first : first + WORDS_AT_ONCE])
         found = [list(map(self.rows.__getitem__, text)) for text in words]
         return [[] if 0 in rows else rows for rows in found]
 
@@ -143,82 +162,55 @@ def aligner(a_file: str, b_file: str) -> WordAligner:
     return WordAligner(a_file, b_file)
 
 
-def link_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """How often tokens are linked in all texts: a_id, b_id, uses, and whether b_id has no link with more."""
+def word_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """The tokens of every text: doc_id, n_a, n_b, n_groups, links (coded pairs of ids) and groups."""
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
-        width = len(words.b_bytes)
-        uses = np.zeros(0, dtype=np.int64)
-
-        def counted() -> pa.RecordBatch:
-            here = np.pad(uses, (0, len(words.groups) - len(uses)))
-            pairs, at = np.unique(np.array(words.links), return_inverse=True)
-            sums = np.bincount(at, np.repeat(here, np.array(words.link_counts)), len(pairs)).astype(np.int64)
-            pairs, sums = pairs[sums > 0], sums[sums > 0]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs // width, pairs % width, sums)], ["a_id", "b_id", "uses"])
-
-        for batch in batches:
+        parts = (batch.slice(first, len(offsets) - 1) for batch in batches for first, _, offsets in slices(batch["text"]))
+        for part in parts:
             if len(words.rows) > WORDS_HELD:
-                yield counted()
                 words.forget()
-                uses = np.zeros(0, dtype=np.int64)
-            found = words.find(batch["text"].to_pylist())
-            here = np.bincount(np.concatenate([*found, []]).astype(np.int64), minlength=len(words.groups))
-            here[: len(uses)] += uses
-            uses = here
-        yield counted()
-
-    pairs = docs.select("text").mapInArrow(count_links, "a_id long, b_id long, uses long")
-    pairs = pairs.groupBy("a_id", "b_id").agg(F.sum("uses").alias("uses"))
-    return pairs.withColumn("best", F.col("uses") == F.max("uses").over(Window.partitionBy("b_id")))
-
-
-def _add_counts(docs: DataFrame, a_file: str, b_file: str, counts: pa.Table, last: bool) -> DataFrame:
-    """Add the link counts of one table to ``n_best`` and ``count_sum``; the last table gives the result."""
-    width = len(aligner(a_file, b_file).b_bytes)
-    pairs = counts["a_id"].to_numpy() * width + counts["b_id"].to_numpy()
-    order = np.argsort(pairs)
-    pairs, uses, best = pairs[order], counts["uses"].to_numpy()[order], counts["best"].to_numpy()[order]
-
-    def sums_of(words: WordAligner, first: int) -> np.ndarray:
-        """The six sums of each word from row ``first`` on."""
-        counted = np.array(words.link_counts)
-        links = np.array(words.links)[counted[:first].sum() :]
-        counted = counted[first:]
-        at = np.minimum(np.searchsorted(pairs, links), max(0, len(pairs) - 1))
-        known = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
-        ends = np.cumsum(counted)
-        sums = np.zeros((len(counted), 6), dtype=np.int64)
-        sums[:, :3] = np.array(words.sizes).reshape(-1, 3)[first:]
-        sums[:, 3] = counted
-        for column, values in ((4, best), (5, uses)):
-            total = np.concatenate([[0], np.cumsum(np.where(known, values[at], 0) if len(pairs) else known)])
-            sums[:, column] = total[ends] - total[ends - counted]
-        return sums
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = aligner(a_file, b_file)
-        sums = np.zeros((0, 6), dtype=np.int64)
-        for batch in batches:
-            if len(words.rows) > WORDS_HELD:
-                words.forget()
-                sums = sums[:0]
-            found = words.find(batch["text"].to_pylist())
-            sums = np.concatenate([sums, sums_of(words, len(sums))])
-            totals = np.array([sums[rows].sum(axis=0) for rows in found]).reshape(-1, 6)
-            for column in (4, 5):
-                totals[:, column] += batch[SUMS[column]].to_numpy()
-            if last:
-                groups = pa.array([";".join(map(words.groups.__getitem__, rows)) for rows in found], pa.large_string())
-                columns = [batch["doc_id"], *map(pa.array, totals.T.copy()), groups]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SUMS, "groups"])
-            else:
-                columns = [batch["doc_id"], batch["text"], pa.array(totals[:, 4]), pa.array(totals[:, 5])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *SUMS[4:]])
-
-    numbers = ", ".join(f"{name} long" for name in (SUMS if last else SUMS[4:]))
-    return docs.mapInArrow(add, f"doc_id long, {numbers}, groups string" if last else f"doc_id long, text string, {numbers}")
+            found = words.find(part["text"].to_pylist())
+            rows = np.concatenate([*found, []]).astype(np.int64)
+            texts = np.concatenate([[0], np.cumsum(list(map(len, found)))]).astype(np.int64)
+            sizes = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(np.array(words.sizes).reshape(-1, 3)[rows], axis=0)])
+            ends = np.array(words.link_ends)
+            lengths = np.diff(ends, prepend=0)[rows]
+            link_ends = np.concatenate([[0], np.cumsum(lengths)])
+            at = np.arange(link_ends[-1]) + np.repeat(ends[rows] - link_ends[1:], lengths)
+            links = pa.ListArray.from_arrays(pa.array(link_ends[texts], pa.int32()), pa.array(np.array(words.links)[at]))
+            groups = pa.array([";".join(map(words.groups.__getitem__, text)) for text in found], pa.large_string())
+            columns = [part["doc_id"], *map(pa.array, np.diff(sizes[texts], axis=0).T.copy()), links, groups]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SUMS[:3], "links", "groups"])
+
+    return docs.mapInArrow(look_up, "doc_id long, n_a long, n_b long, n_groups long, links array<long>, groups string")
+
+
+def link_counts(tokens: DataFrame, width: int) -> DataFrame:
+    """How often each link occurs in all texts: link, uses, and whether no link of its second token has more."""
+    counts = tokens.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("uses"))
+    return counts.withColumn("best", F.col("uses") == F.max("uses").over(Window.partitionBy(F.col("link") % width)))
+
+
+def _counted(counts: pa.Table) -> Callable[[Column], Column]:
+    """For an array of links, how many of those in ``counts`` are best, and their uses in sum."""
+    order = np.argsort(counts["link"].to_numpy())
+    known, uses, best = (counts[name].to_numpy()[order] for name in ("link", "uses", "best"))
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def add(links: pa.Array) -> pa.Array:
+        offsets = links.offsets.to_numpy()
+        values = links.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        here = known[at] == values
+        totals = []
+        for column in (best, uses):
+            total = np.concatenate([[0], np.cumsum(np.where(here, column[at], 0))])[offsets - offsets[0]]
+            totals.append(pa.array(np.diff(total).astype(np.int64)))
+        return pa.StructArray.from_arrays(totals, SUMS[4:])
+
+    return add
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -238,15 +230,17 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    counts = stored(link_counts(docs, a_file, b_file), "link-counts")
-    tables = max(1, -(-counts.count() // PAIRS_AT_ONCE))
-    table = F.pmod(F.xxhash64("a_id", "b_id"), F.lit(tables))
-    found = docs.withColumns({name: F.lit(0).cast("long") for name in SUMS[4:]})
+    found = stored(word_tokens(docs, a_file, b_file), "aligned-words", "zstd")
+    counts = stored(link_counts(found, len(aligner(a_file, b_file).b_bytes)), "link-counts")
+    tables = -(-counts.count() // PAIRS_AT_ONCE)
+    found = found.withColumns({name: F.lit(0).cast("long") for name in SUMS[4:]})
     for number in range(tables):
-        last = number == tables - 1
-        found = _add_counts(found, a_file, b_file, counts.where(table == number).toArrow(), last)
-        found = found if last else stored(found, "partly-counted")
-    return found
+        found = stored(found, "partly-counted", "zstd") if number else found
+        table = counts.where(F.pmod(F.xxhash64("link"), F.lit(tables)) == number).toArrow()
+        if len(table):
+            found = found.withColumn("here", _counted(table)("links"))
+            found = found.withColumns({name: F.col(name) + F.col("here")[name] for name in SUMS[4:]}).drop("here")
+    return found.withColumn("n_links", F.size("links").cast("long")).select("doc_id", *SUMS, "groups")
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
