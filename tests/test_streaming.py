@@ -394,3 +394,40 @@ def test_rule_metrics_stream_equals_the_table_metrics(spark, data_dir, tmp_path)
     for key, (n, value) in w.items():
         assert g[key][0] == n
         assert (g[key][1] is None and value is None) or g[key][1] == pytest.approx(value, rel=1e-9)
+
+
+def test_a_table_stream_leaves_out_tables_with_longer_names(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir, "odd", "behavior_log.parquet")).limit(50)
+    for kind in ("file", "folder"):
+        base = tmp_path / kind
+        for name in ("behavior_log", "behavior_log_old"):
+            rows.coalesce(1).write.parquet(str(base / f"{name}.parquet" if kind == "folder" else base / name))
+            if kind == "file":
+                (part,) = (base / name).glob("part-*.parquet")
+                part.rename(base / f"{name}.parquet")
+        stream = jobs.table_stream(spark, str(base), "behavior_log")
+        jobs.run_to_parquet(stream, str(base / "out"), str(base / "cp"))
+        assert spark.read.parquet(str(base / "out")).count() == 50
+
+
+def test_log_control_is_the_same_after_a_restart_and_with_late_settings(spark, data_dir, tmp_path):
+    from tideline.plans import streams
+
+    folder = os.path.join(data_dir, "sf0.001")
+    logs, settings = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("biz_logs", "config_updates"))
+    # The earliest settings arrive last.
+    middle = settings.approxQuantile("effective_ms", [0.5], 0.0)[0]
+    parts = [
+        (logs.where("seq % 2 = 0"), settings.where(F.col("effective_ms") > middle)),
+        (logs.where("seq % 2 = 1"), settings.where(F.col("effective_ms") <= middle)),
+    ]
+    source, root = str(tmp_path / "src"), str(tmp_path / "out")
+    for some_logs, some_settings in parts:
+        some_logs.write.mode("append").parquet(f"{source}/biz_logs.parquet")
+        some_settings.write.mode("append").parquet(f"{source}/config_updates.parquet")
+        for _ in range(2):  # A second run finds nothing new.
+            inputs = (jobs.table_stream(spark, source, name) for name in ("biz_logs", "config_updates"))
+            version = jobs.run_log_control(*inputs, root)
+    got = streams.hourly_output_totals(jobs.read_version(spark, f"{root}/outputs", version))
+    want = streams.log_control_summary(spark, folder)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -334,3 +334,49 @@ def behavior_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BEHAVIOR_CSV_ROUNDTRIP_CHECK_SQL = "SELECT * FROM behavior_log"
+
+
+# --- weekly reach -------------------------------------------------------------
+
+# Buckets of a distinct-count sketch, as a power of two: a standard error of about 0.7%.
+SKETCH_BITS = 14
+
+
+def daily_reach(behavior: DataFrame) -> DataFrame:
+    """A mergeable sketch of the different users per category and UTC day.
+
+    Returns category_id, day and visitors_sketch, at most 16 kB each, small enough to
+    keep as a table that later days are merged from.
+    """
+    dated = behavior.where(F.col("ts_s").between(946684800, 4102444799))
+    day = F.to_date(F.timestamp_seconds("ts_s")).alias("day")
+    return dated.groupBy("category_id", day).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("visitors_sketch"))
+
+
+def reach_over_days(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Per category and day of ``daily``, about how many users it had in the last ``days`` days.
+
+    Each day's sketch is merged into the following days; a day without rows of its own gives none.
+    """
+    ahead = F.sequence(F.lit(0), F.lit(days - 1))
+    spread = daily.select("category_id", "day", "visitors_sketch", F.explode(ahead).alias("_later"))
+    merged = spread.groupBy("category_id", F.date_add("day", F.col("_later")).alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("visitors_sketch")).alias("visitors"),
+        F.min("_later").alias("_nearest"),
+    )
+    return merged.where("_nearest = 0").drop("_nearest")
+
+
+def weekly_category_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and day, about how many users were active in the last seven days."""
+    return reach_over_days(daily_reach(read_table(spark, base_dir, "behavior_log")))
+
+
+WEEKLY_CATEGORY_REACH_SQL = """
+WITH d AS (SELECT DISTINCT category_id, CAST(to_timestamp(ts_s) AS DATE) AS day, user_id FROM behavior_log
+           WHERE ts_s >= 946684800 AND ts_s < 4102444800),
+k AS (SELECT DISTINCT category_id, day FROM d)
+SELECT k.category_id, k.day, count(DISTINCT user_id) AS visitors
+FROM k JOIN d ON k.category_id IS NOT DISTINCT FROM d.category_id AND d.day BETWEEN k.day - 6 AND k.day
+GROUP BY k.category_id, k.day
+"""

@@ -18,6 +18,7 @@ from tideline.operators.asof import asof_lookup
 from tideline.operators.iterate import iterate
 from tideline.operators.ranking import top_n
 from tideline.operators.scan import Measure, range_bucket, running
+from tideline.operators.udf import register_table_function
 from tideline.sources.tables import read_table
 
 SEQ_BUCKET = 1 << 14
@@ -530,3 +531,46 @@ SELECT biz_id, CAST(k // 5 AS INTEGER) AS firing, CAST(k AS BIGINT) AS rows_so_f
        CAST(s AS BIGINT) AS attr_sum
 FROM r WHERE k % 5 = 0
 """
+
+
+# --- packed payloads ------------------------------------------------------------
+
+
+class PayloadFields:
+    """The fields of a payload like ``name=value;name=value``, numbered by their place.
+
+    A piece without a name gives no field but keeps its number.
+    """
+
+    def eval(self, data: str | None):
+        for pos, piece in enumerate((data or "").split(";")):
+            name, found, value = piece.partition("=")
+            if found and name:
+                yield pos, name, value
+
+
+def unpack_payloads(logs: DataFrame, unpack: type, fields: str) -> DataFrame:
+    """One row per field that the caller's table function ``unpack`` finds in ``data``.
+
+    ``unpack`` is a class whose ``eval(data)`` yields tuples of ``fields``, such as
+    ``"pos int, name string, value string"``. Returns ``seq`` and the fields.
+    """
+    spark = logs.sparkSession
+    register_table_function(spark, "unpack_payload", unpack, fields)
+    return spark.sql(
+        "SELECT l.seq, f.* FROM {logs} l, LATERAL unpack_payload(l.data) f", logs=logs.select("seq", "data")
+    )
+
+
+def log_payload_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each business log's payload as one row per field."""
+    return unpack_payloads(_logs(spark, base_dir), PayloadFields, "pos int, name string, value string")
+
+
+LOG_PAYLOAD_FIELDS_CHECK_SQL = """
+WITH p AS (SELECT seq, string_split(data, ';') AS pieces FROM biz_logs WHERE data <> ''),
+q AS (SELECT seq, unnest(range(len(pieces))) AS pos, unnest(pieces) AS piece FROM p)
+SELECT seq, CAST(pos AS INTEGER) AS pos, substr(piece, 1, strpos(piece, '=') - 1) AS name,
+       substr(piece, strpos(piece, '=') + 1) AS value
+FROM q WHERE strpos(piece, '=') > 1
+"""

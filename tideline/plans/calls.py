@@ -13,11 +13,14 @@ partial row per task and window. Sliding windows go through one-minute panes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import MINUTE_MS, floor_to
 from tideline.operators.asof import asof_lookup, range_join, version_ranges
+from tideline.operators.fold import rolling_fold
 from tideline.session import checkpointed
 from tideline.sources.tables import read_table, spread_for_cpu
 
@@ -260,25 +263,53 @@ def window_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# --- smoothed latency -------------------------------------------------------
+
+
+def exponential_smoothing(previous: float, latency: float) -> float:
+    """Nine tenths of the previous value and one tenth of the new one."""
+    return 0.9 * previous + 0.1 * latency
+
+
+def rolling_latency(
+    records: DataFrame, fn: Callable[[float, float], float], start: float | None = None
+) -> DataFrame:
+    """Each call with ``smoothed_ms``, the fold of its interface's latencies so far.
+
+    Calls follow each other by their record's time, topic, partition and offset.
+    Those without a latency are left out.
+    """
+    timed = calls(records).where(F.col("latency_ms").isNotNull())
+    return rolling_fold(
+        timed.select("ts", *RECORD_COLUMNS, "interface", "latency_ms"),
+        fn,
+        keys=["interface"],
+        order=["ts", *RECORD_COLUMNS],
+        value="latency_ms",
+        result="smoothed_ms",
+        start=start,
+    )
+
+
+def smoothed_call_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exponentially smoothed latency of each interface after every call."""
+    smoothed = rolling_latency(_records(spark, base_dir), exponential_smoothing)
+    return smoothed.select(*RECORD_COLUMNS, "interface", "smoothed_ms")
+
+
 # --- alerts ---------------------------------------------------------------
 
 ALERT_FIELDS = ("call_id", "ts_ms", "status", "interface")
 
 
-def failure_rate_alert(
-    spark: SparkSession,
-    base_dir: str,
-    *,
-    window_min: int = 5,
-    min_calls: int = 20,
-    threshold: float = 0.2,
-) -> DataFrame:
-    """Interface windows (5 minutes, sliding by 1) with a failure share >= 20%.
+def failure_windows(records: DataFrame, window_min: int = 5) -> DataFrame:
+    """Calls and failures per interface and window of ``window_min`` minutes, sliding by one.
 
     Calls are counted per interface and minute pane first; only those pane
     counts are copied into the ``window_min`` windows holding each pane.
+    ``own_calls`` and ``own_failures`` count the window's first minute alone.
     """
-    c = calls(_records(spark, base_dir), ALERT_FIELDS)
+    c = calls(records, ALERT_FIELDS)
     panes = c.groupBy("interface", F.floor(F.col("ts_ms") / F.lit(MINUTE_MS)).alias("pane")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") >= 500).alias("failures")
     )
@@ -289,15 +320,67 @@ def failure_rate_alert(
         "pane",
         F.explode(F.sequence(F.lit(1), F.lit(window_min))).alias("_i"),
     ).withColumn("window_end_ms", (F.col("pane") + F.col("_i")) * F.lit(MINUTE_MS))
-    windows = spread.groupBy("interface", "window_end_ms").agg(
-        F.sum("calls").alias("calls"), F.sum("failures").alias("failures")
+    first = F.col("_i") == window_min
+    return spread.groupBy("interface", "window_end_ms").agg(
+        F.sum("calls").alias("calls"),
+        F.sum("failures").alias("failures"),
+        F.sum(F.when(first, F.col("calls")).otherwise(0)).alias("own_calls"),
+        F.sum(F.when(first, F.col("failures")).otherwise(0)).alias("own_failures"),
     )
+
+
+def failure_rate_alert(
+    spark: SparkSession,
+    base_dir: str,
+    *,
+    window_min: int = 5,
+    min_calls: int = 20,
+    threshold: float = 0.2,
+) -> DataFrame:
+    """Interface windows (5 minutes, sliding by 1) with a failure share >= 20%."""
+    windows = failure_windows(_records(spark, base_dir), window_min)
     rate = F.col("failures") / F.col("calls")
     return windows.where((F.col("calls") >= min_calls) & (rate >= F.lit(threshold))).select(
         "interface", "window_end_ms", "calls", "failures", rate.alias("failure_rate")
     )
 
 
+def incidents(windows: DataFrame, window_min: int = 5, min_calls: int = 20, threshold: float = 0.2) -> DataFrame:
+    """Alerting windows that overlap or touch, joined into one incident per outage.
+
+    ``windows`` are those of ``failure_windows``: at most one row per interface and
+    minute, however many calls there are. Every minute of an incident is counted once,
+    through the window that begins with it.
+    """
+    rate = F.col("failures") / F.col("calls")
+    alerting = (F.col("calls") >= min_calls) & (rate >= F.lit(threshold))
+    minute = (F.col("window_end_ms") / F.lit(MINUTE_MS)).cast("long") - window_min
+    marked = windows.withColumn("minute", minute).withColumn("alert", F.when(alerting, F.col("minute")))
+    in_order = Window.partitionBy("interface").orderBy("minute")
+    before = F.max("alert").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    covered = F.max("alert").over(in_order.rangeBetween(1 - window_min, 0)).isNotNull()
+    opens = F.col("alert").isNotNull() & (before.isNull() | (F.col("alert") - before > window_min))
+    numbered = (
+        marked.withColumn("covered", covered)
+        .withColumn("opens", opens.cast("int"))
+        .withColumn("incident", F.sum("opens").over(in_order))
+    )
+    joined = numbered.where("covered").groupBy("interface", "incident").agg(
+        (F.min("alert") * MINUTE_MS).alias("start_ms"),
+        ((F.max("alert") + window_min) * MINUTE_MS).alias("end_ms"),
+        F.count("alert").alias("alerts"),
+        F.sum("own_calls").alias("calls"),
+        F.sum("own_failures").alias("failures"),
+        F.max(F.when(F.col("alert").isNotNull(), rate)).alias("peak_rate"),
+    )
+    return joined.drop("incident")
+
+
+def failure_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outages: each interface's joined failure alerts with start, end, size and peak."""
+    return incidents(failure_windows(_records(spark, base_dir)))
+
+
 # --- rule-driven metrics --------------------------------------------------
 
 # The metrics a rule may ask for.
@@ -530,6 +613,20 @@ FROM w GROUP BY interface, window_end_ms
 HAVING count(*) >= 20 AND count(*) FILTER (WHERE status >= 500) / count(*) >= 0.2
 """
 
+FAILURE_INCIDENTS_CHECK_SQL = FAILURE_RATE_ALERT_CHECK_SQL.split("SELECT interface, window_end_ms, count(*) AS calls")[0] + """,
+a AS (SELECT interface, window_end_ms - 300000 AS s, window_end_ms AS e,
+             count(*) FILTER (WHERE status >= 500) / count(*) AS rate
+      FROM w GROUP BY interface, window_end_ms HAVING count(*) >= 20 AND rate >= 0.2),
+n AS (SELECT *, CASE WHEN s <= lag(e) OVER (PARTITION BY interface ORDER BY s) THEN 0 ELSE 1 END AS opens FROM a),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY interface ORDER BY s) AS id FROM n),
+i AS (SELECT interface, id, min(s) AS start_ms, max(e) AS end_ms, count(*) AS alerts, max(rate) AS peak_rate
+      FROM g GROUP BY interface, id)
+SELECT i.interface, start_ms, end_ms, alerts, count(*) AS calls,
+       count(*) FILTER (WHERE status >= 500) AS failures, any_value(peak_rate) AS peak_rate
+FROM i JOIN calls c ON c.interface = i.interface AND c.ts_ms >= start_ms AND c.ts_ms < end_ms
+GROUP BY i.interface, start_ms, end_ms, alerts
+"""
+
 TOPIC_OFFSET_SCAN_CHECK_SQL = """
 SELECT * FROM call_records WHERE topic = 'svc.calls' AND "offset" >= 1000
 """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import YEAR_2000_S, YEAR_2100_S
 from tideline.operators.ranking import top_n
+from tideline.operators.scan import Measure, running
 from tideline.operators.watermark import (
     is_dropped,
     is_on_time,
@@ -276,3 +277,54 @@ k AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY view_count DESC,
 SELECT end_s * 1000 AS window_end_ms, item_id, view_count, CAST(rnk AS INTEGER) AS rnk
 FROM k WHERE rnk <= 3
 """
+
+
+# --- views that a stream of micro-batches drops ------------------------------------
+
+
+def late_in_micro_batches(behavior: DataFrame, batches: int = 20, delay_s: int = 60) -> DataFrame:
+    """The views that a 10-minute count drops when the log arrives in ``batches`` equal parts.
+
+    A stream moves its watermark between micro-batches: a batch is judged by the highest
+    time of all earlier ones, less ``delay_s``; nothing is late in the first. With
+    the rows cut by their rank in ``seq``, the drops are the same however files are cut.
+    """
+    total = behavior.count()
+    rank = Measure("_rank", "count", F.lit(True))
+    ranked = running(
+        behavior.select("seq", "behavior", "ts_s"), keys=[], order=["seq"], bucket=("seq", 1 << 16), measures=[rank]
+    )
+    batch = F.floor((F.col("_rank") - 1) * batches / F.lit(max(1, total))).cast("int")
+    kept = ranked.withColumn("batch", batch).where(F.col("ts_s").between(YEAR_2000_S, YEAR_2100_S - 1))
+    # One row a batch.
+    highest = kept.groupBy("batch").agg(F.max("ts_s").alias("_highest"))
+    earlier = highest.select((F.col("batch")).alias("_earlier"), "_highest")
+    marks = (
+        behavior.sparkSession.range(1, batches)
+        .select(F.col("id").cast("int").alias("batch"))
+        .join(F.broadcast(earlier), F.col("_earlier") < F.col("batch"))
+        .groupBy("batch")
+        .agg((F.max("_highest") - delay_s).alias("watermark_s"))
+    )
+    start = F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(600))
+    return (
+        kept.where(F.col("behavior") == "pv")
+        .join(F.broadcast(marks), "batch")
+        .where(F.col("watermark_s") >= start + 600)
+        .select("seq", F.timestamp_seconds(start).alias("window_start"), "watermark_s")
+    )
+
+
+def late_view_stream_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The views that a stream of 20 micro-batches drops as late."""
+    return late_in_micro_batches(read_table(spark, base_dir, "behavior_log"))
+
+
+LATE_VIEW_STREAM_SIDE_OUTPUT_CHECK_SQL = """
+WITH r AS (SELECT *, CAST(floor(20 * (row_number() OVER (ORDER BY seq) - 1) / count(*) OVER ()) AS INTEGER) AS batch
+           FROM behavior_log),
+k AS (SELECT * FROM r WHERE ts_s >= 946684800 AND ts_s < 4102444800),
+m AS (SELECT b.batch, max(k.ts_s) - 60 AS watermark_s FROM range(1, 20) b(batch) JOIN k ON k.batch < b.batch GROUP BY b.batch)
+SELECT seq, make_timestamp((ts_s - ts_s % 600) * 1000000) AS window_start, watermark_s
+FROM k JOIN m ON k.batch = m.batch WHERE behavior = 'pv' AND watermark_s >= ts_s - ts_s % 600 + 600
+"""

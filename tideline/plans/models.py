@@ -9,6 +9,8 @@ window that ended at or before its time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,3 +116,58 @@ FROM (SELECT ts_ms - ts_ms % 5000 AS ws, x, y FROM model_samples
       WHERE stream = 'train' AND x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y))
 GROUP BY ws
 """
+
+
+# --- testing the window models as they are made ---------------------------------
+
+
+def window_errors(
+    train: DataFrame, fit: Callable[[DataFrame], DataFrame] = fit_windows, width_ms: int = WINDOW_MS
+) -> DataFrame:
+    """How well the latest earlier model predicts each window of ``train``.
+
+    ``fit`` is the caller's code: it takes training rows and returns window_end_ms, slope
+    and intercept, one row per window, null where a window has no model. A window
+    is tested with the model that ended last at or before its start; windows
+    without one give no row.
+    """
+    models = fit(train).where(F.col("slope").isNotNull() & F.col("intercept").isNotNull())
+    windows = train.select(floor_to(F.col("ts_ms"), width_ms).alias("window_start_ms")).distinct()
+    tested = asof_lookup(
+        windows,
+        models.select(
+            "window_end_ms",
+            F.col("window_end_ms").alias("model_window_end_ms"),
+            F.col("slope").alias("m_slope"),
+            F.col("intercept").alias("m_intercept"),
+            F.lit(0).alias("_tie"),
+        ),
+        fact_time="window_start_ms",
+        version_time="window_end_ms",
+        tie="_tie",
+        payload=["model_window_end_ms", "m_slope", "m_intercept"],
+    ).where(F.col("model_window_end_ms").isNotNull())
+    miss = F.col("y") - (F.col("m_intercept") + F.col("m_slope") * F.col("x"))
+    rows = train.select(floor_to(F.col("ts_ms"), width_ms).alias("window_start_ms"), "x", "y")
+    return (
+        rows.join(tested, "window_start_ms")
+        .groupBy("window_start_ms", "model_window_end_ms")
+        .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(miss * miss)).alias("rmse"))
+    )
+
+
+def window_model_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The error of each 5-second window's samples under the latest earlier line."""
+    return window_errors(training_rows(_samples(spark, base_dir)))
+
+
+WINDOW_MODEL_ERROR_CHECK_SQL = f"""
+WITH m AS ({WINDOW_MODEL_FIT_CHECK_SQL}),
+s AS (SELECT ts_ms - ts_ms % 5000 AS ws, x, y FROM model_samples
+      WHERE stream = 'train' AND x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+l AS (SELECT ws, (SELECT max(window_end_ms) FROM m WHERE slope IS NOT NULL AND window_end_ms <= ws) AS e
+      FROM (SELECT DISTINCT ws FROM s))
+SELECT s.ws AS window_start_ms, l.e AS model_window_end_ms, count(*) AS n,
+       sqrt(avg((y - intercept - slope * x) * (y - intercept - slope * x))) AS rmse
+FROM s JOIN l ON s.ws = l.ws JOIN m ON m.window_end_ms = l.e GROUP BY s.ws, l.e
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.functions.time import HOUR_MS, floor_to
 from tideline.session import job_folder
 from tideline.streaming import jobs
 
@@ -78,3 +79,52 @@ def hot_items_stream_result(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = jobs.table_stream(spark, base_dir, "behavior_log")
     jobs.run_to_parquet(jobs.hot_items_stream(stream), f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/out").where(F.col("rnk").isNotNull())
+
+
+def emit_at_deadline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's hours of behaviour, emitted once when they are over.
+
+    The end of the input closes the hours that are still held.
+    """
+    folder = job_folder(spark, "held-hours")
+    stream = jobs.table_stream(spark, base_dir, "behavior_log")
+    jobs.run_to_parquet(jobs.emit_at_deadline(stream), f"{folder}/out", f"{folder}/checkpoint")
+    emitted = spark.read.schema(jobs.HELD_SCHEMA).parquet(f"{folder}/out")
+    hours = emitted.unionByName(jobs.still_held(spark, f"{folder}/checkpoint"))
+    return hours.select("user_id", F.timestamp_millis("hour_start_ms").alias("hour_start"), "events", "views")
+
+
+USER_HOURS_SQL = """
+SELECT user_id, make_timestamp((ts_s - ts_s % 3600) * 1000000) AS hour_start, count(*) AS events,
+       count(*) FILTER (WHERE behavior = 'pv') AS views
+FROM behavior_log WHERE ts_s >= 946684800 AND ts_s < 4102444800
+GROUP BY user_id, ts_s - ts_s % 3600
+"""
+
+
+def hourly_output_totals(outputs: DataFrame) -> DataFrame:
+    """Records and the sum of ``attr`` per output and hour of a controlled log."""
+    hour = floor_to(F.col("ts_ms"), HOUR_MS).alias("window_start_ms")
+    return outputs.groupBy("output", hour).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("attr").cast("long")).alias("attr_sum")
+    )
+
+
+def log_control_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business logs gated by the control stream, with the totals of each output per hour."""
+    folder = job_folder(spark, "log-control")
+    streams = (jobs.table_stream(spark, base_dir, name) for name in ("biz_logs", "config_updates"))
+    version = jobs.run_log_control(*streams, folder)
+    return hourly_output_totals(jobs.read_version(spark, f"{folder}/outputs", version))
+
+
+LOG_CONTROL_SUMMARY_SQL = """
+WITH c AS (SELECT * FROM config_updates
+           QUALIFY row_number() OVER (PARTITION BY effective_ms ORDER BY seq DESC) = 1),
+g AS (SELECT l.*, coalesce(config IN ('0', '1'), false) AS passed
+      FROM biz_logs l ASOF LEFT JOIN c ON l.ts_ms >= c.effective_ms),
+o AS (SELECT CASE WHEN passed THEN 'pass' ELSE 'reject' END AS output, ts_ms, attr FROM g
+      UNION ALL SELECT 'side', ts_ms, attr FROM g WHERE biz_id = 1)
+SELECT output, ts_ms - ts_ms % 3600000 AS window_start_ms, count(*) AS records, CAST(sum(attr) AS BIGINT) AS attr_sum
+FROM o GROUP BY output, ts_ms - ts_ms % 3600000
+"""

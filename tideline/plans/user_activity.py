@@ -7,7 +7,7 @@ partitions instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.sources.tables import read_table
@@ -182,3 +182,42 @@ SELECT user_id, make_timestamp(min(ts_s) * 1000000) AS session_start,
        make_timestamp(max(ts_s + gap) * 1000000) AS session_end, count(*) AS events
 FROM s GROUP BY user_id, sid
 """
+
+
+# --- abandoned carts --------------------------------------------------------
+
+DAY_S = 86_400
+
+
+def unsettled_carts(behavior: DataFrame, within_s: int = DAY_S) -> DataFrame:
+    """Cart rows whose user does not buy the item within ``within_s`` seconds.
+
+    Rows are compared within a user, an item and a span of ``within_s`` seconds, so
+    that no task holds a pair's whole history; each purchase also counts in the span
+    before its own, whose cart rows it may settle.
+    """
+    bought = F.col("behavior") == "buy"
+    span = F.floor(F.col("ts_s") / F.lit(within_s))
+    spans = F.when(bought, F.array(span, span - 1)).otherwise(F.array(span))
+    ahead = Window.partitionBy("user_id", "item_id", "_span").orderBy("ts_s").rangeBetween(0, within_s)
+    rows = behavior.where(F.col("behavior").isin("cart", "buy") & F.col("ts_s").between(946684800, 4102444799))
+    return (
+        rows.withColumn("_span", F.explode(spans))
+        .withColumn("_settled", F.max(bought).over(ahead))
+        .where((F.col("behavior") == "cart") & ~F.col("_settled"))
+        .drop("_span", "_settled")
+    )
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items put in the cart and not bought within a day, for reminders."""
+    carts = unsettled_carts(read_table(spark, base_dir, "behavior_log"))
+    return carts.select("seq", "user_id", "item_id", "category_id", "ts_s")
+
+
+ABANDONED_CARTS_CHECK_SQL = """
+SELECT seq, user_id, item_id, category_id, ts_s FROM behavior_log c
+WHERE behavior = 'cart' AND ts_s >= 946684800 AND ts_s < 4102444800 AND NOT EXISTS (
+  SELECT 1 FROM behavior_log b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+  AND b.ts_s >= c.ts_s AND b.ts_s <= c.ts_s + 86400 AND b.ts_s < 4102444800)
+"""

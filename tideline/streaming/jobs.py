@@ -42,7 +42,7 @@ def table_stream(
     if pattern:
         return reader.option("pathGlobFilter", pattern).parquet(folder)
     # As a pattern, the path may name a file as well as a folder.
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parque[t]")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(writer) -> StreamingQuery:
@@ -485,49 +485,61 @@ HELD_SCHEMA = "user_id long, hour_start_ms long, events long, views long"
 
 
 def emit_at_deadline(behavior: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
-    """Per user and hour, hold the hour's behaviour until the watermark passes
-    the hour's end, then emit its totals once and clear the state.
+    """Per user and hour, hold the hour's counts until event time passes its
+    end, then emit them once and clear them.
 
-    Keyed state with an event-time timer (``applyInPandasWithState``): each
-    group keeps two counters, and its timer is the end of its hour, so the
-    state is cleared exactly when the result is emitted.
+    A row is late once some earlier micro-batch has seen the end of its hour; within
+    the hour rows may come in any order. The state has one row of two counters
+    per user and open hour. ``still_held`` reads the hours that no later row has closed.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    kept = behavior.where(F.col("ts_s").between(946684800, 4102444799))
+    timed = kept.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", "0 seconds")
+    hours = timed.groupBy("user_id", F.window("event_time", f"{hour_ms} milliseconds")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum((F.coalesce("behavior", F.lit("")) == "pv").cast("long")).alias("views")
+    )
+    return hours.select("user_id", F.unix_millis("window.start").alias("hour_start_ms"), "events", "views")
 
-    ts = F.col("ts_s")
-    kept = behavior.where(ts.isNotNull() & (ts >= 946684800) & (ts < 4102444800))
-    timed = (
-        kept.withColumn("event_time", F.timestamp_seconds("ts_s"))
-        .withColumn("hour_start_ms", F.col("ts_s") * 1000 - F.pmod(F.col("ts_s") * 1000, F.lit(hour_ms)))
-        .withWatermark("event_time", "0 seconds")
-    )
-
-    def hold(key, batches, state):
-        user_id, hour_start = key
-        if state.hasTimedOut:
-            events, views = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {"user_id": [user_id], "hour_start_ms": [hour_start], "events": [events], "views": [views]}
-            )
-            return
-        events, views = state.get if state.exists else (0, 0)
-        for pdf in batches:
-            events += len(pdf)
-            views += int((pdf["behavior"] == "pv").sum())
-        state.update((events, views))
-        state.setTimeoutTimestamp(int(hour_start) + hour_ms)
-
-    return timed.groupBy("user_id", "hour_start_ms").applyInPandasWithState(
-        hold,
-        outputStructType=HELD_SCHEMA,
-        stateStructType="events long, views long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+def still_held(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The hours that a finished run of ``emit_at_deadline`` still holds, as it would emit them."""
+    return spark.read.format("statestore").load(checkpoint).select(
+        "key.user_id",
+        F.unix_millis("key.window.start").alias("hour_start_ms"),
+        F.col("value.count").alias("events"),
+        F.col("value.sum").alias("views"),
     )
 
 
+# --- logs under a control stream ------------------------------------------------
+
+
+def run_log_control(logs: DataFrame, settings: DataFrame, root: str) -> int:
+    """Gate a log stream by a control stream; returns the version that was published.
+
+    Both streams are archived under ``root`` exactly once, so a restarted run takes
+    up what is new. Then all archived logs are judged by all settings, in one pass, and
+    published as the next version with three outputs, ``pass``, ``reject`` and ``side``
+    (business id 1, whatever its setting). A setting that arrives late thereby
+    corrects what earlier versions said. Readers see a version once it is complete.
+    """
+    from tideline.plans.biz_logs import gate_by_config
+
+    spark = logs.sparkSession
+    archived = []
+    for name, stream in (("settings", settings), ("logs", logs)):
+        run_to_parquet(stream, f"{root}/{name}", f"{root}/{name}-checkpoint")
+        archived.append(spark.read.schema(stream.schema).parquet(f"{root}/{name}"))
+    gated = gate_by_config(archived[1], archived[0])
+    outputs = F.array_compact(F.array("outcome", F.when(F.col("biz_id") == 1, F.lit("side"))))
+    before = latest_version(spark, f"{root}/outputs")
+    version = 0 if before is None else before + 1
+    gated.select(*logs.columns, F.explode(outputs).alias("output")).write.partitionBy("output").mode("overwrite").parquet(
+        f"{root}/outputs/{VERSION}={version}"
+    )
+    commit_version(spark, f"{root}/outputs", version)
+    return version
+
+
 def run_scoring(
     samples: DataFrame,
     models_path: str,
