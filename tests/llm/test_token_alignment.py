@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from tideline.llm import token_alignment
 from tideline.llm.token_alignment import align, align_tokens, aligner, overlaps
@@ -23,6 +24,7 @@ TEXTS = [
     (9, "the ▁ sign is lost"),
     (10, "\x1f \x85 \x00 control"),
     (11, "long " * 3000 + "x" * 5000),
+    (12, " " * 60_000 + "after a gap"),
     (None, "no id"),
 ]
 
@@ -40,19 +42,21 @@ def spans(ids, token_bytes):
     return list(zip(ids, ends, ends[1:]))
 
 
-def whole_text_tokens(text, words):
+def whole_text_tokens(text, words, byte_level):
     """Both token lists of a text with their byte ranges; empty if a tokenizer changes it."""
     if not text:
         return [], []
-    a = spans(words.a.encode(f" {text}", add_special_tokens=False).ids, words.a_bytes)
+    a = spans(byte_level.encode(f" {text}", add_special_tokens=False).ids, words.a_bytes)
     b = spans(words.b.encode(text), words.b_bytes)
     wanted = f" {text}".encode()
     same = b"".join(words.a_bytes[i] for i, *_ in a) == b"".join(words.b_bytes[i] for i, *_ in b) == wanted
     return (a, b) if same else ([], [])
 
 
-def plain_alignment(texts, words):
-    tokens = [whole_text_tokens(text, words) for _, text in texts]
+def plain_alignment(texts, words, a_file):
+    byte_level = Tokenizer.from_file(a_file)
+    byte_level.encode_special_tokens = True
+    tokens = [whole_text_tokens(text, words, byte_level) for _, text in texts]
     links = [[(x, y) for x, s, e in a for y, t, f in b if s < f and t < e] for a, b in tokens]
     uses = Counter(link for text in links for link in text)
     most: dict[int, int] = {}
@@ -74,10 +78,10 @@ def plain_alignment(texts, words):
 def test_alignment_equals_that_of_whole_texts(spark, files, monkeypatch, held, pairs):
     monkeypatch.setattr(token_alignment, "WORDS_HELD", held)
     monkeypatch.setattr(token_alignment, "PAIRS_AT_ONCE", pairs)
-    texts = [row for row in TEXTS if row[0] != 11] if pairs == 40 else TEXTS
+    texts = [row for row in TEXTS if row[0] not in (11, 12)] if pairs == 40 else TEXTS
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in texts], "doc_id long, text string, n_a int, groups string")
     got = [tuple(row) for row in align_tokens(docs, *files).collect()]
-    assert sorted(got, key=repr) == sorted(plain_alignment(texts, aligner(*files)), key=repr)
+    assert sorted(got, key=repr) == sorted(plain_alignment(texts, aligner(*files), files[0]), key=repr)
 
 
 def test_no_texts_give_no_rows(spark, files):

@@ -12,6 +12,7 @@ words that it has aligned; texts are looked up word by word.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -22,6 +23,7 @@ from itertools import accumulate, count
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +33,10 @@ from tideline.llm.tables import read, stored, whole_text
 
 #: A space and all that follows it, up to a space after something else than white space.
 WORD = re.compile(r" (?:[^ ]+|(?<=\s) )*")
+#: How a byte-level BPE cuts text before it merges bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words of so many characters are rare, and encoded one by one.
+LONG_WORD = 50_000
 #: A worker forgets its words when it holds more than this many.
 WORDS_HELD = 200_000
 #: Words that are aligned at once, which bounds the memory that both tokenizers' results take.
@@ -89,14 +95,17 @@ class WordAligner:
     """
 
     def __init__(self, a_file: str, b_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(a_file)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
+        self.a_file = a_file
+        with open(a_file, encoding="utf-8") as file:
+            parts = json.load(file)
+        special = {token["content"] for token in parts["added_tokens"]}
         alphabet = byte_alphabet()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, number in self.a.get_vocab().items():
-            self.a_bytes[number] = bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
+        ranks = {bytes(map(alphabet.get, t)): number for t, number in parts["model"]["vocab"].items() if t not in special}
+        self.a = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.a_bytes[number] = token
         self.b_bytes = [piece_bytes(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size())]
         self.a_lengths, self.b_lengths = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
         if any(re.search(r"\S ", token.decode(errors="replace")) for token in self.a_bytes + self.b_bytes):
@@ -110,13 +119,19 @@ class WordAligner:
         self.links = array("q")
         self.link_ends = array("q", [0])
 
+    def long_word(self, word: str) -> list[int]:
+        """The first tokenizer's ids of a very long word, whose white space may overflow the faster encoder."""
+        tokenizer = Tokenizer.from_file(self.a_file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet, all of them as one text."""
-        a_found = self.a.encode_batch_fast(words, add_special_tokens=False)
+        a_found = (self.a.encode_ordinary(word) if len(word) < LONG_WORD else self.long_word(word) for word in words)
         b_found = self.b.encode([word[1:] for word in words], num_threads=1)
         a_ids, b_ids, kept, word_ends = [], [], [], [0]
         for word, a, b in zip(words, a_found, b_found):
-            a, text = a.ids, word.encode()
+            text = word.encode()
             if b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text:
                 a_ids += a
                 b_ids += b
@@ -216,7 +231,7 @@ def _counted(counts: pa.Table) -> Callable[[Column], Column]:
 def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """The aligned tokens of every text of ``docs`` (doc_id, text).
 
-    ``a_file`` is a byte-level BPE in JSON, ``b_file`` a sentencepiece model that puts
+    ``a_file`` is a byte-level BPE in JSON whose ids follow the order of its merges, ``b_file`` a sentencepiece model that puts
     a space before the text; the first tokenizer gets one too. Special tokens are
     never added, and their names inside a text are ordinary text.
 
