@@ -38,7 +38,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Words of so many characters are rare, and encoded one by one.
 LONG_WORD = 50_000
 #: A worker forgets its words when it holds more than this many.
-WORDS_HELD = 200_000
+WORDS_HELD = 100_000
 #: Words that are aligned at once, which bounds the memory that both tokenizers' results take.
 WORDS_AT_ONCE = 10_000
 #: Counts of linked ids go to the tasks in tables of up to so many rows (17 bytes each).
