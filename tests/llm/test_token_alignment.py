@@ -25,6 +25,7 @@ TEXTS = [
     (10, "\x1f \x85 \x00 control"),
     (11, "long " * 3000 + "x" * 5000),
     (12, " " * 60_000 + "after a gap"),
+    (13, "one space at the end "),
     (None, "no id"),
 ]
 

@@ -128,7 +128,9 @@ class WordAligner:
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet, all of them as one text."""
         a_found = (self.a.encode_ordinary(word) if len(word) < LONG_WORD else self.long_word(word) for word in words)
+        # An empty text would get no space before it, so a lone space at the end of a text is looked up by name.
         b_found = self.b.encode([word[1:] for word in words], num_threads=1)
+        b_found = [b or [self.b.piece_to_id("▁")] for b in b_found]
         a_ids, b_ids, kept, word_ends = [], [], [], [0]
         for word, a, b in zip(words, a_found, b_found):
             text = word.encode()
