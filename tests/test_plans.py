@@ -21,6 +21,7 @@ from tideline.plans import (
     user_activity,
     words,
 )
+from tideline.sources.tables import BEHAVIOR_LOG
 
 JOBS = [
     hot_items.hot_items, hot_items.category_hot_items, hot_items.consecutive_window_top,
@@ -57,3 +58,19 @@ def test_flagship_pushes_the_filter_and_prunes_columns(spark, data_dir):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts_s:bigint>" in plan
     assert "WindowGroupLimit" in plan
     assert "partial_count" in plan
+
+
+def _clicks(spark, folder, behaviors=("pv", "buy")):
+    """Sixty made-up rows of five users, ten minutes apart, as a table in ``folder``."""
+    rows = [(n, n % 5, n % 7, 1, behaviors[n % len(behaviors)], n * 600) for n in range(60)]
+    df = spark.createDataFrame(rows, BEHAVIOR_LOG)
+    df.write.parquet(f"{folder}/behavior_log.parquet")
+    return df
+
+
+def test_dynamic_gap_sessions_bound_the_rows_of_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(user_activity, "ROWS_PER_TASK", 5)
+    _clicks(spark, str(tmp_path))
+    sessions = user_activity.dynamic_gap_sessions(spark, str(tmp_path))
+    assert sessions.rdd.getNumPartitions() == 12
+    assert sessions.count() == 60

@@ -16,6 +16,9 @@ adds ``partition_id``, the partition the row ends up in, read with
   keyed placement.
 * ``rescale``: ``coalesce`` (merging neighbouring partitions, no shuffle)
   when shrinking, a full ``repartition`` when growing.
+
+``task_count`` sizes a placement by its rows, so that a task's memory does not
+grow with the table.
 """
 
 from __future__ import annotations
@@ -29,6 +32,15 @@ from tideline.operators.scan import TARGET_BUCKETS, Measure, running
 HASH_RANGE = 1 << 62
 
 
+def task_count(df: DataFrame, rows_per_task: int) -> int:
+    """Partitions that hold about ``rows_per_task`` rows of ``df`` each, at least one per core.
+
+    Spark merges small shuffle partitions by their compressed bytes, which for
+    narrow rows lets millions of them meet in one task. Counts the rows first.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+
+
 def _with_partition_id(df: DataFrame) -> DataFrame:
     return df.withColumn("partition_id", F.spark_partition_id())
 

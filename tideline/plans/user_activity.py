@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.operators.partitioning import task_count
 from tideline.sources.tables import read_table
 
 HOUR_S = 3600
+#: Rows whose sessions one task merges.
+ROWS_PER_TASK = 500_000
 SESSION_GAP_S = 30 * 60
 
 
@@ -92,10 +95,16 @@ def _sessions(df: DataFrame, gap_s: Column) -> DataFrame:
     """Sessions per user: rows whose ``[ts_s, ts_s + gap_s]`` overlap or touch.
 
     Rows are counted per user, second and gap first, so the task that merges a
-    very active user's sessions gets at most a few rows per second.
+    very active user's sessions gets at most a few rows per second. Both steps
+    place their rows in tasks of bounded size before they build any groups.
     """
-    seconds = df.groupBy("user_id", "ts_s", gap_s.alias("gap_s")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "pv").alias("views")
+    tasks = task_count(df, ROWS_PER_TASK)
+    rows = df.select("user_id", "ts_s", gap_s.alias("gap_s"), (F.col("behavior") == "pv").alias("view"))
+    seconds = (
+        rows.repartition(tasks, "user_id", "ts_s")
+        .groupBy("user_id", "ts_s", "gap_s")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_if("view").alias("views"))
+        .repartition(tasks, "user_id")
     )
     gap = F.concat(F.col("gap_s").cast("string"), F.lit(" seconds"))
     session = F.session_window(F.timestamp_seconds("ts_s"), gap)
