@@ -74,3 +74,11 @@ def test_dynamic_gap_sessions_bound_the_rows_of_a_task(spark, tmp_path, monkeypa
     sessions = user_activity.dynamic_gap_sessions(spark, str(tmp_path))
     assert sessions.rdd.getNumPartitions() == 12
     assert sessions.count() == 60
+
+
+def test_user_sessions_bound_the_rows_of_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(user_activity, "ROWS_PER_TASK", 10)
+    _clicks(spark, str(tmp_path))
+    sessions = user_activity.user_sessions(spark, str(tmp_path))
+    assert sessions.rdd.getNumPartitions() == 6
+    assert [tuple(r) for r in sessions.groupBy().sum("events", "views").collect()] == [(60, 30)]
