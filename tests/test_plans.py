@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tideline.operators import windows
 from tideline.plans import (
     behavior,
     biz_logs,
@@ -82,3 +83,11 @@ def test_user_sessions_bound_the_rows_of_a_task(spark, tmp_path, monkeypatch):
     sessions = user_activity.user_sessions(spark, str(tmp_path))
     assert sessions.rdd.getNumPartitions() == 6
     assert [tuple(r) for r in sessions.groupBy().sum("events", "views").collect()] == [(60, 30)]
+
+
+def test_sliding_counts_bound_the_copies_of_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
+    clicks = _clicks(spark, str(tmp_path))
+    counts = windows.sliding_counts(clicks, keys=["item_id"], time_col="ts_s", size=3600, slide=300)
+    assert counts.rdd.getNumPartitions() == 12
+    assert counts.groupBy().sum("count").first()[0] == 60 * 12

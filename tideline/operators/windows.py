@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.time import bucket_index, floor_to
+from tideline.operators.partitioning import task_count
+
+#: Copies of panes that one task sums up and ranks; so many fit its memory.
+COPIES_PER_TASK = 2_000_000
 
 
 def tumbling_start(time_col: Column, size: int, offset: int = 0) -> Column:
@@ -34,6 +38,7 @@ def pane_counts_to_sliding(
     size: int,
     sums: list[str],
     end_col: str = "window_end",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Roll per-pane sums up into sliding windows.
 
@@ -45,12 +50,13 @@ def pane_counts_to_sliding(
     they are made: the shuffle moves one row per key and pane instead of
     ``size // slide`` rows per key and window. A key holds at most one row
     per pane of the time span, so even the hottest key is a small group.
+    ``tasks`` is the number of partitions they are placed in.
     """
     if size % slide:
         raise ValueError("pane roll-up needs a size that is a multiple of the slide")
     copies = size // slide
     if keys:
-        panes = panes.repartition(*keys)
+        panes = panes.repartition(tasks, *keys) if tasks else panes.repartition(*keys)
     spread = panes.select(
         *keys, pane_col, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_copy"), *sums
     ).select(
@@ -71,12 +77,24 @@ def sliding_counts(
     count_col: str = "count",
     end_col: str = "window_end",
 ) -> DataFrame:
-    """Row counts per key and sliding window, keyed by the window end."""
+    """Row counts per key and sliding window, keyed by the window end.
+
+    The rows are counted first, to place the panes in so many tasks that their
+    copies are summed and ranked in memory.
+    """
+    tasks = task_count(df, max(COPIES_PER_TASK * slide // size, 1))
     panes = df.groupBy(*keys, bucket_index(F.col(time_col), slide).alias("_pane")).agg(
         F.count(F.lit(1)).alias(count_col)
     )
     return pane_counts_to_sliding(
-        panes, keys=keys, pane_col="_pane", slide=slide, size=size, sums=[count_col], end_col=end_col
+        panes,
+        keys=keys,
+        pane_col="_pane",
+        slide=slide,
+        size=size,
+        sums=[count_col],
+        end_col=end_col,
+        tasks=tasks,
     )
 
 
