@@ -91,3 +91,11 @@ def test_sliding_counts_bound_the_copies_of_a_task(spark, tmp_path, monkeypatch)
     counts = windows.sliding_counts(clicks, keys=["item_id"], time_col="ts_s", size=3600, slide=300)
     assert counts.rdd.getNumPartitions() == 12
     assert counts.groupBy().sum("count").first()[0] == 60 * 12
+
+
+def test_the_report_ranks_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
+    _clicks(spark, str(tmp_path), behaviors=("pv",))
+    report = hot_items.hot_items_report(spark, str(tmp_path))
+    assert ", 12), REPARTITION_BY_NUM" in _plan(report)
+    assert report.count() == 2 * 59 + 12
