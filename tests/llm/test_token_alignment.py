@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,20 @@ def test_alignment_equals_that_of_whole_texts(spark, files, monkeypatch, held, p
     assert sorted(got, key=repr) == sorted(plain_alignment(texts, aligner(*files), files[0]), key=repr)
 
 
+def test_a_worker_holds_few_words_beyond_its_limit(files, monkeypatch):
+    class OneBatch:
+        """Stands for a table whose rows reach a worker in one batch."""
+
+        def mapInArrow(self, look_up, schema):
+            # Made-up texts, all of different words.
+            texts = [" ".join(f"w{row}x{n}" for n in range(1000)) for row in range(200)]
+            return look_up(iter([pa.RecordBatch.from_pydict({"doc_id": range(200), "text": texts})]))
+
+    monkeypatch.setattr(token_alignment, "WORDS_HELD", 10_000)
+    held = [len(aligner(*files).rows) for _ in token_alignment.word_tokens(OneBatch(), *files)]
+    assert max(held) < 60_000
+
+
 def test_no_texts_give_no_rows(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
 

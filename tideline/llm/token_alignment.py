@@ -38,9 +38,11 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Words of so many characters are rare, and encoded one by one.
 LONG_WORD = 50_000
 #: A worker forgets its words when it holds more than this many.
-WORDS_HELD = 100_000
+WORDS_HELD = 130_000
+#: Bytes of text looked up at once. The words of one look-up are held beyond that limit, so it has to be small.
+TEXT_AT_ONCE = 1 << 18
 #: Words that are aligned at once, which bounds the memory that both tokenizers' results take.
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 5_000
 #: Counts of linked ids go to the tasks in tables of up to so many rows (17 bytes each).
 PAIRS_AT_ONCE = 1 << 22
 SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -184,7 +186,8 @@ def word_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
-        parts = (batch.slice(first, len(offsets) - 1) for batch in batches for first, _, offsets in slices(batch["text"]))
+        cuts = ((batch, cut) for batch in batches for cut in slices(batch["text"], TEXT_AT_ONCE))
+        parts = (batch.slice(first, len(offsets) - 1) for batch, (first, _, offsets) in cuts)
         for part in parts:
             if len(words.rows) > WORDS_HELD:
                 words.forget()
