@@ -100,6 +100,21 @@ def test_a_worker_holds_few_words_beyond_its_limit(files, monkeypatch):
     assert max(held) < 60_000
 
 
+def test_new_words_are_encoded_together(files, monkeypatch):
+    words = token_alignment.WordAligner(*files)
+    calls = []
+    encode = words.a.encode_ordinary
+    monkeypatch.setattr(words.a, "encode_ordinary", lambda text: calls.append(text) or encode(text))
+    # A made-up text of different words.
+    words.find([" ".join(f"w{n}" for n in range(2000))])
+    assert len(calls) == 1
+
+
+def test_texts_without_tokens_may_come_alone(files):
+    rows, counts = token_alignment.WordAligner(*files).find(["▁", None, ""])
+    assert rows.tolist() == [] and counts.tolist() == [0, 0, 0]
+
+
 def test_no_texts_give_no_rows(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
 

@@ -18,10 +18,11 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,28 +67,43 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
+def cut(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the bytes of two lists of tokens wherever a token of either list ends.
+
+    The lists hold the tokens' lengths in bytes, none of them 0. Returns the end of each
+    stretch; the places of the two tokens that it belongs to, in one row per list; and
+    the stretches at whose ends both tokens end. Two tokens that overlap share one stretch.
+    """
+    a_ends, b_ends = np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64)
+    ended = np.zeros((2, max([0, *a_ends[-1:], *b_ends[-1:]]) + 1), dtype=bool)
+    ended[0, a_ends] = ended[1, b_ends] = True
+    ends = np.flatnonzero(ended.any(axis=0))
+    ended = ended[:, ends]
+    return ends, np.cumsum(ended, axis=1) - ended, np.flatnonzero(ended.all(axis=0))
+
+
 def align(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> Iterator[tuple[int, slice, slice]]:
     """Cut two lists of tokens into groups, given the tokens' lengths in bytes, none of them 0.
 
     Yields the byte at which each group ends, and its tokens in both lists.
     """
-    a_ends = dict(zip(accumulate(a_sizes), count(1)))
-    b_ends = dict(zip(accumulate(b_sizes), count(1)))
+    ends, places, whole = cut(a_sizes, b_sizes)
     i = j = 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        to_i, to_j = a_ends[end], b_ends[end]
+    for end, to_i, to_j in zip(ends[whole], *places[:, whole] + 1):
         yield end, slice(i, to_i), slice(j, to_j)
         i, j = to_i, to_j
 
 
 def overlaps(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int]]:
     """The places of all pairs of tokens in one group whose bytes overlap."""
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    i = j = 0
-    while i < len(a_ends) and j < len(b_ends):
-        yield i, j
-        a_end, b_end = a_ends[i], b_ends[j]
-        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
+    return zip(*cut(a_sizes, b_sizes)[1])
+
+
+def joined(parts: pa.Array, counts: np.ndarray) -> pa.Array:
+    """An array that joins the first ``counts[0]`` of ``parts`` to one value, the next ``counts[1]`` to another, and so on."""
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts))]).astype(np.int64)
+    cuts = pa.py_buffer(ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
+    return pa.Array.from_buffers(parts.type, len(counts), [None, cuts, parts.buffers()[2] or pa.py_buffer(b"")])
 
 
 class WordAligner:
@@ -109,14 +125,18 @@ class WordAligner:
         for token, number in ranks.items():
             self.a_bytes[number] = token
         self.b_bytes = [piece_bytes(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size())]
-        self.a_lengths, self.b_lengths = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        self.most_ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.tokens = [pa.array(side, pa.large_binary()) for side in (self.a_bytes, self.b_bytes)]
+        # An id is followed by a comma, or by the end of the first or second half of its group.
+        self.names = pa.array([f"{n}{end}" for end in ",|;" for n in range(self.most_ids)], pa.large_string())
         if any(re.search(r"\S ", token.decode(errors="replace")) for token in self.a_bytes + self.b_bytes):
             raise ValueError("a vocabulary has tokens that go on from a word into the next space")
         self.forget()
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.groups = [""]
+        self.groups = pa.array([""], pa.large_string())
         self.sizes = array("q", [0, 0, 0])
         self.links = array("q")
         self.link_ends = array("q", [0])
@@ -129,50 +149,62 @@ class WordAligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet, all of them as one text."""
-        a_found = (self.a.encode_ordinary(word) if len(word) < LONG_WORD else self.long_word(word) for word in words)
+        # White space at the end of a text would run on into the next word.
+        alone = [word for word in words if len(word) >= LONG_WORD or word[-1].isspace()]
+        together = list(set(words).difference(alone))
+        words = together + alone
+        texts = pa.array(words, pa.large_string()).cast(pa.large_binary())
+        sizes = pc.binary_length(texts).to_numpy()
+        a_ids = np.array(self.a.encode_ordinary("".join(together)), np.int64)
+        a_counts = np.diff(np.searchsorted(np.cumsum(self.a_lengths[a_ids]), np.cumsum(sizes[: len(together)]), side="right"), prepend=0)
+        a_alone = [self.a.encode_ordinary(word) if len(word) < LONG_WORD else self.long_word(word) for word in alone]
         # An empty text would get no space before it, so a lone space at the end of a text is looked up by name.
         b_found = self.b.encode([word[1:] for word in words], num_threads=1)
         b_found = [b or [self.b.piece_to_id("▁")] for b in b_found]
-        a_ids, b_ids, kept, word_ends = [], [], [], [0]
-        for word, a, b in zip(words, a_found, b_found):
-            text = word.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text:
-                a_ids += a
-                b_ids += b
-                kept.append(word)
-                word_ends.append(word_ends[-1] + len(text))
-                self.sizes.extend((len(a), len(b), 0))
-            else:
-                self.rows[word] = 0
-        a_sizes, b_sizes = list(map(self.a_lengths.__getitem__, a_ids)), list(map(self.b_lengths.__getitem__, b_ids))
-        width, links = len(self.b_bytes), self.links
-        names, ends, after = [], [], []
-        for end, here, there in align(a_sizes, b_sizes):
-            x, y = a_ids[here], b_ids[there]
-            if len(x) == len(y) == 1:
-                names.append(f"{x[0]}|{y[0]}")
-                links.append(x[0] * width + y[0])
-            else:
-                names.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                links.extend([x[i] * width + y[j] for i, j in overlaps(a_sizes[here], b_sizes[there])])
-            ends.append(end)
-            after.append(len(links))
+        sides = [
+            (np.concatenate([a_ids, *a_alone]).astype(np.int64), np.concatenate([a_counts, [*map(len, a_alone)]]).astype(np.int64)),
+            (np.fromiter(chain.from_iterable(b_found), np.int64), np.fromiter(map(len, b_found), np.int64)),
+        ]
+        kept = np.ones(len(words), dtype=bool)
+        for (ids, counts), tokens in zip(sides, self.tokens):
+            kept &= pc.equal(joined(tokens.take(pa.array(ids)), counts), texts).to_numpy(zero_copy_only=False)
+        self.rows.update(zip(words, np.where(kept, len(self.groups) + np.cumsum(kept) - 1, 0).tolist()))
+        (a_ids, a_counts), (b_ids, b_counts) = ((ids[np.repeat(kept, counts)], counts[kept]) for ids, counts in sides)
+        ends, places, whole = cut(self.a_lengths[a_ids], self.b_lengths[b_ids])
         # Every word ends where a group ends.
-        cuts = np.searchsorted(ends, word_ends, side="right").tolist()
-        for word, first, last in zip(kept, cuts, cuts[1:]):
-            self.rows[word] = len(self.groups)
-            self.sizes[3 * len(self.groups) + 2] = last - first
-            self.groups.append(";".join(names[first:last]))
-            self.link_ends.append(after[last - 1])
-
-    def find(self, texts: list[str | None]) -> list[list[int]]:
-        """The rows of each text's words; none for texts that have no tokens."""
+        word_ends = np.cumsum(sizes[kept])
+        group_counts = np.diff(np.searchsorted(ends[whole], word_ends, side="right"), prepend=0)
+        self.sizes.frombytes(np.stack([a_counts, b_counts, group_counts], axis=1).tobytes())
+        self.link_ends.frombytes((len(self.links) + np.searchsorted(ends, word_ends, side="right")).tobytes())
+        self.links.frombytes((a_ids[places[0]] * len(self.b_bytes) + b_ids[places[1]]).tobytes())
+        groups = joined(self.written(a_ids, b_ids, places[:, whole]), a_counts + b_counts)
+        self.groups = pa.concat_arrays([self.groups, groups])
+
+    def written(self, a_ids: np.ndarray, b_ids: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The ids of all groups in the order of ``a1,a2|b1;``, each with the sign after it.
+
+        ``last`` has the places of each group's last tokens.
+        """
+        names, turns = [], []
+        for side, ids in enumerate((a_ids, b_ids)):
+            names.append(ids.copy())
+            names[side][last[side]] += (side + 1) * self.most_ids
+            turns.append(np.repeat(np.arange(last.shape[1]) * 2 + side, np.diff(last[side], prepend=-1)))
+        order = np.argsort(np.concatenate(turns), kind="stable")
+        return self.names.take(pa.array(np.concatenate(names)[order]))
+
+    def find(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of all texts' words, and how many each text has; none for texts that have no tokens."""
         words = [WORD.findall(f" {text}") if text else [] for text in texts]
         new = list(set().union(*words) - self.rows.keys())
         for first in range(0, len(new), WORDS_AT_ONCE):
             self.learn(new[first : first + WORDS_AT_ONCE])
-        found = [list(map(self.rows.__getitem__, text)) for text in words]
-        return [[] if 0 in rows else rows for rows in found]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        text = np.repeat(np.arange(len(words)), counts)
+        lost = np.zeros(len(words), dtype=bool)
+        lost[text[rows == 0]] = True
+        return rows[~lost[text]], np.where(lost, 0, counts)
 
 
 @lru_cache(maxsize=1)
@@ -191,16 +223,15 @@ def word_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         for part in parts:
             if len(words.rows) > WORDS_HELD:
                 words.forget()
-            found = words.find(part["text"].to_pylist())
-            rows = np.concatenate([*found, []]).astype(np.int64)
-            texts = np.concatenate([[0], np.cumsum(list(map(len, found)))]).astype(np.int64)
+            rows, counts = words.find(part["text"].to_pylist())
+            texts = np.concatenate([[0], np.cumsum(counts)])
             sizes = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(np.array(words.sizes).reshape(-1, 3)[rows], axis=0)])
             ends = np.array(words.link_ends)
             lengths = np.diff(ends, prepend=0)[rows]
             link_ends = np.concatenate([[0], np.cumsum(lengths)])
             at = np.arange(link_ends[-1]) + np.repeat(ends[rows] - link_ends[1:], lengths)
             links = pa.ListArray.from_arrays(pa.array(link_ends[texts], pa.int32()), pa.array(np.array(words.links)[at]))
-            groups = pa.array([";".join(map(words.groups.__getitem__, text)) for text in found], pa.large_string())
+            groups = pc.ascii_rtrim(joined(words.groups.take(pa.array(rows)), counts), ";")
             columns = [part["doc_id"], *map(pa.array, np.diff(sizes[texts], axis=0).T.copy()), links, groups]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SUMS[:3], "links", "groups"])
 
