@@ -93,6 +93,14 @@ def test_sliding_counts_bound_the_copies_of_a_task(spark, tmp_path, monkeypatch)
     assert counts.groupBy().sum("count").first()[0] == 60 * 12
 
 
+def test_sliding_counts_bound_the_rows_that_a_task_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
+    clicks = _clicks(spark, str(tmp_path))
+    counts = windows.sliding_counts(clicks, keys=["item_id"], time_col="ts_s", size=3600, slide=300)
+    placed = [line for line in _plan(counts).splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(placed) == 2 and all(", 12), " in line for line in placed)
+
+
 def test_the_report_ranks_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
     _clicks(spark, str(tmp_path), behaviors=("pv",))

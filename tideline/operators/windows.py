@@ -79,13 +79,12 @@ def sliding_counts(
 ) -> DataFrame:
     """Row counts per key and sliding window, keyed by the window end.
 
-    The rows are counted first, to place the panes in so many tasks that their
-    copies are summed and ranked in memory.
+    The number of rows sets the number of tasks: a task gets so few rows to count,
+    and then so few panes, that it counts, copies and ranks them in memory.
     """
     tasks = task_count(df, max(COPIES_PER_TASK * slide // size, 1))
-    panes = df.groupBy(*keys, bucket_index(F.col(time_col), slide).alias("_pane")).agg(
-        F.count(F.lit(1)).alias(count_col)
-    )
+    rows = df.select(*keys, bucket_index(F.col(time_col), slide).alias("_pane"))
+    panes = rows.repartition(tasks, *keys, "_pane").groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias(count_col))
     return pane_counts_to_sliding(
         panes,
         keys=keys,

@@ -3,9 +3,9 @@
 The flagship job counts page views (``behavior = 'pv'``) per item in
 60-minute windows sliding by 5 minutes and keeps the three most viewed items
 of each window. Plan shape: a Parquet scan with the behaviour filter pushed
-down, a partial count per item and 5-minute pane, a shuffle of the pane
-counts, their roll-up into the 12 windows holding each pane, and a
-``WindowGroupLimit`` top-3 per window end.
+down, a shuffle of the views by item and 5-minute pane, a count per item and
+pane, a shuffle of the pane counts by item, their roll-up into the 12 windows
+holding each pane, and a ``WindowGroupLimit`` top-3 per window end.
 """
 
 from __future__ import annotations
