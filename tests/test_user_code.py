@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import duckdb_over
 from tideline.operators.fold import rolling_fold
 from tideline.plans import behavior, biz_logs, calls, models
+from tideline.sources.tables import BIZ_LOGS
 
 
 @pytest.mark.parametrize("start", [None, 100.0])
@@ -75,6 +76,31 @@ def test_payloads_take_the_callers_unpacking(spark):
     assert sorted(map(tuple, got)) == [(1, 0, "a"), (1, 1, "b")]
 
 
+def test_unpacked_values_are_converted_to_the_declared_types(spark):
+    class Lengths:
+        def eval(self, data: str):
+            yield len(data), len(data)
+
+    logs = spark.createDataFrame([(1, "abc")], "seq long, data string")
+    got = biz_logs.unpack_payloads(logs, Lengths, "share double, label string").collect()
+    assert [tuple(r) for r in got] == [(1, 3.0, "3")]
+
+
+def test_payload_fields_build_no_arrow_table_for_each_log(spark, tmp_path):
+    # Made-up payloads: empty names and values, repeated names, no field at all.
+    payloads = ["a=1;=2;b;c=;a=x=y;", None, "", ";;", " k = v ", "é=😀\u0000", "a=1;=2;b;c=;a=x=y;"]
+    rows = [(n, "shop", 1, n, n, data) for n, data in enumerate(payloads)]
+    spark.createDataFrame(rows, BIZ_LOGS).write.parquet(f"{tmp_path}/biz_logs.parquet")
+    fields = biz_logs.log_payload_fields(spark, str(tmp_path))
+    assert "ArrowEvalPythonUDTF" not in fields._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, fields.collect())) == [
+        (0, 0, "a", "1"), (0, 3, "c", ""), (0, 4, "a", "x=y"),
+        (4, 0, " k ", " v "),
+        (5, 0, "é", "😀\u0000"),
+        (6, 0, "a", "1"), (6, 3, "c", ""), (6, 4, "a", "x=y"),
+    ]
+
+
 def test_windows_are_tested_with_the_callers_model(spark):
     rows = [(0, 1.0, 3.0), (1, 2.0, 3.0), (5000, 1.0, 5.0), (5001, 9.0, 1.0), (15000, 0.0, 3.0)]
     train = spark.createDataFrame(rows, "ts_ms long, x double, y double")

log_payload_fields: unpack payloads without an Arrow table per log

Symptom: Unpacking the payloads of 703,481 logs (0.02 GB) took 7681 CPU seconds a GB, nearly all of it in Python.
Evidence: Spark builds, sends and reads an Arrow table for every input row of a table function; the unpacking itself is a short loop.
Fix: The table function can now be registered without Arrow, and this query does so, since its values have exactly the declared types. Other callers keep Arrow and its type conversion.
Effect: at 1 GB of input CPU 1013 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 94 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5278 -> 649 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 286 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1042 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 96 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,7 +14,7 @@ fallbacks, and each keeps the data distributed:
   window at once (``applyInPandas``). A window's rows are held in memory
   together, so use it only where windows are bounded.
 * ``register_table_function``: a Python table function for SQL ``LATERAL``
-  joins, Arrow-batched.
+  joins.
 """
 
 from __future__ import annotations
@@ -101,7 +101,14 @@ def apply_per_window(
     return staged.groupBy(*keys, "window_start_ms").applyInPandas(fn, schema)
 
 
-def register_table_function(spark: SparkSession, name: str, cls, return_type: str) -> None:
+def register_table_function(
+    spark: SparkSession, name: str, cls, return_type: str, *, use_arrow: bool = True
+) -> None:
     """Register a Python table-function class (with an ``eval`` method that
-    yields tuples of ``return_type``) for use in SQL ``LATERAL`` joins."""
-    spark.udtf.register(name, F.udtf(cls, returnType=return_type, useArrow=True))
+    yields tuples of ``return_type``) for use in SQL ``LATERAL`` joins.
+
+    Arrow converts the yielded values to ``return_type``, but builds a table for
+    every input row, which costs far more than a short ``eval``. Without it rows are
+    pickled: much cheaper, but a value of another type than declared may become null.
+    """
+    spark.udtf.register(name, F.udtf(cls, returnType=return_type, useArrow=use_arrow))

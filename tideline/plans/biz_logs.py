@@ -549,14 +549,15 @@ class PayloadFields:
                 yield pos, name, value
 
 
-def unpack_payloads(logs: DataFrame, unpack: type, fields: str) -> DataFrame:
+def unpack_payloads(logs: DataFrame, unpack: type, fields: str, *, use_arrow: bool = True) -> DataFrame:
     """One row per field that the caller's table function ``unpack`` finds in ``data``.
 
     ``unpack`` is a class whose ``eval(data)`` yields tuples of ``fields``, such as
     ``"pos int, name string, value string"``. Returns ``seq`` and the fields.
+    If it yields exactly the types of ``fields``, it runs much faster without Arrow.
     """
     spark = logs.sparkSession
-    register_table_function(spark, "unpack_payload", unpack, fields)
+    register_table_function(spark, "unpack_payload", unpack, fields, use_arrow=use_arrow)
     return spark.sql(
         "SELECT l.seq, f.* FROM {logs} l, LATERAL unpack_payload(l.data) f", logs=logs.select("seq", "data")
     )
@@ -564,7 +565,8 @@ def unpack_payloads(logs: DataFrame, unpack: type, fields: str) -> DataFrame:
 
 def log_payload_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each business log's payload as one row per field."""
-    return unpack_payloads(_logs(spark, base_dir), PayloadFields, "pos int, name string, value string")
+    fields = "pos int, name string, value string"
+    return unpack_payloads(_logs(spark, base_dir), PayloadFields, fields, use_arrow=False)
 
 
 LOG_PAYLOAD_FIELDS_CHECK_SQL = """
