@@ -13,6 +13,7 @@ from tideline.operators.iterate import iterate
 from tideline.operators.scan import Measure, running
 from tideline.operators.sessions import assign_sessions
 from tideline.operators.watermark import watermark_before
+from tideline.operators.windows import pane_counts_to_sliding
 
 
 def test_running_matches_a_sequential_walk_under_skew(spark):
@@ -148,3 +149,25 @@ def test_large_rule_tables_give_the_same_rows(spark):
         for most in (1000, 10)
     ]
     assert found[0] == found[1] and len(found[0]) > 500
+
+
+def test_pane_sums_reach_every_window_that_holds_the_pane(spark):
+    rng = random.Random(5)
+    # Sparse and crowded keys, a null key, panes before the epoch, repeated panes and sums of nulls only.
+    rows = [
+        (key, rng.randrange(-20, span), rng.choice([1, 2, None]), rng.choice([0.0, -1.5, None]))
+        for key, span in (("a", 300), ("b", 0), (None, 60), ("c", 20))
+        for _ in range(40)
+    ]
+    rows.append(("d", 7, None, None))
+    panes = spark.createDataFrame(rows, "k string, pane long, n long, x double")
+    got = pane_counts_to_sliding(panes, keys=["k"], pane_col="pane", slide=5, size=20, sums=["n", "x"])
+    assert got.columns == ["window_end", "k", "n", "x"]
+    held: dict = {}
+    for key, pane, n, x in rows:
+        for end in range(pane + 1, pane + 5):
+            held.setdefault((end * 5, key), []).append((n, x))
+    total = lambda values: sum(known) if (known := [v for v in values if v is not None]) else None
+    want = {(*window, *map(total, zip(*values, strict=True))) for window, values in held.items()}
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == len(want) and set(found) == want

@@ -101,6 +101,12 @@ def test_sliding_counts_bound_the_rows_that_a_task_counts(spark, tmp_path, monke
     assert len(placed) == 2 and all(", 12), " in line for line in placed)
 
 
+def test_sliding_counts_group_panes_but_no_copies_of_them(spark, tmp_path):
+    clicks = _clicks(spark, str(tmp_path))
+    counts = windows.sliding_counts(clicks, keys=["item_id"], time_col="ts_s", size=3600, slide=300)
+    assert _plan(counts).count("HashAggregate(") == 2
+
+
 def test_the_report_ranks_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
     _clicks(spark, str(tmp_path), behaviors=("pv",))

hot_items: sum an item's views once per change, not once per window

Symptom: Ranking the items of 5.0 million behaviour rows (0.06 GB) took 900 CPU seconds a GB, and one task up to 470 MB.
Evidence: Nine tenths of that went into one stage, which copied each item's five-minute counts into the 12 windows that hold them and grouped all copies in a hash table, before it ranked them.
Fix: An item's count changes only where five minutes with views enter or leave the window. The counts are summed once for each such change, in the order of time, and hold for every window up to the next one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 404 s, shuffle 0.77 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 5452 -> 1639 s, shuffle 5.39 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 373 MB; with hot keys, at 1 GB of input CPU 800 -> 363 s, shuffle 0.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -2,21 +2,21 @@
 
 Sliding windows whose size is a multiple of the slide are computed from
 panes: rows are first aggregated per key and pane (one pane is one slide
-long), and only the pane aggregates are copied into the ``size / slide``
-windows that contain them. The copy then multiplies the small pane table,
-not the input, which is what keeps a 60-minute window sliding by 5 minutes
-from turning every input row into 12.
+long). A key's result changes only where a pane enters or leaves the window,
+so the panes are summed once for each such change, and the sums hold for
+every window up to the next one. That keeps a 60-minute window sliding by 5
+minutes from turning every row, or every pane, into 12 to be grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import bucket_index, floor_to
 from tideline.operators.partitioning import task_count
 
-#: Copies of panes that one task sums up and ranks; so many fit its memory.
+#: Counts of windows that one task makes and ranks; so many fit its memory.
 COPIES_PER_TASK = 2_000_000
 
 
@@ -46,10 +46,9 @@ def pane_counts_to_sliding(
     ``sums``. Each pane belongs to the ``size // slide`` windows ending at
     ``(pane + i) * slide`` for ``i`` in ``1 .. size // slide``.
 
-    The pane rows are first placed by key, so the copies are summed where
-    they are made: the shuffle moves one row per key and pane instead of
-    ``size // slide`` rows per key and window. A key holds at most one row
-    per pane of the time span, so even the hottest key is a small group.
+    The pane rows are first placed by key, so the shuffle moves one row per key
+    and pane instead of ``size // slide`` rows per key and window. A key holds at
+    most one row per pane of the time span, so even the hottest key is a small group.
     ``tasks`` is the number of partitions they are placed in.
     """
     if size % slide:
@@ -57,14 +56,27 @@ def pane_counts_to_sliding(
     copies = size // slide
     if keys:
         panes = panes.repartition(tasks, *keys) if tasks else panes.repartition(*keys)
-    spread = panes.select(
-        *keys, pane_col, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_copy"), *sums
-    ).select(
+    # A pane changes the sums twice: in the first window that holds it, and in the first after those.
+    entry, exit_ = F.lit(1).cast("long"), F.lit(copies + 1).cast("long")
+    changes = panes.select(*keys, pane_col, F.explode(F.array(entry, exit_)).alias("_step"), *sums)
+    enters = F.col("_step") == entry
+    changes = changes.select(
         *keys,
-        ((F.col(pane_col) + F.col("_copy").cast("long")) * F.lit(slide)).alias(end_col),
-        *sums,
+        (F.col(pane_col) + F.col("_step")).alias("_first"),
+        F.when(enters, True).alias("_enters"),
+        *[F.when(enters, F.col(c)).alias(c) for c in sums],
     )
-    return spread.groupBy(end_col, *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    in_order = Window.partitionBy(*keys).orderBy("_first")
+    held = in_order.rangeBetween(1 - copies, Window.currentRow)
+    runs = changes.select(
+        *keys,
+        "_first",
+        (F.lead("_first").over(in_order) - 1).alias("_last"),
+        F.count("_enters").over(held).alias("_panes"),
+        *[F.sum(c).over(held).alias(c) for c in sums],
+    ).where((F.col("_panes") > 0) & (F.col("_first") <= F.col("_last")))
+    ends = F.sequence(F.col("_first") * slide, F.col("_last") * slide, F.lit(slide).cast("long"))
+    return runs.select(F.explode(ends).alias(end_col), *keys, *sums)
 
 
 def sliding_counts(
@@ -80,7 +92,7 @@ def sliding_counts(
     """Row counts per key and sliding window, keyed by the window end.
 
     The number of rows sets the number of tasks: a task gets so few rows to count,
-    and then so few panes, that it counts, copies and ranks them in memory.
+    and then so few panes, that it counts, sums and ranks them in memory.
     """
     tasks = task_count(df, max(COPIES_PER_TASK * slide // size, 1))
     rows = df.select(*keys, bucket_index(F.col(time_col), slide).alias("_pane"))
