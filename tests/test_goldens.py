@@ -6,6 +6,8 @@ the job on that folder exactly as on real data.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from tideline.plans import biz_logs, code_lines, hot_items, page_views, rules
 from tideline.sources.tables import SCHEMAS
 
@@ -35,6 +37,18 @@ def test_hot_items_ranks_with_ties_broken_by_item(spark, tmp_path):
     assert got == want
 
 
+def test_items_with_equal_counts_in_the_same_windows_rank_by_id(spark):
+    # Made-up views: items tied in five minutes, some of them viewed again, and a view without an item.
+    views = [(item, 100) for item in (9, 8, 7, 6, 5, None)] + [(8, 100), (7, 1000), (9, 3600), (9, 3700)]
+    got = hot_items.rank_window_items(spark.createDataFrame(views, "item_id long, ts_s long"), n=2)
+    want = []
+    for end in range(300, 7500, 300):
+        held = Counter(item for item, ts in views if end - 3600 <= ts < end)
+        best = sorted(held.items(), key=lambda v: (-v[1], v[0] or 0))[:2]
+        want += [(end * 1000, item, n, rank) for rank, (item, n) in enumerate(best, 1)]
+    assert sorted(map(tuple, got.collect()), key=lambda r: (r[0], r[3])) == want
+
+
 def test_out_of_order_lines_and_a_late_row(spark, tmp_path):
     folder = str(tmp_path)
     base = 1555637500000

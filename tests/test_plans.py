@@ -107,6 +107,12 @@ def test_sliding_counts_group_panes_but_no_copies_of_them(spark, tmp_path):
     assert _plan(counts).count("HashAggregate(") == 2
 
 
+def test_the_report_copies_only_leading_items_into_windows(spark, tmp_path):
+    _clicks(spark, str(tmp_path))
+    _, copied = _plan(hot_items.hot_items_report(spark, str(tmp_path))).split("Generate explode(sequence(")
+    assert "WindowGroupLimit [window_end_s" in copied
+
+
 def test_the_report_ranks_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(windows, "COPIES_PER_TASK", 60)
     _clicks(spark, str(tmp_path), behaviors=("pv",))

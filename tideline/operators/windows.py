hot_items_report: rank items before copying them into windows

Symptom: The report over 5.0 million behaviour rows (0.06 GB) took 749 CPU seconds a GB, most of it in one stage.
Evidence: That stage wrote a row for every item and window and sorted them all to find three items a window, though most items keep their count over several windows.
Fix: Counts now come as one row for all consecutive windows in which they stay the same. Items with the same windows are ranked first; one that three of those beat leads no window and isn't copied. The leaders are then ranked per window as before, and hot_items gains in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 921 -> 393 s, shuffle 0.77 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 5576 -> 1678 s, shuffle 5.40 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 470 -> 373 MB; with hot keys, at 1 GB of input CPU 1015 -> 360 s, shuffle 0.66 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -38,6 +38,7 @@ def pane_counts_to_sliding(
     size: int,
     sums: list[str],
     end_col: str = "window_end",
+    last_end_col: str | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Roll per-pane sums up into sliding windows.
@@ -50,6 +51,9 @@ def pane_counts_to_sliding(
     and pane instead of ``size // slide`` rows per key and window. A key holds at
     most one row per pane of the time span, so even the hottest key is a small group.
     ``tasks`` is the number of partitions they are placed in.
+
+    With ``last_end_col``, consecutive windows between two changes of the sums stay
+    one row, from ``end_col`` to ``last_end_col``; ``each_window`` splits it up.
     """
     if size % slide:
         raise ValueError("pane roll-up needs a size that is a multiple of the slide")
@@ -75,8 +79,15 @@ def pane_counts_to_sliding(
         F.count("_enters").over(held).alias("_panes"),
         *[F.sum(c).over(held).alias(c) for c in sums],
     ).where((F.col("_panes") > 0) & (F.col("_first") <= F.col("_last")))
-    ends = F.sequence(F.col("_first") * slide, F.col("_last") * slide, F.lit(slide).cast("long"))
-    return runs.select(F.explode(ends).alias(end_col), *keys, *sums)
+    last = last_end_col or "_last_end"
+    runs = runs.select((F.col("_first") * slide).alias(end_col), (F.col("_last") * slide).alias(last), *keys, *sums)
+    return runs if last_end_col else each_window(runs, slide=slide, end_col=end_col, last_end_col=last)
+
+
+def each_window(runs: DataFrame, *, slide: int, end_col: str, last_end_col: str) -> DataFrame:
+    """One row per window from rows for the windows ending at ``end_col`` to ``last_end_col``."""
+    ends = F.sequence(F.col(end_col), F.col(last_end_col), F.lit(slide).cast("long"))
+    return runs.withColumn(end_col, F.explode(ends)).drop(last_end_col)
 
 
 def sliding_counts(
@@ -88,9 +99,11 @@ def sliding_counts(
     slide: int,
     count_col: str = "count",
     end_col: str = "window_end",
+    last_end_col: str | None = None,
 ) -> DataFrame:
     """Row counts per key and sliding window, keyed by the window end.
 
+    With ``last_end_col``, a row holds for all windows from ``end_col`` to that end.
     The number of rows sets the number of tasks: a task gets so few rows to count,
     and then so few panes, that it counts, sums and ranks them in memory.
     """
@@ -105,6 +118,7 @@ def sliding_counts(
         size=size,
         sums=[count_col],
         end_col=end_col,
+        last_end_col=last_end_col,
         tasks=tasks,
     )
 

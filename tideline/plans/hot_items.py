@@ -4,8 +4,9 @@ The flagship job counts page views (``behavior = 'pv'``) per item in
 60-minute windows sliding by 5 minutes and keeps the three most viewed items
 of each window. Plan shape: a Parquet scan with the behaviour filter pushed
 down, a shuffle of the views by item and 5-minute pane, a count per item and
-pane, a shuffle of the pane counts by item, their roll-up into the 12 windows
-holding each pane, and a ``WindowGroupLimit`` top-3 per window end.
+pane, a shuffle of the pane counts by item, their roll-up into runs of windows
+in which an item's count stays the same, a ``WindowGroupLimit`` top-3 of the
+items with the same run, and another one per window end.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import HOUR_MS, MINUTE_MS, bucket_index, millis_ts
 from tideline.operators.ranking import top_n
-from tideline.operators.windows import sliding_counts
+from tideline.operators.windows import each_window, sliding_counts
 from tideline.sources.tables import read_table
 
 WINDOW_S = 3600
@@ -31,8 +32,14 @@ def views(behavior: DataFrame) -> DataFrame:
 def rank_window_items(
     views_df: DataFrame, *, size_s: int = WINDOW_S, slide_s: int = SLIDE_S, n: int = TOP_N
 ) -> DataFrame:
-    """Top ``n`` items by view count per sliding window, ties by smaller id."""
-    counts = sliding_counts(
+    """Top ``n`` items by view count per sliding window, ties by smaller id.
+
+    Most items keep their count over several windows. They are ranked among the
+    items that do so over the same windows first: one that ``n`` of those beat is
+    beaten in each of the windows, and isn't copied into them.
+    """
+    order = [F.col("view_count").desc(), F.col("item_id").asc()]
+    runs = sliding_counts(
         views_df.select("item_id", "ts_s"),
         keys=["item_id"],
         time_col="ts_s",
@@ -40,13 +47,11 @@ def rank_window_items(
         slide=slide_s,
         count_col="view_count",
         end_col="window_end_s",
+        last_end_col="last_end_s",
     )
-    ranked = top_n(
-        counts,
-        group=["window_end_s"],
-        order=[F.col("view_count").desc(), F.col("item_id").asc()],
-        n=n,
-    )
+    leaders = top_n(runs, group=["window_end_s", "last_end_s"], order=order, n=n)
+    counts = each_window(leaders, slide=slide_s, end_col="window_end_s", last_end_col="last_end_s")
+    ranked = top_n(counts, group=["window_end_s"], order=order, n=n)
     return ranked.select(
         (F.col("window_end_s") * F.lit(1000)).alias("window_end_ms"),
         "item_id",
